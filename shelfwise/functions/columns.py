@@ -80,7 +80,7 @@ def millions_half_even(amount) -> Column:
 
 def _fixed2(c) -> Column:
     """Render a value already rounded to 2 places with exactly 2 decimals."""
-    return F.format_string("%.2f", col_(c).cast("decimal(38,2)"))
+    return col_(c).cast("decimal(38,2)").cast("string")
 
 
 def compact_amount(amount) -> Column:
