@@ -13,6 +13,7 @@ from shelfwise.functions.columns import as_double, compact_amount, round9, ungua
 from shelfwise.functions.frames import numbered_top_n, top_n, with_scalars
 from shelfwise.functions.ranking import exact_quantiles, quantile_columns
 from shelfwise.operators.dashboard import purchase_contribution, sales_margin_thresholds
+from shelfwise.operators.summary import VENDOR_SALES_SUMMARY_SQL
 
 ORDER_SIZES = ("Small", "Medium", "Large")
 
@@ -185,3 +186,88 @@ def sales_thresholds_long(rows: DataFrame, probs=(0.15, 0.25, 0.75, 0.85)) -> Da
         F.struct(F.lit("ProfitMargin").alias("column_name"), as_double("ProfitMargin").alias("v")))).alias("_c")) \
         .select("_c.column_name", "_c.v")
     return exact_quantiles(long, F.col("v"), list(probs), ["column_name"]).select("column_name", "p", "value")
+
+
+# DuckDB SQL stating what the analysis queries return (used by the tests).
+ANALYSIS_ROWS_SQL = f"""
+SELECT * FROM ({VENDOR_SALES_SUMMARY_SQL})
+WHERE GrossProfit > 0 AND ProfitMargin > 0 AND TotalSalesQuantity > 0
+"""
+
+BRAND_PERFORMANCE_SQL = f"""
+SELECT Description, SUM(TotalSalesDollars) AS TotalSalesDollars, AVG(ProfitMargin) AS ProfitMargin
+FROM ({ANALYSIS_ROWS_SQL}) GROUP BY Description
+"""
+
+PROMOTION_TARGETS_SQL = f"""
+WITH b AS ({BRAND_PERFORMANCE_SQL}),
+t AS (SELECT quantile_cont(CAST(TotalSalesDollars AS DOUBLE), 0.15) AS low_sales,
+             quantile_cont(round(ProfitMargin, 9), 0.85) AS high_margin FROM b)
+SELECT b.* FROM b, t
+WHERE CAST(TotalSalesDollars AS DOUBLE) <= low_sales AND round(ProfitMargin, 9) >= high_margin
+"""
+
+BRANDS_BELOW_SALES_SQL = f"""
+SELECT * FROM ({BRAND_PERFORMANCE_SQL}) WHERE TotalSalesDollars < 10000
+"""
+
+TOP_VENDORS_OVER_ANALYSIS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY TotalSalesDollars DESC, VendorName) AS INTEGER) AS rank_no,
+       VendorName, TotalSalesDollars
+FROM (SELECT VendorName, SUM(TotalSalesDollars) AS TotalSalesDollars FROM ({ANALYSIS_ROWS_SQL}) GROUP BY VendorName)
+ORDER BY rank_no LIMIT 10
+"""
+
+TOP_BRANDS_OVER_ANALYSIS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY TotalSalesDollars DESC, Description) AS INTEGER) AS rank_no,
+       Description, TotalSalesDollars
+FROM (SELECT Description, SUM(TotalSalesDollars) AS TotalSalesDollars FROM ({ANALYSIS_ROWS_SQL}) GROUP BY Description)
+ORDER BY rank_no LIMIT 10
+"""
+
+VENDOR_PURCHASE_CONTRIBUTION_SQL = f"""
+WITH a AS ({ANALYSIS_ROWS_SQL})
+SELECT VendorName, SUM(TotalPurchaseDollars) AS TotalPurchaseDollars, SUM(GrossProfit) AS GrossProfit,
+       SUM(TotalSalesDollars) AS TotalSalesDollars,
+       CAST(SUM(TotalPurchaseDollars) AS DOUBLE) / (SELECT CAST(SUM(TotalPurchaseDollars) AS DOUBLE) FROM a) * 100
+           AS PurchaseContribution
+FROM a GROUP BY VendorName
+"""
+
+TOTAL_UNSOLD_VALUE_SQL = f"""
+SELECT SUM((TotalPurchaseQuantity - TotalSalesQuantity) * PurchasePrice) AS UnsoldInventoryValue
+FROM ({ANALYSIS_ROWS_SQL})
+"""
+
+SLOW_MOVING_VENDORS_SQL = f"""
+SELECT VendorName, AVG(StockTurnover) AS StockTurnover
+FROM ({ANALYSIS_ROWS_SQL}) WHERE StockTurnover < 1
+GROUP BY VendorName ORDER BY round(AVG(StockTurnover), 9), VendorName LIMIT 10
+"""
+
+QUANTILE_THRESHOLDS_SQL = f"""
+WITH a AS ({ANALYSIS_ROWS_SQL}),
+v AS (SELECT 'TotalSalesDollars' AS column_name, CAST(TotalSalesDollars AS DOUBLE) AS x FROM a
+      UNION ALL SELECT 'ProfitMargin', ProfitMargin FROM a)
+SELECT column_name, 0.15 AS p, quantile_cont(x, 0.15) AS value FROM v GROUP BY column_name
+UNION ALL SELECT column_name, 0.25, quantile_cont(x, 0.25) FROM v GROUP BY column_name
+UNION ALL SELECT column_name, 0.75, quantile_cont(x, 0.75) FROM v GROUP BY column_name
+UNION ALL SELECT column_name, 0.85, quantile_cont(x, 0.85) FROM v GROUP BY column_name
+"""
+
+ORDER_SIZE_BUCKETS_SQL = f"""
+WITH a AS ({ANALYSIS_ROWS_SQL}),
+e AS (SELECT quantile_cont(CAST(TotalPurchaseQuantity AS DOUBLE), 1.0 / 3) AS e1,
+             quantile_cont(CAST(TotalPurchaseQuantity AS DOUBLE), 2.0 / 3) AS e2 FROM a)
+SELECT VendorNumber, VendorName, Brand, Description, TotalPurchaseQuantity, TotalPurchaseDollars,
+       CAST(TotalPurchaseDollars AS DOUBLE) / CAST(TotalPurchaseQuantity AS DOUBLE) AS UnitPurchasePrice,
+       CASE WHEN TotalPurchaseQuantity <= e1 THEN 'Small' WHEN TotalPurchaseQuantity <= e2 THEN 'Medium'
+            ELSE 'Large' END AS OrderSize
+FROM a, e
+"""
+
+BULK_PRICE_EFFECT_SQL = f"""
+WITH b AS ({ORDER_SIZE_BUCKETS_SQL}), l AS (SELECT unnest(['Small', 'Medium', 'Large']) AS OrderSize)
+SELECT l.OrderSize, AVG(b.UnitPurchasePrice) AS mean_unit_price, COUNT(b.OrderSize) AS row_count
+FROM l LEFT JOIN b ON b.OrderSize = l.OrderSize GROUP BY l.OrderSize
+"""

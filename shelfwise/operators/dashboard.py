@@ -16,6 +16,7 @@ from shelfwise.functions.columns import (
 )
 from shelfwise.functions.frames import top_n, with_scalars
 from shelfwise.functions.ranking import quantile_columns
+from shelfwise.operators.summary import VENDOR_SALES_SUMMARY_SQL
 from shelfwise.schemas import DASHBOARD_COLUMNS
 
 
@@ -185,3 +186,93 @@ def scaled_leaders(vendors: DataFrame, n: int = 5) -> DataFrame:
                     guarded_ratio("TotalSalesDollars", "_ms").alias("sales_scaled"),
                     guarded_ratio("GrossProfit", "_mp").alias("profit_scaled"),
                     guarded_ratio("TotalPurchaseDollars", "_mb").alias("purchases_scaled"))
+
+
+# DuckDB SQL stating what the dashboard queries return, over views named
+# after the raw tables (used by the tests as independent statements).
+INVENTORY_SUMMARY_SQL = """
+SELECT Brand, Description, COALESCE(SUM(onHand), 0) AS EndingInventoryUnits,
+       COALESCE(SUM(onHand * Price), 0) AS UnsoldCapital
+FROM end_inventory WHERE Brand IS NOT NULL AND Description IS NOT NULL
+GROUP BY Brand, Description
+"""
+
+DASHBOARD_SQL = f"""
+WITH s AS ({VENDOR_SALES_SUMMARY_SQL}), i AS ({INVENTORY_SUMMARY_SQL})
+SELECT s.*, COALESCE(i.EndingInventoryUnits, 0) AS EndingInventoryUnits,
+       COALESCE(i.UnsoldCapital, 0) AS UnsoldCapital
+FROM s LEFT JOIN i ON i.Brand = s.Brand AND i.Description = s.Description
+WHERE s.TotalSalesDollars > 0 AND s.GrossProfit > 0 AND s.ProfitMargin > 0
+"""
+
+KPI_SUMMARY_SQL = f"""
+WITH d AS ({DASHBOARD_SQL}), i AS ({INVENTORY_SUMMARY_SQL}),
+k AS (
+  SELECT COALESCE(SUM(TotalSalesDollars), 0) AS TotalSales,
+         COALESCE(SUM(TotalPurchaseDollars), 0) AS TotalPurchase,
+         COALESCE(SUM(GrossProfit), 0) AS GrossProfit,
+         (SELECT COALESCE(SUM(UnsoldCapital), 0) FROM i) AS UnsoldCapital,
+         AVG(ProfitMargin) AS AverageProfitMargin, AVG(StockTurnover) AS AverageStockTurnover,
+         COUNT(DISTINCT VendorName) AS VendorCount, COUNT(DISTINCT Description) AS BrandCount
+  FROM d)
+SELECT *, round_even(TotalSales / 1000000, 2) AS TotalSalesMillions,
+       round_even(TotalPurchase / 1000000, 2) AS TotalPurchaseMillions,
+       round_even(GrossProfit / 1000000, 2) AS GrossProfitMillions,
+       round_even(UnsoldCapital / 1000000, 2) AS UnsoldCapitalMillions
+FROM k
+"""
+
+VENDOR_SUMMARY_SQL = f"""
+WITH d AS ({DASHBOARD_SQL})
+SELECT VendorName, SUM(TotalSalesDollars) AS TotalSalesDollars,
+       SUM(TotalPurchaseDollars) AS TotalPurchaseDollars, SUM(GrossProfit) AS GrossProfit,
+       AVG(ProfitMargin) AS ProfitMargin, AVG(StockTurnover) AS StockTurnover,
+       SUM(UnsoldCapital) AS UnsoldCapital,
+       CAST(SUM(TotalPurchaseDollars) AS DOUBLE) / (SELECT CAST(SUM(TotalPurchaseDollars) AS DOUBLE) FROM d) * 100
+           AS PurchaseContributionPct
+FROM d GROUP BY VendorName
+"""
+
+TOP_VENDORS_BY_SALES_SQL = f"""
+SELECT * FROM ({VENDOR_SUMMARY_SQL}) ORDER BY TotalSalesDollars DESC, VendorName LIMIT 5
+"""
+
+LOWEST_TURNOVER_VENDORS_SQL = f"""
+SELECT * FROM ({VENDOR_SUMMARY_SQL}) ORDER BY round(StockTurnover, 9), VendorName LIMIT 5
+"""
+
+BRAND_SUMMARY_SQL = f"""
+WITH d AS ({DASHBOARD_SQL})
+SELECT Description, SUM(TotalSalesDollars) AS TotalSalesDollars, SUM(GrossProfit) AS GrossProfit,
+       AVG(ProfitMargin) AS ProfitMargin, AVG(StockTurnover) AS StockTurnover
+FROM d GROUP BY Description
+"""
+
+TOP_BRANDS_BY_SALES_SQL = f"""
+SELECT * FROM ({BRAND_SUMMARY_SQL}) ORDER BY TotalSalesDollars DESC, Description LIMIT 5
+"""
+
+BRAND_SEGMENTS_SQL = f"""
+WITH b AS ({BRAND_SUMMARY_SQL}),
+t AS (SELECT quantile_cont(CAST(TotalSalesDollars AS DOUBLE), 0.15) AS low_sales,
+             quantile_cont(round(ProfitMargin, 9), 0.85) AS high_margin FROM b)
+SELECT b.*, CASE
+    WHEN CAST(TotalSalesDollars AS DOUBLE) <= low_sales AND round(ProfitMargin, 9) >= high_margin
+        THEN 'High Profit Margin Low Sales'
+    WHEN CAST(TotalSalesDollars AS DOUBLE) > low_sales AND round(ProfitMargin, 9) >= high_margin
+        THEN 'High Sales High Profit Margin'
+    WHEN CAST(TotalSalesDollars AS DOUBLE) <= low_sales AND round(ProfitMargin, 9) < high_margin
+        THEN 'Low Profit Margin Low Sales'
+    ELSE 'Others' END AS TargetSegment
+FROM b, t
+"""
+
+SCALED_LEADERS_SQL = f"""
+WITH top AS ({TOP_VENDORS_BY_SALES_SQL})
+SELECT VendorName, TotalSalesDollars,
+       COALESCE(CAST(TotalSalesDollars AS DOUBLE) / NULLIF(CAST(MAX(TotalSalesDollars) OVER () AS DOUBLE), 0), 0) AS sales_scaled,
+       COALESCE(CAST(GrossProfit AS DOUBLE) / NULLIF(CAST(MAX(GrossProfit) OVER () AS DOUBLE), 0), 0) AS profit_scaled,
+       COALESCE(CAST(TotalPurchaseDollars AS DOUBLE) / NULLIF(CAST(MAX(TotalPurchaseDollars) OVER () AS DOUBLE), 0), 0)
+           AS purchases_scaled
+FROM top
+"""

@@ -32,3 +32,19 @@ def vendor_sales_by_brand(sales: DataFrame, vendor: int) -> DataFrame:
         F.coalesce(F.sum("SalesDollars"), F.lit(0)).cast("decimal(28,2)").alias("SalesDollars"),
         F.coalesce(F.sum("SalesPrice"), F.lit(0)).cast("decimal(28,2)").alias("SalesPrice"),
         F.coalesce(F.sum("SalesQuantity"), F.lit(0)).cast("bigint").alias("SalesQuantity"))
+
+
+# DuckDB SQL stating what the drill-downs return for vendor 8511.
+VENDOR_DRILLDOWN_SQL = "SELECT * FROM purchases WHERE VendorNumber = 8511"
+
+VENDOR_PURCHASES_BY_PRICE_SQL = """
+SELECT Brand, PurchasePrice, COALESCE(SUM(Quantity), 0) AS Quantity, COALESCE(SUM(Dollars), 0) AS Dollars
+FROM purchases WHERE VendorNumber = 8511 AND Brand IS NOT NULL AND PurchasePrice IS NOT NULL
+GROUP BY Brand, PurchasePrice
+"""
+
+VENDOR_SALES_BY_BRAND_SQL = """
+SELECT Brand, COALESCE(SUM(SalesDollars), 0) AS SalesDollars, COALESCE(SUM(SalesPrice), 0) AS SalesPrice,
+       COALESCE(SUM(SalesQuantity), 0) AS SalesQuantity
+FROM store_sales WHERE VendorNo = 8511 AND Brand IS NOT NULL GROUP BY Brand
+"""

@@ -14,6 +14,7 @@ from shelfwise.functions.columns import as_double
 from shelfwise.functions.frames import with_scalars
 from shelfwise.functions.ranking import quantile_columns
 from shelfwise.functions.tdist import t_quantile_col, t_two_sided_p_col
+from shelfwise.operators.analysis import ANALYSIS_ROWS_SQL
 
 
 def sales_cohorts(rows: DataFrame, top: float = 0.75, low: float = 0.25) -> DataFrame:
@@ -65,3 +66,16 @@ def welch_test(cohorts: DataFrame, value: str = "ProfitMargin", alpha: float = 0
     out = m.select("n_top", "n_low", t_stat.alias("t_stat"), dof.alias("dof"))
     out = out.withColumn("p_value", t_two_sided_p_col(F.col("t_stat"), F.col("dof")))
     return out.withColumn("reject_h0", F.col("p_value") < F.lit(alpha))
+
+
+# DuckDB SQL stating what sales_cohorts returns (used by the tests).
+SALES_COHORTS_SQL = f"""
+WITH a AS ({ANALYSIS_ROWS_SQL}),
+q AS (SELECT quantile_cont(CAST(TotalSalesDollars AS DOUBLE), 0.75) AS top,
+             quantile_cont(CAST(TotalSalesDollars AS DOUBLE), 0.25) AS low FROM a)
+SELECT 'top' AS cohort, VendorNumber, VendorName, Brand, TotalSalesDollars, ProfitMargin
+FROM a, q WHERE CAST(TotalSalesDollars AS DOUBLE) >= top AND ProfitMargin IS NOT NULL
+UNION ALL
+SELECT 'low', VendorNumber, VendorName, Brand, TotalSalesDollars, ProfitMargin
+FROM a, q WHERE CAST(TotalSalesDollars AS DOUBLE) <= low AND ProfitMargin IS NOT NULL
+"""

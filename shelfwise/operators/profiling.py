@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.frames import numeric_columns, unpivot_columns, with_scalars
 from shelfwise.functions.ranking import quantile_columns
-from shelfwise.operators.analysis import box_figures
+from shelfwise.operators.analysis import ANALYSIS_ROWS_SQL, box_figures
+from shelfwise.operators.summary import RAW_VENDOR_SUMMARY_SQL, VENDOR_SALES_SUMMARY_SQL
+from shelfwise.schemas import RAW_SUMMARY_COLUMNS, SUMMARY_NUMERIC_COLUMNS
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -160,3 +162,20 @@ def top_frequencies(df: DataFrame, column: str, n: int = 10) -> DataFrame:
     by value ascending."""
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
     return counts.orderBy(F.col("row_count").desc(), F.col(column).asc()).limit(n)
+
+
+# DuckDB SQL stating what the profiling queries return (used by the tests).
+SUMMARY_NULL_COUNTS_SQL = "WITH r AS ({raw}) ".format(raw=RAW_VENDOR_SUMMARY_SQL) + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) - COUNT({c}) AS null_count FROM r" for c in RAW_SUMMARY_COLUMNS)
+
+TOP_FREQUENCIES_SQL = f"""
+SELECT Description, COUNT(*) AS row_count FROM ({ANALYSIS_ROWS_SQL})
+GROUP BY Description ORDER BY row_count DESC, Description LIMIT 10
+"""
+
+DESCRIBE_NUMERIC_SQL = "WITH s AS ({summary}) ".format(summary=VENDOR_SALES_SUMMARY_SQL) + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT({c}) AS count, AVG(CAST({c} AS DOUBLE)) AS mean, "
+    f"stddev_samp(CAST({c} AS DOUBLE)) AS std, MIN(CAST({c} AS DOUBLE)) AS min, "
+    f"quantile_cont(CAST({c} AS DOUBLE), 0.25) AS p25, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS p50, "
+    f"quantile_cont(CAST({c} AS DOUBLE), 0.75) AS p75, MAX(CAST({c} AS DOUBLE)) AS max FROM s"
+    for c in SUMMARY_NUMERIC_COLUMNS)

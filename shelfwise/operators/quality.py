@@ -72,3 +72,43 @@ def duplicate_row_report(tables: Mapping[str, DataFrame],
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+# DuckDB SQL stating what the quality reports return.
+PURCHASE_LINE_QUARANTINE_SQL = """
+SELECT reason, COUNT(*) AS row_count, SUM(Dollars) AS dollars FROM (
+  SELECT Dollars, CASE WHEN VendorNumber IS NULL OR Brand IS NULL THEN 'missing_key'
+                       WHEN PurchasePrice IS NULL OR PurchasePrice <= 0 THEN 'no_price' ELSE 'ok' END AS reason
+  FROM purchases) GROUP BY reason
+"""
+
+DUPLICATE_ROW_REPORT_SQL = """
+SELECT 'purchases' AS table_name, COUNT(*) AS rows,
+       COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM purchases)) AS repeated_rows,
+       COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT PONumber, Brand, Store FROM purchases)) AS repeated_keys
+FROM purchases
+UNION ALL
+SELECT 'vendor_invoice', COUNT(*),
+       COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM vendor_invoice)),
+       COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT PONumber FROM vendor_invoice))
+FROM vendor_invoice
+UNION ALL
+SELECT 'purchase_prices', COUNT(*),
+       COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM purchase_prices)),
+       COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT Brand FROM purchase_prices))
+FROM purchase_prices
+UNION ALL
+SELECT 'store_sales', COUNT(*),
+       COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM store_sales)),
+       COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM store_sales))
+FROM store_sales
+"""
+
+TABLE_CENSUS_SQL = """
+SELECT 'purchases' AS table_name, COUNT(*) AS row_count FROM purchases
+UNION ALL SELECT 'purchase_prices', COUNT(*) FROM purchase_prices
+UNION ALL SELECT 'vendor_invoice', COUNT(*) FROM vendor_invoice
+UNION ALL SELECT 'store_sales', COUNT(*) FROM store_sales
+UNION ALL SELECT 'end_inventory', COUNT(*) FROM end_inventory
+UNION ALL SELECT 'begin_inventory', COUNT(*) FROM begin_inventory
+"""

@@ -210,3 +210,23 @@ SELECT *, TotalSalesDollars - TotalPurchaseDollars AS GrossProfit,
             ELSE CAST(TotalSalesDollars AS DOUBLE) / CAST(TotalPurchaseDollars AS DOUBLE) END AS SalesToPurchaseRatio
 FROM filled
 """
+
+# DuckDB SQL stating what markup_summary returns.
+MARKUP_SUMMARY_SQL = f"""
+SELECT VendorNumber, VendorName, Brand, Description, PurchasePrice, ActualPrice, Volume, GrossProfit,
+       CAST(GrossProfit AS DOUBLE) / NULLIF(CAST(TotalPurchaseDollars AS DOUBLE), 0) AS Markup,
+       CAST(TotalSalesQuantity AS DOUBLE) / NULLIF(CAST(TotalPurchaseQuantity AS DOUBLE), 0) AS StockTurnover,
+       CAST(TotalSalesDollars AS DOUBLE) / NULLIF(CAST(TotalPurchaseDollars AS DOUBLE), 0) AS TotalPurchaseRatio
+FROM ({VENDOR_SALES_SUMMARY_SQL})
+"""
+
+# DuckDB SQL stating what summary_key_violations returns.
+SUMMARY_KEY_VIOLATIONS_SQL = f"""
+SELECT VendorNumber, Brand, COUNT(*) AS row_count, COUNT(DISTINCT VendorName) AS names_count
+FROM ({VENDOR_SALES_SUMMARY_SQL}) GROUP BY VendorNumber, Brand HAVING COUNT(*) > 1
+"""
+
+# DuckDB SQL stating what distinct_vendor_names returns.
+DISTINCT_VENDOR_NAMES_SQL = f"""
+SELECT DISTINCT VendorName FROM ({VENDOR_SALES_SUMMARY_SQL})
+"""

@@ -17,12 +17,14 @@ from shelfwise.schemas import RAW_SCHEMAS
 from shelfwise.sources.tables import table_path
 
 
-def sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Sales rows as a stream from the Parquet files at ``source``."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["store_sales"])
+def sales_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sales rows as a stream from the Parquet files landing in ``folder``
+    whose names match ``pattern``."""
+    reader = spark.readStream.schema(RAW_SCHEMAS["store_sales"]).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(folder)
 
 
 def _run(query) -> None:
@@ -31,14 +33,16 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def append_sales(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Append arriving rows to ``table`` exactly once.  The file sink commits
-    each micro-batch in its metadata log together with the source offsets
-    in ``checkpoint``, so a restart resumes after the last committed batch."""
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+def append_rows(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Append arriving rows as Parquet files under ``path`` exactly once.
+    The file sink commits each micro-batch in its metadata log together with
+    the source offsets in ``checkpoint``; readers of ``path`` see only
+    committed files, and a restart resumes after the last committed batch."""
+    writer = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+              .option("path", path).outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.toTable(table)
+    return writer.start()
 
 
 def vendor_brand_totals(stream: DataFrame) -> DataFrame:
@@ -51,26 +55,42 @@ def vendor_brand_totals(stream: DataFrame) -> DataFrame:
         F.sum("ExciseTax").alias("TotalExciseTax"))
 
 
-def publish_totals(totals: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+class EpochTable:
+    """A table rewritten whole by each micro-batch: batch ``e`` writes
+    ``epoch=<e>/`` and then records ``e`` in a commit log, so readers always
+    see the last fully written epoch and a replayed batch rewrites its own
+    folder only."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def write(self, df: DataFrame, epoch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch}")
+        self.spark.range(1).select(F.lit(epoch).cast("long").alias("epoch")) \
+            .write.mode("append").parquet(f"{self.root}/_commits")
+
+    def latest(self) -> int | None:
+        try:
+            row = self.spark.read.parquet(f"{self.root}/_commits").agg(F.max("epoch")).collect()[0][0]
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+        return None if row is None else int(row)
+
+    def read(self, schema: str) -> DataFrame:
+        epoch = self.latest()
+        if epoch is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(f"{self.root}/epoch={epoch}")
+
+
+def publish_totals(totals: DataFrame, table: EpochTable, checkpoint: str, available_now: bool = True):
     """Keep ``table`` equal to the current totals.  Aggregation state lives
-    in the checkpoint (restartable); each micro-batch in update mode carries
-    only the keys it changed, which are merged into the stored totals and the
-    result is written as the table's next version."""
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select("VendorNo", "Brand", "TotalSalesQuantity", "TotalSalesDollars",
-                               "TotalSalesPrice", "TotalExciseTax")
-        if spark.catalog.tableExists(table):
-            current = spark.table(table)
-            cond = (current["VendorNo"].eqNullSafe(changed["VendorNo"])
-                    & current["Brand"].eqNullSafe(changed["Brand"]))
-            kept = current.join(changed, cond, "left_anti")
-            merged = kept.unionByName(changed).checkpoint(eager=True)
-        else:
-            merged = changed
-        merged.write.mode("overwrite").format("parquet").saveAsTable(table)
-
-    writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
+    in the checkpoint (restartable); each micro-batch in complete mode
+    carries every key's current totals and becomes the table's next epoch."""
+    writer = (totals.writeStream.outputMode("complete")
+              .foreachBatch(lambda batch, epoch: table.write(batch, epoch))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -89,30 +109,40 @@ def daily_brand_sales(stream: DataFrame, lateness: str = "7 days") -> DataFrame:
             .select(F.col("_day.start").cast("date").alias("SalesDate"), "Brand", "units", "dollars", "rows"))
 
 
-def _locations(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
-    tag = source_tag(data_dir)
-    return table_path(data_dir, "store_sales"), f"{name}_{tag}", f"{state_root(spark)}/{tag}/{name}"
+def _locations(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Output folder and checkpoint folder of one job over one input."""
+    base = f"{state_root(spark)}/{source_tag(data_dir)}/{name}"
+    return f"{base}/data", f"{base}/checkpoint"
+
+
+def _raw_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales table of ``data_dir`` read as a stream of its files."""
+    return sales_stream(spark, str(data_dir).rstrip("/"), pattern=table_path("", "store_sales").lstrip("/"))
 
 
 def incremental_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the sales files of ``data_dir`` to a sales table exactly once
     and return the table."""
-    source, table, checkpoint = _locations(spark, data_dir, "sales_ingest")
-    _run(append_sales(sales_stream(spark, source), table, checkpoint))
-    return spark.table(table)
+    path, checkpoint = _locations(spark, data_dir, "sales_ingest")
+    _run(append_rows(_raw_sales_stream(spark, data_dir), path, checkpoint))
+    return spark.read.schema(RAW_SCHEMAS["store_sales"]).parquet(path)
+
+
+_TOTALS_SCHEMA = ("VendorNo bigint, Brand bigint, TotalSalesQuantity bigint, TotalSalesDollars decimal(28,2), "
+                  "TotalSalesPrice decimal(28,2), TotalExciseTax decimal(28,2)")
 
 
 def streaming_vendor_brand_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sales totals per vendor and brand, kept current from the
-    sales stream; returns the totals table."""
-    source, table, checkpoint = _locations(spark, data_dir, "vendor_brand_sales")
-    _run(publish_totals(vendor_brand_totals(sales_stream(spark, source)), table, checkpoint))
-    return spark.table(table)
+    sales stream; returns the current totals."""
+    path, checkpoint = _locations(spark, data_dir, "vendor_brand_sales")
+    table = EpochTable(spark, path)
+    _run(publish_totals(vendor_brand_totals(_raw_sales_stream(spark, data_dir)), table, checkpoint))
+    return table.read(_TOTALS_SCHEMA)
 
 
 def streaming_daily_brand_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed days of per-brand daily sales from the sales stream."""
-    source, table, checkpoint = _locations(spark, data_dir, "daily_brand_sales")
-    daily = daily_brand_sales(sales_stream(spark, source))
-    _run(append_sales(daily, table, checkpoint))
-    return spark.table(table)
+    path, checkpoint = _locations(spark, data_dir, "daily_brand_sales")
+    _run(append_rows(daily_brand_sales(_raw_sales_stream(spark, data_dir)), path, checkpoint))
+    return spark.read.parquet(path)
