@@ -15,7 +15,7 @@ from shelfwise.functions.columns import (
     as_double, fixed_label, guarded_ratio, millions_half_even, money_label, round9,
 )
 from shelfwise.functions.frames import top_n, with_scalars
-from shelfwise.functions.ranking import quantile_columns
+from shelfwise.functions.ranking import exact_quantiles
 from shelfwise.operators.summary import VENDOR_SALES_SUMMARY_SQL
 from shelfwise.schemas import DASHBOARD_COLUMNS
 
@@ -144,9 +144,14 @@ SEGMENT_OTHERS = "Others"
 def sales_margin_thresholds(brands: DataFrame, low: float = 0.15, high: float = 0.85) -> DataFrame:
     """One row: ``low_sales`` (the ``low`` quantile of sales) and
     ``high_margin`` (the ``high`` quantile of margin rounded to 9 places)."""
-    sales = quantile_columns(brands, as_double("TotalSalesDollars"), [low], ["low_sales"]).drop("n")
-    margin = quantile_columns(brands, round9("ProfitMargin"), [high], ["high_margin"]).drop("n")
-    return with_scalars(sales, margin)
+    both = brands.select(F.explode(F.array(
+        F.struct(F.lit("sales").alias("_measure"), as_double("TotalSalesDollars").alias("_v")),
+        F.struct(F.lit("margin").alias("_measure"), round9("ProfitMargin").alias("_v")))).alias("_m")) \
+        .select("_m._measure", "_m._v")
+    q = exact_quantiles(both, F.col("_v"), sorted({low, high}), ["_measure"])
+    return q.agg(F.max(F.when((F.col("_measure") == "sales") & (F.col("p") == low), F.col("value"))).alias("low_sales"),
+                 F.max(F.when((F.col("_measure") == "margin") & (F.col("p") == high), F.col("value")))
+                 .alias("high_margin"))
 
 
 def brand_segments(brands: DataFrame, low: float = 0.15, high: float = 0.85) -> DataFrame:
