@@ -56,6 +56,10 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     tools write them.  With a schema, columns are matched by header name and
     cast; without one, every column stays text (no inference pass over the
     data)."""
+    # An unquoted empty field is NULL; a quoted empty field ("") is the empty
+    # text.  The parser reports the former as ``nullValue``, so a character
+    # that never occurs in text stands for it.
     raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-           .option("multiLine", True).option("encoding", "UTF-8").csv(path))
+           .option("multiLine", True).option("encoding", "UTF-8")
+           .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
     return conform(raw, schema) if schema is not None else raw
