@@ -12,11 +12,11 @@ from shelfwise.sources.sinks import replace_table
 from shelfwise.sources.tables import read_raw
 
 
-def _available(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+def _available(spark: SparkSession, data_dir: str, names: Sequence[str], fmt: str) -> dict[str, DataFrame]:
     found = {}
     for name in names:
         try:
-            df = read_raw(spark, data_dir, name)
+            df = read_raw(spark, data_dir, name, fmt)
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 continue
@@ -26,16 +26,17 @@ def _available(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict
 
 
 def ingest_raw_tables(spark: SparkSession, data_dir: str, names: Sequence[str] = RAW_TABLES,
-                      prefix: str = "") -> DataFrame:
+                      prefix: str = "", fmt: str = "parquet") -> DataFrame:
     """Load each raw table present in ``data_dir`` with its declared schema
     into a catalog table of the same name, replacing any earlier copy, and
     return (table_name, row_count) read back from the stored tables.
+    Sources are Parquet by default; ``fmt="csv"`` loads headed CSV files.
 
     Every source is resolved before anything is written, so a missing
     location, or one holding none of the tables, fails with nothing written.
     Each table is replaced whole, so a rerun (also after a stop part-way)
     leaves exactly one copy of each source."""
-    sources = _available(spark, data_dir, names)
+    sources = _available(spark, data_dir, names, fmt)
     if not sources:
         raise FileNotFoundError(f"no raw tables found under {data_dir}")
     stored = {name: replace_table(df, prefix + name) for name, df in sources.items()}

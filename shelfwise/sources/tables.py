@@ -40,13 +40,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols, *extras)
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw table from ``data_dir`` under its declared schema."""
+def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One raw table from ``data_dir`` under its declared schema.  ``fmt``
+    is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``, headed)."""
+    if fmt == "csv":
+        return csv_scan(spark, f"{str(data_dir).rstrip('/')}/{name}.csv", RAW_SCHEMAS[name])
     return conform(spark.read.parquet(table_path(data_dir, name)), RAW_SCHEMAS[name])
 
 
-def read_tables(spark: SparkSession, data_dir: str, names=RAW_TABLES) -> dict[str, DataFrame]:
-    return {name: read_raw(spark, data_dir, name) for name in names}
+def read_tables(spark: SparkSession, data_dir: str, names=RAW_TABLES, fmt: str = "parquet") -> dict[str, DataFrame]:
+    return {name: read_raw(spark, data_dir, name, fmt) for name in names}
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

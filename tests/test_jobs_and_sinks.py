@@ -128,3 +128,31 @@ def test_labels_and_display_text(spark):
                                                              "-5000000.00")], "a decimal(38,2)")
     assert [r.d for r in amounts.select(compact_amount("a").alias("d")).collect()] == [
         "1.23M", "1.00K", "1.02K", "999.99", "-5000000.00"]
+
+
+def test_vendor_slice_keeps_rank_among_all_vendors(spark, dashboard_parts):
+    from shelfwise.operators import measures as M
+    from shelfwise.sources.tables import read_raw
+    data_dir, dash, _ = dashboard_parts
+    prices = read_raw(spark, data_dir, "purchase_prices")
+    everyone = {(r.Classification, r.VendorName): r.sales_rank for r in M.vendor_sales_rank(dash, prices).collect()}
+    some = sorted({v for _, v in everyone})[:2]
+    sliced = M.vendor_sales_rank(dash, prices, slices={"VendorName": some}).collect()
+    assert sliced and all(r.VendorName in some for r in sliced)
+    assert all(everyone[(r.Classification, r.VendorName)] == r.sales_rank for r in sliced)
+    wine = M.sales_measures(dash.join(M.brand_classification(prices), "Brand"), slices={"Classification": 2})
+    direct = M.sales_measures(dash.join(M.brand_classification(prices), "Brand").where("Classification = 2"))
+    assert_same_rows(spark_rows(wine), spark_rows(direct), tol=0)
+
+
+def test_ingest_from_csv_files(spark, data_root, tmp_path):
+    from shelfwise.sources.tables import read_tables
+    data_dir = str(data_root / "odd")
+    tables = read_tables(spark, data_dir)
+    for name, df in tables.items():
+        csv_export(df, str(tmp_path / f"{name}.csv"))
+    counts = {r.table_name: r.row_count for r in
+              ingest_raw_tables(spark, str(tmp_path), prefix="csv_", fmt="csv").collect()}
+    assert counts == {name: df.count() for name, df in tables.items()}
+    stored = spark.table("csv_purchases")
+    assert stored.exceptAll(tables["purchases"]).count() == 0
