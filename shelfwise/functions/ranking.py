@@ -23,7 +23,7 @@ from shelfwise.config import checkpoint_dir
 _PART = "_range_part"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys where NULL equals NULL; keeps one copy of each key."""
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
@@ -64,7 +64,7 @@ def with_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
                .withColumn("_index_off", F.coalesce(F.sum("_rows").over(off_w), F.lit(0)))
                .withColumn("_before_off", F.coalesce(F.sum("_wsum").over(off_w), F.lit(0)))
                .drop("_rows", "_wsum"))
-    joined = _null_safe_join(local, offsets, [*group_cols, _PART])
+    joined = null_safe_join(local, offsets, [*group_cols, _PART])
     return (joined
             .withColumn("_index", F.col("_index_local") + F.col("_index_off"))
             .withColumn("_before", F.col("_before_local") + F.col("_before_off"))
@@ -81,10 +81,10 @@ def average_rank_pct(df: DataFrame, value: Column, out: str, group_cols: Sequenc
     distinct = distinct.where(F.col("_rank_value").isNotNull())
     ranked = with_positions(distinct, group_cols, [F.col("_rank_value").asc()], F.col("_ties"))
     totals = distinct.groupBy(*group_cols).agg(F.sum("_ties").alias("_n"))
-    ranked = _null_safe_join(ranked, totals, list(group_cols))
+    ranked = null_safe_join(ranked, totals, list(group_cols))
     ranked = ranked.select(*group_cols, "_rank_value",
                            ((F.col("_before") + (F.col("_ties") + 1) / 2.0) / F.col("_n")).alias(out))
-    return _null_safe_join(spark_df, ranked, [*group_cols, "_rank_value"], "left").drop("_rank_value")
+    return null_safe_join(spark_df, ranked, [*group_cols, "_rank_value"], "left").drop("_rank_value")
 
 
 def dense_rank_desc(df: DataFrame, value: Column, out: str, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -94,7 +94,7 @@ def dense_rank_desc(df: DataFrame, value: Column, out: str, group_cols: Sequence
     distinct = spark_df.select(*group_cols, "_rank_value").where(F.col("_rank_value").isNotNull()).distinct()
     ranked = with_positions(distinct, group_cols, [F.col("_rank_value").desc()])
     ranked = ranked.select(*group_cols, "_rank_value", (F.col("_index") + 1).cast("int").alias(out))
-    return _null_safe_join(spark_df, ranked, [*group_cols, "_rank_value"], "left").drop("_rank_value")
+    return null_safe_join(spark_df, ranked, [*group_cols, "_rank_value"], "left").drop("_rank_value")
 
 
 def exact_quantiles(df: DataFrame, value: Column, probs: Sequence[float],
@@ -133,7 +133,7 @@ def exact_quantiles(df: DataFrame, value: Column, probs: Sequence[float],
     stats = located.groupBy(*[F.col(f"_w_{g}").alias(g) for g in group_cols], "p").agg(
         F.max(F.when(F.col("side") == 0, F.col("_v"))).alias("_x0"),
         F.max(F.when(F.col("side") == 1, F.col("_v"))).alias("_x1"))
-    result = _null_safe_join(wanted, stats, [*group_cols, "p"], "left")
+    result = null_safe_join(wanted, stats, [*group_cols, "p"], "left")
     return result.select(*group_cols, "p",
                          (F.col("_x0") + F.col("_frac") * (F.col("_x1") - F.col("_x0"))).alias("value"),
                          "n")

@@ -180,17 +180,18 @@ def kpi_labels(kpis: DataFrame) -> DataFrame:
     return kpis.select(F.explode(F.array(*rows)).alias("_m")).select("_m.measure", "_m.value", "_m.label")
 
 
-def scaled_leaders(vendors: DataFrame, n: int = 5) -> DataFrame:
-    """The top ``n`` vendors by sales with sales, profit and purchases each
-    divided by its maximum among them (0 when that maximum is 0)."""
-    top = top_vendors_by_sales(vendors, n)
-    maxima = top.agg(F.max("TotalSalesDollars").alias("_ms"), F.max("GrossProfit").alias("_mp"),
-                     F.max("TotalPurchaseDollars").alias("_mb"))
+def scaled_leaders(vendors: DataFrame, n: int = 5, key: str = "VendorName",
+                   measures: dict[str, str] | None = None) -> DataFrame:
+    """The top ``n`` rows by sales with each measure divided by its maximum
+    among them (0 when that maximum is 0), for side-by-side bars.  Works for
+    vendor or brand summaries via ``key``."""
+    measures = measures or {"sales_scaled": "TotalSalesDollars", "profit_scaled": "GrossProfit",
+                            "purchases_scaled": "TotalPurchaseDollars"}
+    top = top_n(vendors, n, [F.col("TotalSalesDollars").desc(), F.col(key).asc()])
+    maxima = top.agg(*[F.max(src).alias(f"_max_{out}") for out, src in measures.items()])
     t = with_scalars(top, maxima)
-    return t.select("VendorName", "TotalSalesDollars",
-                    guarded_ratio("TotalSalesDollars", "_ms").alias("sales_scaled"),
-                    guarded_ratio("GrossProfit", "_mp").alias("profit_scaled"),
-                    guarded_ratio("TotalPurchaseDollars", "_mb").alias("purchases_scaled"))
+    return t.select(key, "TotalSalesDollars",
+                    *[guarded_ratio(src, f"_max_{out}").alias(out) for out, src in measures.items()])
 
 
 # DuckDB SQL stating what the dashboard queries return, over views named

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.frames import numeric_columns, unpivot_columns, with_scalars
-from shelfwise.functions.ranking import quantile_columns
+from shelfwise.functions.ranking import null_safe_join, quantile_columns
 from shelfwise.operators.analysis import ANALYSIS_ROWS_SQL, box_figures
 from shelfwise.operators.summary import RAW_VENDOR_SUMMARY_SQL, VENDOR_SALES_SUMMARY_SQL
 from shelfwise.schemas import RAW_SUMMARY_COLUMNS, SUMMARY_NUMERIC_COLUMNS
@@ -60,60 +60,65 @@ def table_null_profile(name: str, df: DataFrame) -> DataFrame:
         (F.col("_rows") - F.col("_distinct")).cast("bigint").alias("repeated_rows"))
 
 
-def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 30) -> DataFrame:
-    """Equal-width bins from min to max per numeric column (NULLs skipped).
-    Bin b holds min + (b-1)w <= v < min + bw and the maximum goes to the last
-    bin; a constant column gives a single bin 1 holding every value.  Empty
-    bins appear with 0."""
-    cols = list(columns) if columns is not None else numeric_columns(df)
-    long = unpivot_columns(df, cols).where(F.col("value").isNotNull())
-    stats = long.groupBy("column_name").agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
+def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 30,
+              by: Sequence[str] = ()) -> DataFrame:
+    """Equal-width bins from min to max per numeric column (NULLs skipped),
+    per group of ``by`` when given (e.g. per cohort).  Bin b holds
+    min + (b-1)w <= v < min + bw and the maximum goes to the last bin; a
+    constant column gives a single bin 1 holding every value.  Empty bins
+    appear with 0."""
+    cols = list(columns) if columns is not None else [c for c in numeric_columns(df) if c not in by]
+    keys = [*by, "column_name"]
+    long = unpivot_columns(df, cols, keep=by).where(F.col("value").isNotNull())
+    stats = long.groupBy(*keys).agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
     stats = stats.withColumn("_w", (F.col("_max") - F.col("_min")) / F.lit(float(bins)))
     constant = F.col("_max") == F.col("_min")
     bin_of = F.when(constant, F.lit(1)).otherwise(
         F.least(F.floor(F.try_divide(F.col("value") - F.col("_min"), F.col("_w"))).cast("int") + 1, F.lit(bins)))
-    counts = (long.join(stats, "column_name").select("column_name", bin_of.alias("bin"))
-              .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("row_count")))
-    grid = stats.select("column_name", "_min", "_w",
+    counts = (null_safe_join(long, stats, keys).select(*keys, bin_of.alias("bin"))
+              .groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("row_count")))
+    grid = stats.select(*keys, "_min", "_w",
                         F.explode(F.when(constant, F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins))))
                         .alias("bin"))
-    return (grid.join(counts, ["column_name", "bin"], "left")
-            .select("column_name", F.col("bin").cast("int").alias("bin"),
+    return (null_safe_join(grid, counts, [*keys, "bin"], "left")
+            .select(*keys, F.col("bin").cast("int").alias("bin"),
                     (F.col("_min") + (F.col("bin") - 1) * F.col("_w")).alias("bin_low"),
                     (F.col("_min") + F.col("bin") * F.col("_w")).alias("bin_high"),
                     F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
 
 
 def density_curve(df: DataFrame, columns: Sequence[str] | None = None, points: int = 200,
-                  bins: int = 30) -> DataFrame:
-    """Gaussian kernel density per numeric column with n >= 2 values and a
-    non-zero sample deviation s: bandwidth h = s n^(-1/5), evaluated at
-    ``points`` evenly spaced values from min to max; ``count_scale`` puts the
-    curve on the axis of a ``bins``-bin histogram.
+                  bins: int = 30, by: Sequence[str] = ()) -> DataFrame:
+    """Gaussian kernel density per numeric column (and group of ``by``) with
+    n >= 2 values and a non-zero sample deviation s: bandwidth
+    h = s n^(-1/5), evaluated at ``points`` evenly spaced values from min to
+    max; ``count_scale`` puts the curve on the axis of a ``bins``-bin
+    histogram.
 
     Each value contributes to every grid point of its column; the grid is a
     fixed ``points`` long, and contributions are pre-summed inside each task
     before the shuffle, so the shuffle carries at most points x columns rows
-    per task."""
-    cols = list(columns) if columns is not None else numeric_columns(df)
-    long = unpivot_columns(df, cols).where(F.col("value").isNotNull())
-    stats = (long.groupBy("column_name")
+    per task and group."""
+    cols = list(columns) if columns is not None else [c for c in numeric_columns(df) if c not in by]
+    keys = [*by, "column_name"]
+    long = unpivot_columns(df, cols, keep=by).where(F.col("value").isNotNull())
+    stats = (long.groupBy(*keys)
              .agg(F.count("value").alias("_n"), F.stddev_samp("value").alias("_s"),
                   F.min("value").alias("_min"), F.max("value").alias("_max"))
              .where((F.col("_n") >= 2) & (F.col("_s") > 0))
              .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
     step = (F.col("_max") - F.col("_min")) / F.lit(float(points - 1))
-    contributions = (long.join(stats, "column_name")
-                     .select("column_name", "value", "_h", "_min", step.alias("_step"),
+    contributions = (null_safe_join(long, stats, keys)
+                     .select(*keys, "value", "_h", "_min", step.alias("_step"),
                              F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
                      .withColumn("x", F.col("_min") + F.col("k") * F.col("_step"))
-                     .select("column_name", "k",
+                     .select(*keys, "k",
                              F.exp(-0.5 * F.pow((F.col("x") - F.col("value")) / F.col("_h"), 2)).alias("_kern")))
-    sums = contributions.groupBy("column_name", "k").agg(F.sum("_kern").alias("_sum"))
+    sums = contributions.groupBy(*keys, "k").agg(F.sum("_kern").alias("_sum"))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2.0 * math.pi))
     density = F.col("_sum") / norm
-    return sums.join(stats, "column_name").select(
-        "column_name", F.col("k").cast("int").alias("k"),
+    return null_safe_join(sums, stats, keys).select(
+        *keys, F.col("k").cast("int").alias("k"),
         (F.col("_min") + F.col("k") * step).alias("x"),
         density.alias("density"),
         (density * F.col("_n") * (F.col("_max") - F.col("_min")) / F.lit(float(bins))).alias("count_scale"))

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import (
-    gross_profit, numeric_text, profit_margin, sales_to_purchase_ratio, stock_turnover, strip_text,
-    unguarded_ratio,
+    gross_profit, profit_margin, sales_to_purchase_ratio, stock_turnover, unguarded_ratio,
 )
+from shelfwise.operators.cleaning import coerce_numeric, fill_missing, strip_columns
 from shelfwise.schemas import RAW_SUMMARY_COLUMNS, SUMMARY_COLUMNS, SUMMARY_KEYS
 
 _LINE_KEYS = ["VendorNumber", "VendorName", "Brand", "Description", "PurchasePrice"]
@@ -88,16 +88,8 @@ def clean_summary(raw: DataFrame) -> DataFrame:
     lose outer white space (after grouping, so two rows may become alike and
     both stay).  Then GrossProfit, ProfitMargin (percent of sales),
     StockTurnover and SalesToPurchaseRatio, each 0 when its divisor is 0."""
-    numeric = [c for c in RAW_SUMMARY_COLUMNS if c not in ("VendorName", "Description", "Volume")]
-    filled = raw.select(
-        *[F.coalesce(F.col(c), F.lit(0).cast(raw.schema[c].dataType)).alias(c) if c in numeric
-          else F.col(c) for c in RAW_SUMMARY_COLUMNS if c != "Volume"],
-        F.coalesce(numeric_text("Volume"), F.lit(0.0)).alias("Volume"),
-    )
-    cleaned = filled.select(
-        *[strip_text(F.coalesce(F.col(c), F.lit("0"))).alias(c) if c in ("VendorName", "Description")
-          else F.col(c) for c in RAW_SUMMARY_COLUMNS]
-    )
+    cleaned = strip_columns(fill_missing(coerce_numeric(raw.select(*RAW_SUMMARY_COLUMNS), ["Volume"])),
+                            ["VendorName", "Description"])
     with_profit = cleaned.withColumn("GrossProfit", gross_profit())
     return with_profit.select(
         *RAW_SUMMARY_COLUMNS, "GrossProfit",

@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.schemas import RAW_TABLES
+from shelfwise.schemas import RAW_SCHEMAS, RAW_TABLES
 from shelfwise.sources.sinks import replace_table
-from shelfwise.sources.tables import read_raw
+from shelfwise.sources.tables import csv_scan, read_raw
 
 
 def _available(spark: SparkSession, data_dir: str, names: Sequence[str], fmt: str) -> dict[str, DataFrame]:
@@ -52,3 +52,38 @@ def table_census(tables: Mapping[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def ingest_directory(spark: SparkSession, folder: str, pattern: str = "*.csv", prefix: str = "") -> DataFrame:
+    """Load every headed CSV file of ``folder`` matching ``pattern``, in name
+    order, into a catalog table named by its file stem (tables with a
+    declared schema are typed by it; others keep text columns), and report
+    rows per table.  Fails when the folder is missing or holds no match.
+
+    Only the file listing reaches the driver (one path per file)."""
+    try:
+        listing = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+                   .load(folder).select("path").orderBy("path").collect())
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            raise FileNotFoundError(f"no such folder: {folder}") from err
+        raise
+    if not listing:
+        raise FileNotFoundError(f"no files matching {pattern} under {folder}")
+    stored = {}
+    for row in listing:
+        stem = row.path.rstrip("/").rsplit("/", 1)[-1].rsplit(".", 1)[0].lower()
+        stored[stem] = replace_table(csv_scan(spark, row.path, RAW_SCHEMAS.get(stem)), prefix + stem)
+    return table_census(stored)
+
+
+def run_sql(spark: SparkSession, sql: str | None = None, path: str | None = None) -> DataFrame:
+    """Run a SQL query given as text or read from a file (which must exist)
+    over the catalog tables."""
+    if path is not None:
+        text = spark.read.text(path, wholetext=True).collect()[0][0]
+    elif sql is not None:
+        text = sql
+    else:
+        raise ValueError("give sql text or a path")
+    return spark.sql(text)
