@@ -73,9 +73,17 @@ def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 3
     stats = long.groupBy(*keys).agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
     stats = stats.withColumn("_w", (F.col("_max") - F.col("_min")) / F.lit(float(bins)))
     constant = F.col("_max") == F.col("_min")
-    bin_of = F.when(constant, F.lit(1)).otherwise(
-        F.least(F.floor(F.try_divide(F.col("value") - F.col("_min"), F.col("_w"))).cast("int") + 1, F.lit(bins)))
-    counts = (null_safe_join(long, stats, keys).select(*keys, bin_of.alias("bin"))
+    # First guess from the scaled offset, then corrected against the edges
+    # min + (b-1)w and min + bw themselves, so a value on an edge lands in the
+    # bin the edges say (division and multiplication round differently).
+    guess = F.least(F.floor(F.try_divide(F.col("value") - F.col("_min"), F.col("_w"))).cast("int") + 1, F.lit(bins))
+    low_edge = F.col("_min") + (F.col("_guess") - 1) * F.col("_w")
+    high_edge = F.col("_min") + F.col("_guess") * F.col("_w")
+    corrected = (F.when(F.col("value") < low_edge, F.col("_guess") - 1)
+                 .when((F.col("value") >= high_edge) & (F.col("_guess") < bins), F.col("_guess") + 1)
+                 .otherwise(F.col("_guess")))
+    bin_of = F.when(constant, F.lit(1)).otherwise(F.greatest(F.lit(1), corrected))
+    counts = (null_safe_join(long, stats, keys).withColumn("_guess", guess).select(*keys, bin_of.alias("bin"))
               .groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("row_count")))
     grid = stats.select(*keys, "_min", "_w",
                         F.explode(F.when(constant, F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins))))
