@@ -43,6 +43,20 @@ def batch_month(date_col: str) -> F.Column:
             .otherwise(F.month(d)))
 
 
+def batch_filter(date_col: str, batch: int) -> F.Column:
+    """Rows of monthly batch ``batch`` as a date-range predicate (the same
+    rows as ``batch_month == batch``), which Parquet scans can use to skip
+    row groups outside the month."""
+    d = F.col(date_col)
+    start = F.lit(f"{YEAR_START[:4]}-{batch:02d}-01").cast("date")
+    end = F.lit(f"{YEAR_START[:4]}-{batch + 1:02d}-01").cast("date") if batch < 12 else None
+    if batch == 1:
+        return d < end
+    if batch == 12:
+        return (d >= start) | d.isNull()
+    return (d >= start) & (d < end)
+
+
 def _add_sums(current: DataFrame | None, delta: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
     """Add ``delta`` into ``current`` by key (NULL keys equal).  A sum stays
     NULL only while every contribution to it is NULL."""
@@ -102,9 +116,9 @@ def apply_batch(state: SummaryState, previous: int | None, batch: int, purchases
                 prices: DataFrame, sales: DataFrame, invoices: DataFrame) -> None:
     """Merge one month of facts into the state of version ``previous`` and
     commit it as version ``batch``."""
-    bp = purchases.where(batch_month("PODate") == batch)
-    bs = sales.where(batch_month("SalesDate") == batch)
-    bi = invoices.where(batch_month("PODate") == batch)
+    bp = purchases.where(batch_filter("PODate", batch))
+    bs = sales.where(batch_filter("SalesDate", batch))
+    bi = invoices.where(batch_filter("PODate", batch))
     d_purchase = purchase_summary(bp, prices)
     d_sales = sales_summary(bs)
     d_freight = freight_summary(bi)

@@ -98,3 +98,13 @@ def test_refresh_equals_full_rebuild_and_resumes(spark, data_root, tmp_path, fol
     again = refresh.refresh_summary(spark, data_dir, state)
     assert_same_rows(spark_rows(again), spark_rows(full))
     assert refresh.SummaryState(spark, state).committed() == list(range(1, 13))
+
+
+def test_batch_ranges_match_months(spark):
+    rows = [(None,)] + [(dt.date(2024, 12, 20) + dt.timedelta(days=i),) for i in range(0, 420, 3)]
+    df = spark.createDataFrame(rows, "d date")
+    labelled = df.select("d", refresh.batch_month("d").alias("m")).collect()
+    for batch in refresh.BATCHES:
+        picked = sorted((r.d is None, r.d) for r in df.where(refresh.batch_filter("d", batch)).collect())
+        want = sorted((r.d is None, r.d) for r in labelled if r.m == batch)
+        assert picked == want, batch
