@@ -100,7 +100,8 @@ def dense_rank_desc(df: DataFrame, value: Column, out: str, group_cols: Sequence
 def exact_quantiles(df: DataFrame, value: Column, probs: Sequence[float],
                     group_cols: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics
-    (position p x (n - 1), 0-based, over the non-NULL values as double).
+    (position p x (n - 1), 0-based, over the non-NULL values as double),
+    for the whole frame or a bounded number of groups.
 
     Returns one row per group and probability: group columns, ``p``,
     ``value`` and ``n``.  Values are first counted per distinct value (a
@@ -127,9 +128,11 @@ def exact_quantiles(df: DataFrame, value: Column, probs: Sequence[float],
     for g in group_cols:
         cond = cond & F.col(f"_w_{g}").eqNullSafe(F.col(g))
     picks_renamed = picks.select(*[F.col(g).alias(f"_w_{g}") for g in group_cols], "p", "side", "pos")
-    # The wanted positions are few (groups x probabilities x 2); Spark
-    # broadcasts them when their measured size is under the join threshold.
-    located = covered.join(picks_renamed, cond, "inner")
+    # The wanted positions are groups x probabilities x 2 rows.  Quantiles
+    # are asked for a bounded number of groups (a whole table, its columns,
+    # a few cohorts or buckets), so this table is broadcast: a join keyed
+    # by a handful of groups would otherwise put each group in one task.
+    located = covered.join(F.broadcast(picks_renamed), cond, "inner")
     stats = located.groupBy(*[F.col(f"_w_{g}").alias(g) for g in group_cols], "p").agg(
         F.max(F.when(F.col("side") == 0, F.col("_v"))).alias("_x0"),
         F.max(F.when(F.col("side") == 1, F.col("_v"))).alias("_x1"))

@@ -133,8 +133,9 @@ def box_figures(long: DataFrame, group_cols: list[str], value: str = "value") ->
     cond = F.lit(True)
     for g in group_cols:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
-    # One figures row per group; Spark broadcasts it when its measured size allows.
-    joined = vals.join(q, cond, "inner")
+    # One figures row per group (a numeric column or a bucket): a bounded
+    # broadcast, so a group holding most values is not joined in one task.
+    joined = vals.join(F.broadcast(q), cond, "inner")
     v = F.col(value)
     inside = (v >= F.col("_lo_fence")) & (v <= F.col("_hi_fence"))
     figures = joined.groupBy(*[F.col(f"_g_{g}").alias(g) for g in group_cols], "q1", "median", "q3").agg(

@@ -70,6 +70,7 @@ def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 3
     cols = list(columns) if columns is not None else [c for c in numeric_columns(df) if c not in by]
     keys = [*by, "column_name"]
     long = unpivot_columns(df, cols, keep=by).where(F.col("value").isNotNull())
+    # One stats row per column (and cohort of ``by``): broadcast to the values.
     stats = long.groupBy(*keys).agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
     stats = stats.withColumn("_w", (F.col("_max") - F.col("_min")) / F.lit(float(bins)))
     constant = F.col("_max") == F.col("_min")
@@ -83,7 +84,7 @@ def histogram(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 3
                  .when((F.col("value") >= high_edge) & (F.col("_guess") < bins), F.col("_guess") + 1)
                  .otherwise(F.col("_guess")))
     bin_of = F.when(constant, F.lit(1)).otherwise(F.greatest(F.lit(1), corrected))
-    counts = (null_safe_join(long, stats, keys).withColumn("_guess", guess).select(*keys, bin_of.alias("bin"))
+    counts = (null_safe_join(long, F.broadcast(stats), keys).withColumn("_guess", guess).select(*keys, bin_of.alias("bin"))
               .groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("row_count")))
     grid = stats.select(*keys, "_min", "_w",
                         F.explode(F.when(constant, F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins))))
@@ -116,7 +117,7 @@ def density_curve(df: DataFrame, columns: Sequence[str] | None = None, points: i
              .where((F.col("_n") >= 2) & (F.col("_s") > 0))
              .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
     step = (F.col("_max") - F.col("_min")) / F.lit(float(points - 1))
-    contributions = (null_safe_join(long, stats, keys)
+    contributions = (null_safe_join(long, F.broadcast(stats), keys)
                      .select(*keys, "value", "_h", "_min", step.alias("_step"),
                              F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
                      .withColumn("x", F.col("_min") + F.col("k") * F.col("_step"))
