@@ -18,6 +18,7 @@ from shelfwise.operators import classification as C
 from shelfwise.operators import dashboard as D
 from shelfwise.operators import explore as E
 from shelfwise.operators import inference as I
+from shelfwise.operators import inventory as V
 from shelfwise.operators import measures as M
 from shelfwise.operators import profiling as P
 from shelfwise.operators import quality as Q
@@ -188,6 +189,10 @@ def inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _inventory(spark, data_dir)
 
 
+def inventory_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.inventory_movement(read_raw(spark, data_dir, "begin_inventory"), read_raw(spark, data_dir, "end_inventory"))
+
+
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.kpi_summary(_dashboard(spark, data_dir), _inventory(spark, data_dir))
 
