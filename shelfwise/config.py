@@ -18,6 +18,10 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "shelfwise.output.dir"
 STATE_DIR_CONF = "shelfwise.state.dir"
 
+# Layout version of streaming checkpoints and refresh state; a change of
+# their schema starts from fresh state instead of an incompatible one.
+STATE_LAYOUT = "v1"
+
 
 def _conf(spark: SparkSession, key: str) -> str | None:
     try:
@@ -56,8 +60,8 @@ def state_root(spark: SparkSession) -> str:
     """Root folder for streaming checkpoints and incremental refresh state."""
     explicit = _conf(spark, STATE_DIR_CONF)
     if explicit:
-        return explicit.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/shelfwise_state"
+        return f"{explicit.rstrip('/')}/{STATE_LAYOUT}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/shelfwise_state/{STATE_LAYOUT}"
 
 
 def source_tag(data_dir: str) -> str:

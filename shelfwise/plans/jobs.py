@@ -25,7 +25,7 @@ from shelfwise.operators import quality as Q
 from shelfwise.operators import summary as S
 from shelfwise.schemas import DASHBOARD_LOAD_TYPES, RAW_TABLES, SUMMARY_COLUMNS, SUMMARY_NUMERIC_COLUMNS
 from shelfwise.sources.catalog import ingest_raw_tables as _ingest, table_census as _census
-from shelfwise.sources.sinks import csv_export, replace_table, typed_csv_load
+from shelfwise.sources.sinks import csv_export, replace_table, table_location, typed_csv_load
 from shelfwise.sources.tables import csv_scan, read_raw, read_tables
 
 DRILLDOWN_VENDOR = 8511
@@ -110,7 +110,7 @@ CREATE TABLE IF NOT EXISTS {name} (
   TotalSalesDollars DECIMAL(28,2), TotalSalesPrice DECIMAL(28,2), TotalExciseTax DECIMAL(28,2),
   FreightCost DECIMAL(28,2), GrossProfit DECIMAL(29,2), ProfitMargin DOUBLE, StockTurnover DOUBLE,
   SalesToPurchaseRatio DOUBLE
-) USING parquet
+) USING parquet LOCATION '{location}'
 """
 
 
@@ -118,7 +118,8 @@ def summary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary under its declared typed schema (table created if
     absent, every row written unchanged) and report the declared key
     (VendorNumber, Brand) values held by more than one row."""
-    spark.sql(_TYPED_SUMMARY_DDL.format(name=TYPED_SUMMARY_TABLE))
+    spark.sql(_TYPED_SUMMARY_DDL.format(name=TYPED_SUMMARY_TABLE,
+                                        location=table_location(spark, TYPED_SUMMARY_TABLE)))
     typed = spark.table(TYPED_SUMMARY_TABLE)
     rows = _summary(spark, data_dir).select(*[F.col(f.name).cast(f.dataType) for f in typed.schema.fields])
     rows.write.insertInto(TYPED_SUMMARY_TABLE, overwrite=True)

@@ -10,11 +10,25 @@ from pyspark.sql import types as T
 from shelfwise.sources.tables import csv_scan
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where a table of the current database keeps its files: the folder a
+    managed table would use inside the warehouse."""
+    warehouse = (spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse").rstrip("/")
+    database = spark.catalog.currentDatabase()
+    return f"{warehouse}/{name}" if database == "default" else f"{warehouse}/{database}.db/{name}"
+
+
 def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Replace a catalog table's schema and rows with ``df`` and return the
-    stored table."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+    stored table.
+
+    The table is written at an explicit location, so a new session whose
+    catalog does not know the table yet (a fresh in-memory catalog after a
+    restart) overwrites the folder an earlier run left instead of failing."""
+    spark = df.sparkSession
+    (df.write.mode("overwrite").format("parquet").option("path", table_location(spark, name))
+     .saveAsTable(name))
+    return spark.table(name)
 
 
 def csv_export(df: DataFrame, path: str, order: Sequence[Column] | None = None,
