@@ -34,10 +34,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _partitions(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def with_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                    weight: Column | None = None) -> DataFrame:
     """Add ``_index`` (0-based row number within the group, in ``order``) and
@@ -47,8 +43,10 @@ def with_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
     spark = df.sparkSession
     checkpoint_dir(spark)
     w = F.lit(1).cast("long") if weight is None else weight
+    # No explicit partition count: adaptive execution may merge neighbouring
+    # ranges of a small input, which keeps them in order.
     keyed = (df.withColumn("_weight", w)
-             .repartitionByRange(_partitions(df), *[F.col(g).asc_nulls_first() for g in group_cols], *order)
+             .repartitionByRange(*[F.col(g).asc_nulls_first() for g in group_cols], *order)
              .withColumn(_PART, F.spark_partition_id())
              .checkpoint(eager=True))
     local_w = Window.partitionBy(_PART, *group_cols).orderBy(*order)
