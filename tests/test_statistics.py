@@ -1,4 +1,4 @@
-"""Quantiles, ranks, buckets, distributions and tests against reference
+"""Quantiles, ranks, buckets, distributions and tests against known
 values and NumPy/pandas on generated data with ties, NULLs and constants."""
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from shelfwise.operators import inference as I
 from shelfwise.operators import profiling as P
 
 
-def test_quantile_reference_values(spark):
+def test_quantile_known_values(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 4, 10)], "x double")
     got = {r.p: r.value for r in exact_quantiles(df, F.col("x"), [0.15, 0.85]).collect()}
     assert got[0.15] == pytest.approx(1.45) and got[0.85] == pytest.approx(7.3)
@@ -46,7 +46,7 @@ def test_quantiles_match_numpy_by_group(spark):
             assert got[(group, p)] == pytest.approx(np.quantile(values, p)), (group, p)
 
 
-def test_average_rank_reference_and_pandas(spark):
+def test_average_rank_known_values_and_pandas(spark):
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate((10, 20, 20, 30))], "id int, x double")
     got = {r.id: r.pct for r in average_rank_pct(df, F.col("x"), "pct").collect()}
     assert [got[i] for i in range(4)] == [0.25, 0.625, 0.625, 1.0]
@@ -101,7 +101,7 @@ def test_bulk_price_effect_keeps_empty_buckets(spark):
     assert got["Medium"] == (None, 0) and got["Small"][1] == 4 and got["Large"] == (2.0, 2)
 
 
-def test_correlation_reference_and_edges(spark):
+def test_correlation_known_value_and_edges(spark):
     df = spark.createDataFrame([(1.0, 1.0, 5.0), (2.0, 4.0, 5.0), (3.0, 5.0, 5.0), (9.0, None, 5.0)],
                                "a double, b double, c double")
     got = {(r.column_a, r.column_b): r.r for r in P.correlation_matrix(df, ["a", "b", "c"]).collect()}
@@ -110,7 +110,7 @@ def test_correlation_reference_and_edges(spark):
     assert got[("a", "a")] == 1.0 and got[("c", "c")] is None and got[("a", "c")] is None
 
 
-def test_confidence_interval_and_welch_reference(spark):
+def test_confidence_interval_and_welch_known_values(spark):
     cohorts = spark.createDataFrame([("top", float(v)) for v in (1, 2, 3, 4, 5)]
                                     + [("low", float(v)) for v in (2, 4, 6, 8, 10, 12)] + [("one", 1.0)],
                                     "cohort string, ProfitMargin double")
