@@ -44,7 +44,8 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
     """One raw table from ``data_dir`` under its declared schema.  ``fmt``
     is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``, headed)."""
     if fmt == "csv":
-        return csv_scan(spark, f"{str(data_dir).rstrip('/')}/{name}.csv", RAW_SCHEMAS[name])
+        # Raw exports are large and hold no line breaks inside fields.
+        return csv_scan(spark, f"{str(data_dir).rstrip('/')}/{name}.csv", RAW_SCHEMAS[name], multiline=False)
     return conform(spark.read.parquet(table_path(data_dir, name)), RAW_SCHEMAS[name])
 
 
@@ -52,17 +53,20 @@ def read_tables(spark: SparkSession, data_dir: str, names=RAW_TABLES, fmt: str =
     return {name: read_raw(spark, data_dir, name, fmt) for name in names}
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             multiline: bool = True) -> DataFrame:
     """Read a headed CSV file or folder.
 
     Doubled quotes inside quoted fields are an escaped quote, as spreadsheet
     tools write them.  With a schema, columns are matched by header name and
     cast; without one, every column stays text (no inference pass over the
-    data)."""
+    data).  ``multiline`` allows line breaks inside quoted fields, which
+    makes each file one read task; turn it off for large files whose fields
+    hold no line breaks, so that files are split across tasks."""
     # An unquoted empty field is NULL; a quoted empty field ("") is the empty
     # text.  The parser reports the former as ``nullValue``, so a character
     # that never occurs in text stands for it.
     raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-           .option("multiLine", True).option("encoding", "UTF-8")
+           .option("multiLine", multiline).option("encoding", "UTF-8")
            .option("nullValue", "\u0000").option("emptyValue", "").csv(path))
     return conform(raw, schema) if schema is not None else raw
