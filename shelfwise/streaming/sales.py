@@ -55,41 +55,71 @@ def vendor_brand_totals(stream: DataFrame) -> DataFrame:
         F.sum("ExciseTax").alias("TotalExciseTax"))
 
 
-class EpochTable:
-    """A table rewritten whole by each micro-batch: batch ``e`` writes
-    ``epoch=<e>/`` and then records ``e`` in a commit log, so readers always
-    see the last fully written epoch and a replayed batch rewrites its own
-    folder only."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def write(self, df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch}")
-        self.spark.range(1).select(F.lit(epoch).cast("long").alias("epoch")) \
-            .write.mode("append").parquet(f"{self.root}/_commits")
+class TotalsLog:
+    """Running totals kept as a log of the rows each micro-batch changed.
+
+    Micro-batch ``e`` writes only its changed keys (with their new totals)
+    to ``changes/epoch=<e>/`` and then records ``e`` in a commit log; every
+    ``snapshot_every`` batches the merged state is also written as a
+    snapshot, which bounds what a reader has to merge.  Readers take, per
+    key, the row of the latest committed epoch.  A replayed batch rewrites
+    only its own epoch folder, so delivery stays exactly once."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], snapshot_every: int = 50):
+        self.spark, self.root, self.keys, self.snapshot_every = spark, root.rstrip("/"), keys, snapshot_every
 
-    def latest(self) -> int | None:
+    def _commits(self) -> DataFrame | None:
         try:
-            row = self.spark.read.parquet(f"{self.root}/_commits").agg(F.max("epoch")).collect()[0][0]
+            return self.spark.read.parquet(f"{self.root}/_commits")
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
             raise
-        return None if row is None else int(row)
+
+    def _state(self) -> tuple[int | None, int | None]:
+        """(last committed epoch, last committed snapshot epoch)."""
+        commits = self._commits()
+        if commits is None:
+            return None, None
+        row = commits.agg(F.max("epoch"), F.max(F.when(F.col("snapshot"), F.col("epoch")))).collect()[0]
+        return row[0], row[1]
+
+    def _merged(self, upto: int, snapshot: int | None) -> DataFrame:
+        parts = []
+        if snapshot is not None:
+            parts.append(self.spark.read.parquet(f"{self.root}/snapshots/epoch={snapshot}")
+                         .withColumn("epoch", F.lit(snapshot)))
+        changes = self.spark.read.parquet(f"{self.root}/changes")
+        low = -1 if snapshot is None else snapshot
+        parts.append(changes.where((F.col("epoch") > low) & (F.col("epoch") <= upto)))
+        log = parts[0]
+        for part in parts[1:]:
+            log = log.unionByName(part)
+        values = [c for c in log.columns if c not in self.keys and c != "epoch"]
+        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+    def write(self, changed: DataFrame, epoch: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{self.root}/changes/epoch={epoch}")
+        snapshot = bool(self.snapshot_every) and (epoch + 1) % self.snapshot_every == 0
+        if snapshot:
+            _, previous = self._state()
+            self._merged(epoch, previous).write.mode("overwrite").parquet(f"{self.root}/snapshots/epoch={epoch}")
+        self.spark.range(1).select(F.lit(epoch).cast("long").alias("epoch"), F.lit(snapshot).alias("snapshot")) \
+            .write.mode("append").parquet(f"{self.root}/_commits")
 
     def read(self, schema: str) -> DataFrame:
-        epoch = self.latest()
-        if epoch is None:
+        last, snapshot = self._state()
+        if last is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.root}/epoch={epoch}")
+        return self._merged(last, snapshot)
 
 
-def publish_totals(totals: DataFrame, table: EpochTable, checkpoint: str, available_now: bool = True):
-    """Keep ``table`` equal to the current totals.  Aggregation state lives
-    in the checkpoint (restartable); each micro-batch in complete mode
-    carries every key's current totals and becomes the table's next epoch."""
-    writer = (totals.writeStream.outputMode("complete")
+def publish_totals(totals: DataFrame, table: TotalsLog, checkpoint: str, available_now: bool = True):
+    """Keep ``table`` current with the running totals.  Aggregation state
+    lives in the checkpoint (restartable); in update mode each micro-batch
+    carries only the keys whose totals changed, and only those are written."""
+    writer = (totals.writeStream.outputMode("update")
               .foreachBatch(lambda batch, epoch: table.write(batch, epoch))
               .option("checkpointLocation", checkpoint))
     if available_now:
@@ -136,7 +166,7 @@ def streaming_vendor_brand_sales(spark: SparkSession, data_dir: str) -> DataFram
     """Running sales totals per vendor and brand, kept current from the
     sales stream; returns the current totals."""
     path, checkpoint = _locations(spark, data_dir, "vendor_brand_sales")
-    table = EpochTable(spark, path)
+    table = TotalsLog(spark, path, ["VendorNo", "Brand"])
     _run(publish_totals(vendor_brand_totals(_raw_sales_stream(spark, data_dir)), table, checkpoint))
     return table.read(_TOTALS_SCHEMA)
 

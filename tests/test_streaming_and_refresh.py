@@ -56,12 +56,11 @@ def test_running_totals_equal_batch_totals(spark, data_root, tmp_path):
     sales = _sales(data_root)
     schema = pq.read_schema(data_root / "sf0.001" / "store_sales.parquet")
     landing = tmp_path / "landing"
-    table = streams.EpochTable(spark, str(tmp_path / "totals"))
-    for i in range(2):
-        _land(landing, f"part{i}", sales.iloc[i::2], schema)
-        query = streams.publish_totals(streams.vendor_brand_totals(streams.sales_stream(spark, str(landing))),
-                                       table, str(tmp_path / "ckpt"))
-        streams._run(query)
+    table = streams.TotalsLog(spark, str(tmp_path / "totals"), ["VendorNo", "Brand"], snapshot_every=2)
+    for i in range(3):
+        _land(landing, f"part{i}", sales.iloc[i::3], schema, arrival=i)
+        stream = streams.sales_stream(spark, str(landing), max_files_per_trigger=1)
+        streams._run(streams.publish_totals(streams.vendor_brand_totals(stream), table, str(tmp_path / "ckpt")))
     expected = S.sales_summary(read_raw(spark, str(data_root / "sf0.001"), "store_sales"))
     assert_same_rows(spark_rows(table.read(streams._TOTALS_SCHEMA)), spark_rows(expected))
 
