@@ -20,7 +20,7 @@ STATE_DIR_CONF = "shelfwise.state.dir"
 
 # Layout version of streaming checkpoints and refresh state; a change of
 # their schema starts from fresh state instead of an incompatible one.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
