@@ -50,29 +50,36 @@ def summary_of(tables: dict[str, DataFrame]) -> DataFrame:
                                   tables["vendor_invoice"])
 
 
-def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary_of(read_tables(spark, data_dir, ("purchases", "purchase_prices", "store_sales",
-                                                    "vendor_invoice")))
+def _summary(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    """The summary of the raw tables in ``data_dir``.
+
+    Jobs that rank or take exact quantiles run an eager checkpoint while
+    they plan, then the final query; ``materialize`` writes the summary
+    (catalogue-sized) once first, so the fact tables are aggregated once per
+    job rather than once per pass."""
+    summary = summary_of(read_tables(spark, data_dir, ("purchases", "purchase_prices", "store_sales",
+                                                       "vendor_invoice")))
+    return summary.checkpoint(eager=True) if materialize else summary
 
 
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.inventory_summary(read_raw(spark, data_dir, "end_inventory"))
 
 
-def _dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.dashboard_table(_summary(spark, data_dir), _inventory(spark, data_dir))
+def _dashboard(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    return D.dashboard_table(_summary(spark, data_dir, materialize), _inventory(spark, data_dir))
 
 
-def _analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.analysis_rows(_summary(spark, data_dir))
+def _analysis(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    return A.analysis_rows(_summary(spark, data_dir, materialize))
 
 
 def _vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.vendor_summary(_dashboard(spark, data_dir))
 
 
-def _brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.brand_summary(_dashboard(spark, data_dir))
+def _brands(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    return D.brand_summary(_dashboard(spark, data_dir, materialize))
 
 
 # ---------------------------------------------------------------- ingest and summary
@@ -168,7 +175,8 @@ def write_dashboard_extracts(summary: DataFrame, end_inventory: DataFrame, expor
 
 
 def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    extracts = write_dashboard_extracts(_summary(spark, data_dir), read_raw(spark, data_dir, "end_inventory"),
+    extracts = write_dashboard_extracts(_summary(spark, data_dir, materialize=True),
+                                        read_raw(spark, data_dir, "end_inventory"),
                                         out_dir(spark, data_dir))
     return extracts["dashboard"]
 
@@ -219,7 +227,7 @@ def top_brands_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.brand_segments(_brands(spark, data_dir))
+    return D.brand_segments(_brands(spark, data_dir, materialize=True))
 
 
 def kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,11 +257,12 @@ def count_measures_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.vendor_sales_rank(_dashboard(spark, data_dir), read_raw(spark, data_dir, "purchase_prices"))
+    return M.vendor_sales_rank(_dashboard(spark, data_dir, materialize=True),
+                               read_raw(spark, data_dir, "purchase_prices"))
 
 
 def brand_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.brand_sales_rank(_dashboard(spark, data_dir))
+    return M.brand_sales_rank(_dashboard(spark, data_dir, materialize=True))
 
 
 def sliced_purchase_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +292,7 @@ def brand_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promotion_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.promotion_targets(A.brand_performance(_analysis(spark, data_dir)))
+    return A.promotion_targets(A.brand_performance(_analysis(spark, data_dir, materialize=True)))
 
 
 def brands_below_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,7 +320,7 @@ def vendor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_size_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.order_size_buckets(_analysis(spark, data_dir))
+    return A.order_size_buckets(_analysis(spark, data_dir, materialize=True))
 
 
 def bulk_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +344,7 @@ def locked_capital_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantile_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.sales_thresholds_long(_analysis(spark, data_dir))
+    return A.sales_thresholds_long(_analysis(spark, data_dir, materialize=True))
 
 
 def top_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,7 +367,7 @@ def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.describe_numeric(_summary(spark, data_dir), SUMMARY_NUMERIC_COLUMNS)
+    return P.describe_numeric(_summary(spark, data_dir, materialize=True), SUMMARY_NUMERIC_COLUMNS)
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,7 +379,7 @@ def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.box_statistics(_summary(spark, data_dir), SUMMARY_NUMERIC_COLUMNS)
+    return P.box_statistics(_summary(spark, data_dir, materialize=True), SUMMARY_NUMERIC_COLUMNS)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,7 +387,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.sales_cohorts(_analysis(spark, data_dir))
+    return I.sales_cohorts(_analysis(spark, data_dir, materialize=True))
 
 
 def mean_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,7 +405,7 @@ def vendor_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_performance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.performance_labels(vendor_features(spark, data_dir))
+    return C.performance_labels(C.vendor_features(C.training_rows(_summary(spark, data_dir, materialize=True))))
 
 
 def labelled_split(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -416,7 +425,7 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_vendor_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled, split = labelled_split(_summary(spark, data_dir))
+    labelled, split = labelled_split(_summary(spark, data_dir, materialize=True))
     return C.feature_importances(C.fit_vendor_classifier(labelled, split))
 
 
@@ -427,7 +436,7 @@ def _scored(summary: DataFrame):
 
 
 def score_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored(_summary(spark, data_dir))[1]
+    return _scored(_summary(spark, data_dir, materialize=True))[1]
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,7 +454,7 @@ def classify_vendors(summary: DataFrame, export_dir: str) -> DataFrame:
 
 
 def vendor_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify_vendors(_summary(spark, data_dir), out_dir(spark, data_dir))
+    return classify_vendors(_summary(spark, data_dir, materialize=True), out_dir(spark, data_dir))
 
 
 # ---------------------------------------------------------------- exploration, quality, approximate
