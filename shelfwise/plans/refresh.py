@@ -106,27 +106,38 @@ class SummaryState:
     def load(self, version: int, part: str) -> DataFrame:
         return self.spark.read.parquet(self._path(version, part))
 
-    def write(self, version: int, parts: dict[str, DataFrame]) -> None:
+    def write_parts(self, version: int, parts: dict[str, DataFrame]) -> None:
         for part, df in parts.items():
             df.write.mode("overwrite").parquet(self._path(version, part))
+
+    def commit(self, version: int) -> None:
+        """Record ``version`` as complete; written after all its parts."""
         self.spark.range(1).select(F.lit(version).alias("batch")).write.mode("append").parquet(f"{self.root}/log")
 
 
 def apply_batch(state: SummaryState, previous: int | None, batch: int, purchases: DataFrame,
                 prices: DataFrame, sales: DataFrame, invoices: DataFrame) -> None:
     """Merge one month of facts into the state of version ``previous`` and
-    commit it as version ``batch``."""
-    bp = purchases.where(batch_filter("PODate", batch))
-    bs = sales.where(batch_filter("SalesDate", batch))
-    bi = invoices.where(batch_filter("PODate", batch))
-    d_purchase = purchase_summary(bp, prices)
-    d_sales = sales_summary(bs)
-    d_freight = freight_summary(bi)
+    commit it as version ``batch``.
+
+    The month's facts are scanned once: their aggregates (deltas) are
+    written first, and the running aggregates, the touched keys and the
+    recomputed summary rows are all derived from those small files."""
+    deltas = {
+        "delta_purchases": purchase_summary(purchases.where(batch_filter("PODate", batch)), prices),
+        "delta_sales": sales_summary(sales.where(batch_filter("SalesDate", batch))),
+        "delta_freight": freight_summary(invoices.where(batch_filter("PODate", batch))),
+    }
+    state.write_parts(batch, deltas)
+    d_purchase, d_sales, d_freight = (state.load(batch, name) for name in deltas)
 
     old = (lambda part: state.load(previous, part)) if previous is not None else (lambda part: None)
-    purchase_groups = _add_sums(old("purchases"), d_purchase, SUMMARY_KEYS, _PURCHASE_SUMS)
-    sales_groups = _add_sums(old("sales"), d_sales, _SALES_KEYS, _SALES_SUMS)
-    freight = _add_sums(old("freight"), d_freight, _FREIGHT_KEYS, _FREIGHT_SUMS)
+    state.write_parts(batch, {
+        "purchases": _add_sums(old("purchases"), d_purchase, SUMMARY_KEYS, _PURCHASE_SUMS),
+        "sales": _add_sums(old("sales"), d_sales, _SALES_KEYS, _SALES_SUMS),
+        "freight": _add_sums(old("freight"), d_freight, _FREIGHT_KEYS, _FREIGHT_SUMS),
+    })
+    purchase_groups, sales_groups, freight = (state.load(batch, p) for p in ("purchases", "sales", "freight"))
 
     pairs = (d_purchase.select("VendorNumber", "Brand")
              .unionByName(d_sales.select(F.col("VendorNo").alias("VendorNumber"), "Brand")).distinct())
@@ -139,8 +150,8 @@ def apply_batch(state: SummaryState, previous: int | None, batch: int, purchases
         kept = state.load(previous, "summary")
         kept = kept.join(pairs, ["VendorNumber", "Brand"], "left_anti").join(vendors, ["VendorNumber"], "left_anti")
         summary = kept.unionByName(recomputed)
-    state.write(batch, {"purchases": purchase_groups, "sales": sales_groups, "freight": freight,
-                        "summary": summary})
+    state.write_parts(batch, {"summary": summary})
+    state.commit(batch)
 
 
 def refresh_summary(spark: SparkSession, data_dir: str, state_dir: str, batches=BATCHES) -> DataFrame:
