@@ -120,16 +120,15 @@ def apply_batch(state: SummaryState, previous: int | None, batch: int, purchases
     """Merge one month of facts into the state of version ``previous`` and
     commit it as version ``batch``.
 
-    The month's facts are scanned once: their aggregates (deltas) are
-    written first, and the running aggregates, the touched keys and the
-    recomputed summary rows are all derived from those small files."""
-    deltas = {
-        "delta_purchases": purchase_summary(purchases.where(batch_filter("PODate", batch)), prices),
-        "delta_sales": sales_summary(sales.where(batch_filter("SalesDate", batch))),
-        "delta_freight": freight_summary(invoices.where(batch_filter("PODate", batch))),
-    }
-    state.write_parts(batch, deltas)
-    d_purchase, d_sales, d_freight = (state.load(batch, name) for name in deltas)
+    The month's facts are scanned once: their aggregates (deltas, a few
+    rows per touched key) are kept in Spark's cache, and the running
+    aggregates, the touched keys and the recomputed summary rows are all
+    derived from them.  A lost cached block is recomputed from the month's
+    facts; the written state of each version cuts the lineage between
+    batches."""
+    d_purchase = purchase_summary(purchases.where(batch_filter("PODate", batch)), prices).persist()
+    d_sales = sales_summary(sales.where(batch_filter("SalesDate", batch))).persist()
+    d_freight = freight_summary(invoices.where(batch_filter("PODate", batch))).persist()
 
     old = (lambda part: state.load(previous, part)) if previous is not None else (lambda part: None)
     state.write_parts(batch, {
@@ -152,6 +151,8 @@ def apply_batch(state: SummaryState, previous: int | None, batch: int, purchases
         summary = kept.unionByName(recomputed)
     state.write_parts(batch, {"summary": summary})
     state.commit(batch)
+    for delta in (d_purchase, d_sales, d_freight):
+        delta.unpersist()
 
 
 def refresh_summary(spark: SparkSession, data_dir: str, state_dir: str, batches=BATCHES) -> DataFrame:
