@@ -175,7 +175,8 @@ def write_dashboard_extracts(summary: DataFrame, end_inventory: DataFrame, expor
 
 
 def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    extracts = write_dashboard_extracts(_summary(spark, data_dir, materialize=True),
+    # The summary feeds only the dashboard table, which is checkpointed once.
+    extracts = write_dashboard_extracts(_summary(spark, data_dir),
                                         read_raw(spark, data_dir, "end_inventory"),
                                         out_dir(spark, data_dir))
     return extracts["dashboard"]
