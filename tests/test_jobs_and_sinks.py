@@ -156,3 +156,14 @@ def test_ingest_from_csv_files(spark, data_root, tmp_path):
     assert counts == {name: df.count() for name, df in tables.items()}
     stored = spark.table("csv_purchases")
     assert stored.exceptAll(tables["purchases"]).count() == 0
+
+
+def test_typed_summary_table_keeps_declared_types_and_all_rows(spark, data_root):
+    data_dir = str(data_root / "odd")
+    violations = jobs.summary_key_violations(spark, data_dir).collect()
+    typed = spark.table(jobs.TYPED_SUMMARY_TABLE)
+    assert typed.count() == jobs._summary(spark, data_dir).count()
+    types = {f.name: f.dataType.simpleString() for f in typed.schema.fields}
+    assert types["TotalPurchaseDollars"] == "decimal(28,2)" and types["GrossProfit"] == "decimal(29,2)"
+    assert types["Volume"] == "double" and types["VendorNumber"] == "bigint"
+    assert all(r.row_count > 1 and 1 <= r.names_count <= r.row_count for r in violations)

@@ -164,3 +164,17 @@ def test_box_figures_match_numpy(spark):
     inside = [v for v in values if lo <= v <= hi]
     assert (r.q1, r.median, r.q3) == pytest.approx((q1, med, q3))
     assert (r.lower_whisker, r.upper_whisker) == (min(inside), max(inside)) and r.outliers == 2
+
+
+def test_ranks_hold_when_range_partitions_are_many_and_merged(spark):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rng = random.Random(11)
+        values = [float(rng.randint(0, 50)) for _ in range(2000)]
+        df = spark.createDataFrame(list(enumerate(values)), "id int, x double")
+        got = {r.id: r.pct for r in average_rank_pct(df, F.col("x"), "pct").collect()}
+        expected = pd.Series(values).rank(pct=True)
+        assert all(got[i] == pytest.approx(expected[i]) for i in range(len(values)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
