@@ -9,6 +9,8 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfwise.functions.ranking import average_rank_pct, dense_rank_desc, exact_quantiles, with_positions
@@ -178,3 +180,17 @@ def test_ranks_hold_when_range_partitions_are_many_and_merged(spark):
         assert all(got[i] == pytest.approx(expected[i]) for i in range(len(values)))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float)), min_size=1, max_size=40),
+       st.sampled_from([0.0, 0.15, 0.25, 0.5, 0.75, 0.85, 1.0]))
+def test_exact_quantile_property(spark, values, p):
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = exact_quantiles(df, F.col("x"), [p]).collect()
+    present = [v for v in values if v is not None]
+    if not present:
+        assert got == [] or got[0].value is None
+        return
+    assert got[0].n == len(present)
+    assert got[0].value == pytest.approx(float(np.quantile(present, p)))
