@@ -15,11 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.frames import numeric_columns, unpivot_columns, with_scalars
+from shelfwise.functions.frames import numeric_columns, unpivot_columns
 from shelfwise.functions.ranking import null_safe_join, quantile_columns
 from shelfwise.operators.analysis import ANALYSIS_ROWS_SQL, box_figures
+from shelfwise.operators.quality import distinct_rows_with_copies
 from shelfwise.operators.summary import RAW_VENDOR_SUMMARY_SQL, VENDOR_SALES_SUMMARY_SQL
-from shelfwise.schemas import RAW_SUMMARY_COLUMNS, SUMMARY_NUMERIC_COLUMNS
+from shelfwise.schemas import RAW_SCHEMAS, RAW_SUMMARY_COLUMNS, SUMMARY_NUMERIC_COLUMNS
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -46,15 +47,17 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 def table_null_profile(name: str, df: DataFrame) -> DataFrame:
     """For one table: row count, NULLs per column and repeated rows (rows
-    minus distinct rows, NULLs equal), one output row per column."""
-    counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_null_{i}") for i, c in enumerate(df.columns)])
-    distinct = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.lit(1).alias("_one")) \
-        .agg(F.count(F.lit(1)).alias("_distinct"))
-    both = with_scalars(counts, distinct)
+    minus distinct rows, NULLs equal), one output row per column.  All three
+    come from one grouping of the table's whole rows with their copy
+    counts, so the table is scanned and shuffled once."""
+    grouped = distinct_rows_with_copies(df)
+    counts = grouped.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+        *[F.coalesce(F.sum(F.when(F.col(f"`{c}`").isNull(), F.col("_copies"))), F.lit(0)).alias(f"_null_{i}")
+          for i, c in enumerate(df.columns)])
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_null_{i}").alias("null_count"))
                                 for i, c in enumerate(df.columns)]))
-    return both.select(F.lit(name).alias("table_name"), pairs.alias("_p"), "_rows", "_distinct").select(
+    return counts.select(F.lit(name).alias("table_name"), pairs.alias("_p"), "_rows", "_distinct").select(
         "table_name", "_p.column_name", F.col("_rows").cast("bigint").alias("row_count"),
         F.col("_p.null_count").cast("bigint").alias("null_count"),
         (F.col("_rows") - F.col("_distinct")).cast("bigint").alias("repeated_rows"))
@@ -193,3 +196,18 @@ DESCRIBE_NUMERIC_SQL = "WITH s AS ({summary}) ".format(summary=VENDOR_SALES_SUMM
     f"quantile_cont(CAST({c} AS DOUBLE), 0.25) AS p25, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS p50, "
     f"quantile_cont(CAST({c} AS DOUBLE), 0.75) AS p75, MAX(CAST({c} AS DOUBLE)) AS max FROM s"
     for c in SUMMARY_NUMERIC_COLUMNS)
+
+
+def _raw_null_profile_sql() -> str:
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for field in schema.fields:
+            parts.append(f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, COUNT(*) AS row_count, "
+                         f"COUNT(*) - COUNT({field.name}) AS null_count, "
+                         f"COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows "
+                         f"FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB SQL stating what raw_null_profile returns, for tables holding the declared columns.
+RAW_NULL_PROFILE_SQL = _raw_null_profile_sql()

@@ -47,19 +47,24 @@ NATURAL_KEYS: dict[str, Sequence[str] | None] = {
 }
 
 
-def _distinct_count(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return (df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.lit(1).alias("_one"))
-            .agg(F.count(F.lit(1)).alias("_d")))
+def distinct_rows_with_copies(df: DataFrame) -> DataFrame:
+    """Each distinct row (NULLs equal) with ``_copies``, how often it occurs.
+    Repeated copies are combined inside each task before the shuffle."""
+    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def duplicate_rows(name: str, df: DataFrame, key: Sequence[str] | None) -> DataFrame:
     """Rows, rows minus distinct rows (NULLs equal) and rows minus distinct
-    natural-key values, for one table."""
-    rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    distinct_rows = _distinct_count(df, df.columns).withColumnRenamed("_d", "_dr")
-    distinct_keys = _distinct_count(df, list(key) if key is not None else df.columns).withColumnRenamed("_d", "_dk")
-    joined = with_scalars(with_scalars(rows, distinct_rows), distinct_keys)
-    return joined.select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint").alias("rows"),
+    natural-key values, for one table.  The table is scanned and shuffled
+    once: distinct keys are counted over its distinct rows."""
+    grouped = distinct_rows_with_copies(df)
+    totals = grouped.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("_dr"))
+    if key is None:
+        counts = totals.withColumn("_dk", F.col("_dr"))
+    else:
+        keys = grouped.select(*[F.col(f"`{c}`") for c in key]).distinct().agg(F.count(F.lit(1)).alias("_dk"))
+        counts = with_scalars(totals, keys)
+    return counts.select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint").alias("rows"),
                          (F.col("rows") - F.col("_dr")).cast("bigint").alias("repeated_rows"),
                          (F.col("rows") - F.col("_dk")).cast("bigint").alias("repeated_keys"))
 
