@@ -7,16 +7,19 @@ warehouse.  Both can be overridden per session:
 
 * ``shelfwise.output.dir`` -- root for CSV extracts.
 * ``shelfwise.state.dir``  -- root for streaming checkpoints and refresh state.
+* ``shelfwise.checkpoint.dir`` -- where checkpoints go when the session names no
+  ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "shelfwise.output.dir"
 STATE_DIR_CONF = "shelfwise.state.dir"
+CHECKPOINT_DIR_CONF = "shelfwise.checkpoint.dir"
 
 # Layout version of streaming checkpoints and refresh state; a change of
 # their schema starts from fresh state instead of an incompatible one.
@@ -36,19 +39,24 @@ def _warehouse(spark: SparkSession) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; when the session names none, one is set
-    under the catalog warehouse (a shared location) and returned."""
-    current = _conf(spark, "spark.checkpoint.dir")
-    if current is None:
-        try:
-            current = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            current = None
-    if current is None:
-        current = _warehouse(spark) + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(current)
-        spark.conf.set("spark.checkpoint.dir", current)
-    return current
+    """The stable base folder of checkpoints: ``spark.checkpoint.dir`` where the
+    cluster names one, else a folder inside the catalog warehouse (a shared
+    location), which is then also set on the session's context."""
+    base = _conf(spark, "spark.checkpoint.dir") or _conf(spark, CHECKPOINT_DIR_CONF)
+    if base is None:
+        base = _warehouse(spark) + "/_checkpoints"
+        spark.conf.set(CHECKPOINT_DIR_CONF, base)
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(base)
+    return base
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder, so that
+    later steps read it back even after executors are lost."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def output_root(spark: SparkSession) -> str:

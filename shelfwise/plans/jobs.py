@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.config import output_root, source_tag
+from shelfwise.config import checkpointed, output_root, source_tag
 from shelfwise.operators import analysis as A
 from shelfwise.operators import approx as X
 from shelfwise.operators import classification as C
@@ -59,7 +59,7 @@ def _summary(spark: SparkSession, data_dir: str, materialize: bool = False) -> D
     job rather than once per pass."""
     summary = summary_of(read_tables(spark, data_dir, ("purchases", "purchase_prices", "store_sales",
                                                        "vendor_invoice")))
-    return summary.checkpoint(eager=True) if materialize else summary
+    return checkpointed(summary) if materialize else summary
 
 
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,10 +152,10 @@ def write_dashboard_extracts(summary: DataFrame, end_inventory: DataFrame, expor
     """Build the dashboard table once (checkpointed, so every extract reads
     the same materialized rows) and write the nine extracts as headed CSVs,
     each overwritten on rerun.  Returns the extracts by name."""
-    inventory = D.inventory_summary(end_inventory).checkpoint(eager=True)
-    dash = D.dashboard_table(summary, inventory).checkpoint(eager=True)
-    vendors = D.vendor_summary(dash).checkpoint(eager=True)
-    brands = D.brand_summary(dash).checkpoint(eager=True)
+    inventory = checkpointed(D.inventory_summary(end_inventory))
+    dash = checkpointed(D.dashboard_table(summary, inventory))
+    vendors = checkpointed(D.vendor_summary(dash))
+    brands = checkpointed(D.brand_summary(dash))
     by_sales = [F.col("TotalSalesDollars").desc()]
     extracts = {
         "inventory_summary": (inventory, None),
@@ -412,8 +412,8 @@ def vendor_performance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_split(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Labelled vendors and their train/test split, both checkpointed since
     training, scoring and reporting all read them."""
-    labelled = C.performance_labels(C.vendor_features(C.training_rows(summary))).checkpoint(eager=True)
-    split = C.stratified_split(labelled).checkpoint(eager=True)
+    labelled = checkpointed(C.performance_labels(C.vendor_features(C.training_rows(summary))))
+    split = checkpointed(C.stratified_split(labelled))
     return labelled, split
 
 
@@ -433,7 +433,7 @@ def fit_vendor_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored(summary: DataFrame):
     labelled, split = labelled_split(summary)
     model = C.fit_vendor_classifier(labelled, split)
-    return labelled, C.score_vendors(model, labelled, split).checkpoint(eager=True)
+    return labelled, checkpointed(C.score_vendors(model, labelled, split))
 
 
 def score_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
