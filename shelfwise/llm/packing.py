@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,36 +28,42 @@ from shelfwise.llm.positions import numbered
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
 #: Words whose ids a Python worker remembers, and texts it splits at once.
-REMEMBERED_WORDS = 500_000
-TEXTS_AT_ONCE = 256
+REMEMBERED_WORDS = 1_500_000
+TEXTS_AT_ONCE = 1024
+#: A Latin-1 letter or digit followed by an ASCII mark other than an apostrophe.
+WORD_BEFORE_MARK = r"([0-9a-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 FIT_STEPS = 400
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer file whose pieces never span white
-    space, so that every distinct word is encoded once."""
+    """Ids of whole texts from a tokenizer file that lower-cases texts, drops
+    white space and keeps letters, digits and other characters apart, so that
+    every distinct word is encoded once."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids: dict[str, np.ndarray] = {}
+        self._ids: dict[str, bytes] = {}
 
-    def _word_ids(self, words: list[str]) -> list[np.ndarray]:
+    def _word_ids(self, words: list[str]) -> list[bytes]:
         if len(self._ids) > REMEMBERED_WORDS:
             self._ids.clear()
         new = [w for w in words if w not in self._ids]
         for word, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._ids[word] = np.array(encoded.ids, "<u4")
+            self._ids[word] = array("I", encoded.ids).tobytes()
         return [self._ids[w] for w in words]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, followed by the end-of-document id."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        apart = pc.replace_substring_regex(pc.ascii_lower(texts), WORD_BEFORE_MARK, r"\1 \2")
+        # Special tokens are found in the text as it is written.
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, apart))
         distinct = words.flatten().dictionary_encode()
-        found = self._word_ids(distinct.dictionary.to_pylist())
-        sizes = np.array([len(x) for x in found], np.int64)
-        pool = np.concatenate([*found, np.zeros(0, "<u4")])
+        found = self._word_ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.array([len(x) // 4 for x in found], np.int64)
+        pool = np.frombuffer(b"".join(found), "<u4")
         starts = np.cumsum(sizes) - sizes
         which, offsets = distinct.indices.to_numpy(), words.offsets.to_numpy() - words.offsets[0].as_py()
         for begin, end in zip(offsets[:-1], offsets[1:]):
@@ -66,6 +74,12 @@ class WordTokenizer:
             yield np.append(ids, np.uint32(END_OF_DOCUMENT))
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, with the words it knows."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32) of every document's pieces.
@@ -75,7 +89,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = word_tokenizer(tokenizer_file)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
