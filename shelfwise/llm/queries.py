@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import exact_dedup, mixing, packing, quality, sharding, simhash
+from shelfwise.llm import exact_dedup, license_scan, mixing, packing, quality, search, sharding, simhash
 
 SHARDS = 24
 SHINGLE_WORDS, MOST_BITS = 3, 2
@@ -24,6 +24,11 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents."""
+    return license_scan.scan_licenses(table(spark, data_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes, equal texts together."""
     return (sharding.shard_documents(table(spark, data_dir, "documents"), SHARDS)
@@ -54,3 +59,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every tokenized document."""
     return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest to every hundredth one, by BM25 over all."""
+    return search.search(table(spark, data_dir, "documents"), F.col("doc_id") % 100 == 0, k=10)
