@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import exact_dedup, license_scan, mixing, packing, quality, search, sharding, simhash
+from shelfwise.llm import exact_dedup, html_text, license_scan, mixing, packing, quality, repeats, search, sharding, simhash
 
 SHARDS = 24
 SHINGLE_WORDS, MOST_BITS = 3, 2
@@ -64,3 +64,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents closest to every hundredth one, by BM25 over all."""
     return search.search(table(spark, data_dir, "documents"), F.col("doc_id") % 100 == 0, k=10)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere."""
+    return repeats.remove_repeats(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_main_text(table(spark, data_dir, "pages"))
