@@ -1,11 +1,12 @@
 """Exact top-k search by BM25 over sharded inverted indexes.
 
-Every shard keeps, beside its postings, the highest impact of each term in each
-block of documents.  Summed over the terms of a query these bound the score of
-any document in a block, so blocks are scored best bound first and left out once
-their bound is below the k-th score (block-max pruning in the manner of WAND).
-Scores use statistics of the whole corpus, so the shards' best rows merge
-exactly."""
+Block-max WAND skips documents that cannot reach the k-th score so far.  A shard
+keeps, for each frequent term, its highest impact in each block of documents.
+A query reads the short postings of its rare terms in full; what these give a
+document, plus the block's highest impacts of the frequent terms, bounds its
+score.  The best bounds are scored first, and frequent terms are then looked up
+only where the bound reaches the k-th of those scores.  Scores use statistics of
+the whole corpus, so the shards' best rows merge exactly."""
 
 from __future__ import annotations
 
@@ -22,8 +23,12 @@ from pyspark.sql import functions as F
 from shelfwise.config import checkpointed
 
 K1, B = 1.2, 0.75
-SHARD_ROWS = 16_384
+SHARD_ROWS = 8_192
 BLOCK_ROWS = 32
+#: Queries that one task answers with one index.
+QUERIES_AT_ONCE = 4_096
+FREQUENT = 6
+FIRST_SCORED = 128
 _LETTERS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
 
@@ -58,55 +63,61 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class Shard:
-    """The inverted index of some documents, with block maxima."""
+    """The inverted index of some documents.
+
+    Terms in at least one of ``FREQUENT`` documents have a table of impacts by
+    document, with their highest impact in each block; all others have postings."""
 
     def __init__(self, docs: pd.DataFrame, mean_words: float):
         # Documents alike in language and length share blocks, which keeps the bounds tight.
         leading = [t[np.argmax(c)] if len(t) else 0 for t, c in zip(docs["terms"], docs["counts"])]
         docs = docs.iloc[np.lexsort((docs["doc_id"], docs["words"], leading))]
         self.ids = docs["doc_id"].to_numpy()
-        sizes = docs["terms"].str.len().to_numpy()
-        terms = np.concatenate([*docs["terms"], np.zeros(0, np.int64)]).astype(np.int64)
-        counts = np.concatenate([*docs["counts"], np.zeros(0, np.int32)]).astype(float)
-        rows = np.repeat(np.arange(len(docs), dtype=np.int32), sizes)
+        terms = np.concatenate([*docs["terms"], np.zeros(0, np.int64)])
+        counts = np.concatenate([*docs["counts"], np.zeros(0, np.int32)])
+        rows = np.repeat(np.arange(len(docs), dtype=np.int32), docs["terms"].str.len())
         norms = K1 * (1 - B + B * docs["words"].to_numpy() / mean_words)
-        impacts = counts * (K1 + 1) / (counts + norms[rows])
         order = np.argsort(terms, kind="stable")
-        terms, self.rows, self.impacts = terms[order], rows[order], impacts[order]
-        blocks = self.rows // BLOCK_ROWS
-        new = np.flatnonzero(np.diff(terms, prepend=terms[:1] - 1).astype(bool) | np.diff(blocks, prepend=-1).astype(bool))
-        self.entries = np.append(new, len(terms))  # where each (term, block) begins
-        self.blocks = blocks[new]
-        self.maxima = np.maximum.reduceat(self.impacts, new) if len(new) else np.zeros(0)
-        self.terms, first = np.unique(terms[new], return_index=True)
-        self.term_entries = np.append(first, len(new))
-        self.n_blocks = -(-len(docs) // BLOCK_ROWS)
+        terms, self.rows = terms[order], rows[order]
+        self.impacts = counts[order] * (K1 + 1) / (counts[order] + norms[self.rows])
+        self.terms, first = np.unique(terms, return_index=True)
+        self.starts = np.append(first, len(terms))
+
+        frequent = np.flatnonzero(np.diff(self.starts) * FREQUENT >= len(docs))
+        self.column = np.full(len(self.terms), -1)
+        self.column[frequent] = np.arange(len(frequent))
+        blocks = -(-len(docs) // BLOCK_ROWS)
+        self.table = np.zeros((blocks * BLOCK_ROWS, len(frequent)))
+        for column, term in enumerate(frequent):
+            own = slice(self.starts[term], self.starts[term + 1])
+            self.table[self.rows[own], column] = self.impacts[own]
+        self.peaks = self.table.reshape(blocks, BLOCK_ROWS, len(frequent)).max(axis=1)
 
     def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best documents, ties by id."""
-        at = np.searchsorted(self.terms, terms)
-        here = at < len(self.terms)
-        here[here] = self.terms[at[here]] == terms[here]
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        here = self.terms[at] == terms
         at, weights = at[here], weights[here]
-        starts, ends = self.term_entries[at], self.term_entries[at + 1]
-        entries, factors = _ranges(starts, ends), np.repeat(weights, ends - starts)
-        bounds = np.bincount(self.blocks[entries], self.maxima[entries] * factors, self.n_blocks) * (1 + 1e-9)
-        order = np.argsort(-bounds, kind="stable")
-        scores, least, done, step = np.zeros(len(self.ids)), 0.0, 0, 4
-        while done < self.n_blocks and bounds[order[done]] > 0 and bounds[order[done]] >= least:
-            chosen = np.zeros(self.n_blocks, bool)
-            chosen[order[done:done + step]] = True
-            chosen &= bounds >= least
-            mine = chosen[self.blocks[entries]]
-            begin, end = self.entries[entries[mine]], self.entries[entries[mine] + 1]
-            postings = _ranges(begin, end)
-            scores += np.bincount(self.rows[postings], self.impacts[postings] * np.repeat(factors[mine], end - begin), len(scores))
-            done, step = done + step, step * 4
-            if len(scores) > k:
-                least = np.partition(scores, -k)[-k]
-        best = np.flatnonzero((scores > 0) & (scores >= least))
-        best = best[np.lexsort((self.ids[best], -scores[best]))][:k]
-        return self.ids[best], scores[best]
+        column = self.column[at]
+        looked_up = np.zeros(self.table.shape[1])
+        looked_up[column[column >= 0]] = weights[column >= 0]
+        at, weights = at[column < 0], weights[column < 0]
+        begin, end = self.starts[at], self.starts[at + 1]
+        postings = _ranges(begin, end)
+        partial = np.bincount(self.rows[postings], self.impacts[postings] * np.repeat(weights, end - begin), len(self.ids))
+        bounds = (partial + np.repeat(self.peaks @ looked_up, BLOCK_ROWS)[:len(partial)]) * (1 + 1e-9)
+
+        def scored(rows: np.ndarray) -> np.ndarray:
+            return np.round(partial[rows] + self.table[rows] @ looked_up, 9)
+
+        least = 1e-9
+        if len(bounds) > FIRST_SCORED > k:
+            least = max(least, np.partition(scored(np.argpartition(-bounds, FIRST_SCORED)[:FIRST_SCORED]), -k)[-k])
+        rows = np.flatnonzero(bounds >= least)
+        scores = scored(rows)
+        rows, scores = rows[scores >= least], scores[scores >= least]
+        best = np.lexsort((self.ids[rows], -scores))[:k]
+        return self.ids[rows[best]], scores[best]
 
 
 def search(docs: DataFrame, is_query: Column, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -117,7 +128,8 @@ def search(docs: DataFrame, is_query: Column, k: int = 10, id_col: str = "doc_id
     itself and its copies like any other row; ties go to the smaller id.  Rows
     without a term in common are not returned, so a null or empty query has no
     results.  Rows are expected to have distinct ids, which are not null.
-    Every shard of about ``SHARD_ROWS`` documents answers all queries.
+    Every shard of about ``SHARD_ROWS`` documents answers all queries, in parts
+    of about ``QUERIES_AT_ONCE``.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(is_query, F.lit(False)).alias("_asks"))
     indexed = checkpointed(term_counts(rows))
@@ -135,15 +147,17 @@ def search(docs: DataFrame, is_query: Column, k: int = 10, id_col: str = "doc_id
 
     def answered(key: tuple, held: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         shard = Shard(held, max(words, 1e-9))
-        found = [(q, *shard.top(t, w, k)) for q, t, w in zip(asking["query_id"], asking["terms"], asking["weights"])] if len(held) else []
+        found = [(q, *shard.top(t, w, k)) for q, t, w in zip(asking["query_id"], asking["terms"], asking["weights"])] if len(held) and held["words"].any() else []
         return pd.DataFrame({"query_id": np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]),
                              "doc_id": np.concatenate([i for _, i, _ in found]) if found else [],
                              "score": np.concatenate([s for _, _, s in found]) if found else []})
 
-    held = indexed.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
-    asking = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    parts = max(1, -(-queries.count() // QUERIES_AT_ONCE))
+    shard, part = F.pmod(F.xxhash64("doc_id"), F.lit(shards)), F.pmod(F.xxhash64("query_id"), F.lit(parts))
+    held = indexed.withColumn("shard", shard).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    asking = queries.withColumn("part", part).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     id_type = indexed.schema["doc_id"].dataType.simpleString()
-    answers = held.groupBy("shard").cogroup(asking.groupBy("shard")).applyInPandas(
+    answers = held.groupBy("shard", "part").cogroup(asking.groupBy("shard", "part")).applyInPandas(
         answered, f"query_id {id_type}, doc_id {id_type}, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return answers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
