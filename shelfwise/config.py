@@ -14,6 +14,7 @@ warehouse.  Both can be overridden per session:
 from __future__ import annotations
 
 import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +60,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as a Parquet table in the shared checkpoint folder;
+    smaller than a checkpoint where there are many rows."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/shelfwise_tables/{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for CSV extracts."""
     return (_conf(spark, OUTPUT_DIR_CONF) or _warehouse(spark) + "/shelfwise_exports").rstrip("/")
