@@ -16,10 +16,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.config import checkpointed
 from shelfwise.llm.html_pages import Page, annotated_pages, block_features
 
 #: Annotated pages that train the default model, and its trees.
-TRAINING_PAGES, TREES, DEPTH = 1500, 40, 5
+TRAINING_PAGES, TREES, DEPTH = 1200, 32, 5
 PAGES_AT_ONCE = 256
 
 
@@ -65,25 +66,36 @@ def _tree_nodes(root) -> list[tuple[int, float, int, int, float]]:
     return nodes
 
 
-def fit_block_model(spark: SparkSession, examples: Sequence[tuple[str, str]]) -> BlockModel:
-    """Trees trained on (html, main text) examples.  A block belongs to the
-    main text if a line of it stands in the block or below."""
-    figures, labels = [], []
-    for html, text in examples:
-        page, lines = Page(html), set(text.split("\n"))
-        main = [False] * len(page.blocks)
-        for at, run in page.runs:
-            while run in lines and not main[at]:
-                main[at] = True
-                at = page.blocks[at].parent
-        figures += block_features(page)
-        labels += map(float, main)
-    data = spark.createDataFrame(pa.table({"features": pa.array(figures, pa.list_(pa.float64())), "label": labels})).coalesce(2)
-    data = data.select(array_to_vector("features").alias("features"), "label")
+def labelled_blocks(examples: DataFrame) -> DataFrame:
+    """(features, label) of every block of the (html, text) ``examples``.  A
+    block belongs to the main text if a line of it stands in the block or below."""
+    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for html, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                page, lines = Page(html or ""), set((text or "").split("\n"))
+                main = [False] * len(page.blocks)
+                for at, run in page.runs:
+                    while run in lines and not main[at]:
+                        main[at] = True
+                        at = page.blocks[at].parent
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(block_features(page), pa.list_(pa.float64())), pa.array(main).cast(pa.float64())], ["features", "label"])
+
+    return examples.select("html", "text").mapInArrow(labelled, "features array<double>, label double")
+
+
+def fit_block_model(examples: DataFrame) -> BlockModel:
+    """Trees trained on pages of known main text, one (html, text) row each."""
+    data = checkpointed(labelled_blocks(examples).select(array_to_vector("features").alias("features"), "label").coalesce(2))
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=3).fit(data)
     return BlockModel([(w, _tree_nodes(tree._java_obj.rootNode())) for w, tree in zip(model.treeWeights, model.trees)])
 
 
+def default_model(spark: SparkSession) -> BlockModel:
+    """The model trained on ``TRAINING_PAGES`` annotated layouts."""
+    return fit_block_model(spark.createDataFrame(annotated_pages(TRAINING_PAGES), "html string, text string"))
+
+
 def main_text(page: Page, odds: Sequence[float]) -> str:
     """The text of the blocks kept by the best choice in which no block is kept
     inside one that is not; one line for each run of text."""
@@ -103,9 +115,9 @@ def extract_main_text(pages: DataFrame, model: BlockModel | None = None, id_col:
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined in page order by a line feed.  A null page, an
     empty one and one without an article have an empty text.  Without ``model``
-    one is trained on ``TRAINING_PAGES`` annotated layouts.
+    ``default_model`` is trained.
     """
-    judge = model or fit_block_model(pages.sparkSession, annotated_pages(TRAINING_PAGES))
+    judge = model or default_model(pages.sparkSession)
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).cast("string").alias("html"))
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
