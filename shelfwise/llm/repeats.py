@@ -14,12 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.config import checkpointed
+from shelfwise.config import stored
 
-LENGTH, GRAM = 400, 64
+LENGTH, GRAM = 400, 192
 #: Positions of a text that are hashed at once.
 POSITIONS_AT_ONCE = 1 << 18
 
@@ -106,8 +106,12 @@ def passage_runs(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _passages(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """(passage, run, nth): the hash of every passage of the ``wanted`` runs
-    (doc_id, run, start, size), each of which is read from one text."""
+    """(passage, run, nth, again): the hash of every passage of the ``wanted``
+    runs (doc_id, run, start, size), each of which is read from one text.
+
+    ``again`` marks passages seen more than once in a batch of texts.  All but
+    the first of these get a hash of their own: they are settled, and a passage
+    that very many texts share does not meet in one place."""
     listed = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("run", "start", "size")).alias("runs"))
     read = docs.join(listed, "doc_id", "left").select(
         F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"),
@@ -115,6 +119,7 @@ def _passages(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = [(np.zeros(0, np.int64),) * 3]
             for text, run, start, size in zip(*(batch.column(i) for i in range(4))):
                 if not run.is_valid:
                     continue
@@ -127,11 +132,17 @@ def _passages(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                     n = size[own].astype(np.int64)
                     nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                     at = np.repeat(start[own] - begin, n) + nth
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(Hashes(data[begin:end]).of(at, at + length).view(np.int64)),
-                         pa.array(np.repeat(run[own], n)), pa.array(nth, pa.int16())], ["passage", "run", "nth"])
+                    found.append((Hashes(data[begin:end]).of(at, at + length).view(np.int64), np.repeat(run[own], n), nth))
+            passage, run, nth = (np.concatenate(x) for x in zip(*found))
+            _, first, which, count = np.unique(passage, return_index=True, return_inverse=True, return_counts=True)
+            later = np.ones(len(passage), bool)
+            later[first] = False
+            spread = _mixed(run.view(np.uint64) + nth.astype(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.where(later, spread, passage)), pa.array(run), pa.array(nth, pa.int16()), pa.array(count[which] > 1)],
+                ["passage", "run", "nth", "again"])
 
-    return read.mapInArrow(hashed, "passage long, run long, nth short")
+    return read.mapInArrow(hashed, "passage long, run long, nth short, again boolean")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -146,19 +157,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     hashes.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    all_runs = checkpointed(passage_runs(texts, length))
-    by_run = checkpointed(
-        all_runs.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start", "size")).alias("first")))
-    several = by_run.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1").select("anchor")
-    open_runs = by_run.join(several, "anchor")
-
-    passages = _passages(texts, open_runs.select("first.doc_id", "run", "first.start", "first.size"), length)
-    again = passages.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("passage")
-    partly = (passages.join(again, "passage").groupBy("run").agg(F.collect_list("nth").alias("nth")))
-    whole = by_run.where("n > 1").select("run")
-
-    repeated = (all_runs.join(whole, "run").select("doc_id", "start", "size", F.lit(None).cast("array<smallint>").alias("nth"))
-                .unionByName(open_runs.where("n = 1").join(partly, "run").select("first.doc_id", "first.start", "first.size", "nth")))
+    all_runs = stored(passage_runs(texts, length))
+    by_run = all_runs.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start", "size")).alias("first"))
+    by_anchor = all_runs.groupBy("anchor").agg((F.min("run") != F.max("run")).alias("open")).where("open")
+    notable = stored(by_run.join(by_anchor, "anchor", "left").where("open or n > 1").select("run", "n", "first.*", "open"))
+
+    passages = _passages(texts, notable.where("open").select("doc_id", "run", "start", "size"), length)
+    copies = F.count(F.lit(1)).over(Window.partitionBy("passage"))
+    partly = (passages.withColumn("n", copies).where("again or n > 1")
+              .groupBy("run").agg(F.collect_list("nth").alias("nth")))
+    repeated = (all_runs.join(notable.where("n > 1").select("run"), "run")
+                .select("doc_id", "start", "size", F.lit(None).cast("array<smallint>").alias("nth"))
+                .unionByName(notable.where("n = 1 and open").join(partly, "run").select("doc_id", "start", "size", "nth")))
     listed = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "nth")).alias("runs"))
     read = texts.join(listed, "doc_id", "left").select("doc_id", "text", "runs")
 
