@@ -266,7 +266,9 @@ class _Layouts:
             if kind < 0.06:
                 parts.append(f"<blockquote>{text}</blockquote>")
             elif kind < 0.14:
-                parts.append(f"<h2>{self.kept(self.words(1, 8))}</h2><p>{text}</p>")
+                heading = self.words(1, 8)
+                self.main.insert(-1, heading)  # it stands before the text
+                parts.append(f"<h2>{heading}</h2><p>{text}</p>")
             elif kind < 0.22:
                 parts.append(f"<p>{text}</p><ul>" + "".join(f"<li>{self.kept(self.words(2, 15))}</li>" for _ in range(self.random.randint(2, 6))) + "</ul>")
             elif kind < 0.26:
