@@ -29,9 +29,6 @@ def spark(tmp_path_factory) -> SparkSession:
                .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
-        session.conf.set("spark.checkpoint.dir", str(scratch / "checkpoints"))
     session.conf.set("shelfwise.output.dir", str(scratch / "exports"))
     session.conf.set("shelfwise.state.dir", str(scratch / "state"))
     yield session
