@@ -108,6 +108,8 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in ("html", "body"):  # the root stands for both, whether or not a page has them
+            return
         if tag in ENDS_PARAGRAPH:
             self._end({"p"}, {"table", "td", "th", "button"})
         elif tag in ENDS_ALIKE:
