@@ -145,8 +145,17 @@ def _locations(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]
     return f"{base}/data", f"{base}/checkpoint"
 
 
+def _is_folder(spark: SparkSession, location: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+
+
 def _raw_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw sales table of ``data_dir`` read as a stream of its files."""
+    """The raw sales table of ``data_dir`` read as a stream of its files: those
+    in the table's folder, or the one file it consists of."""
+    table = table_path(str(data_dir).rstrip("/"), "store_sales")
+    if _is_folder(spark, table):
+        return sales_stream(spark, table)
     return sales_stream(spark, str(data_dir).rstrip("/"), pattern=table_path("", "store_sales").lstrip("/"))
 
 

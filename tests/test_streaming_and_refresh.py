@@ -107,3 +107,15 @@ def test_batch_ranges_match_months(spark):
         picked = sorted((r.d is None, r.d) for r in df.where(refresh.batch_filter("d", batch)).collect())
         want = sorted((r.d is None, r.d) for r in labelled if r.m == batch)
         assert picked == want, batch
+
+
+@pytest.mark.parametrize("job", [streams.incremental_sales_ingest, streams.streaming_vendor_brand_sales,
+                                 streams.streaming_daily_brand_sales])
+def test_sales_table_may_be_a_file_or_a_folder(spark, data_root, tmp_path, job):
+    source = str(data_root / "sf0.001")
+    read_raw(spark, source, "store_sales").repartition(4).write.parquet(str(tmp_path / "store_sales.parquet"))
+    from_file, from_folder = spark_rows(job(spark, source)), spark_rows(job(spark, str(tmp_path)))
+    assert from_file
+    if job is not streams.streaming_daily_brand_sales:  # which days are closed depends on the files' order
+        assert_same_rows(from_folder, from_file)
+    assert from_folder
