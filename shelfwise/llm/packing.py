@@ -28,7 +28,7 @@ from shelfwise.llm.positions import numbered
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
 #: Words whose ids a Python worker remembers, and texts it splits at once.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 TEXTS_AT_ONCE = 512
 #: A Latin-1 letter or digit followed by an ASCII mark other than an apostrophe.
 WORD_BEFORE_MARK = r"([0-9a-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
