@@ -6,7 +6,7 @@ buying in bulk lower unit cost, and how much capital sits in unsold stock.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import as_double, compact_amount, round9, unguarded_ratio
@@ -18,10 +18,14 @@ from shelfwise.operators.summary import VENDOR_SALES_SUMMARY_SQL
 ORDER_SIZES = ("Small", "Medium", "Large")
 
 
+def profitable() -> Column:
+    """Whether a summary row has positive profit, positive margin and units sold."""
+    return (F.col("GrossProfit") > 0) & (F.col("ProfitMargin") > 0) & (F.col("TotalSalesQuantity") > 0)
+
+
 def analysis_rows(summary: DataFrame) -> DataFrame:
-    """Summary rows with positive profit, positive margin and units sold."""
-    return summary.where((F.col("GrossProfit") > 0) & (F.col("ProfitMargin") > 0)
-                         & (F.col("TotalSalesQuantity") > 0))
+    """The profitable rows of the summary."""
+    return summary.where(profitable())
 
 
 def brand_performance(rows: DataFrame) -> DataFrame:

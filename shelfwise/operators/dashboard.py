@@ -168,6 +168,16 @@ def brand_segments(brands: DataFrame, low: float = 0.15, high: float = 0.85) ->
     return t.select(*brands.columns, segment.alias("TargetSegment"))
 
 
+def scaled_brands(segments: DataFrame) -> DataFrame:
+    """Every brand with its segment and its sales, margin and profit as a
+    fraction of the largest among all brands."""
+    sources = {"sales_scaled": "TotalSalesDollars", "margin_scaled": "ProfitMargin", "profit_scaled": "GrossProfit"}
+    maxima = segments.agg(*[F.max(source).alias(f"_max_{out}") for out, source in sources.items()])
+    return with_scalars(segments, maxima).select(
+        "Description", "TotalSalesDollars", "TargetSegment",
+        *[guarded_ratio(source, f"_max_{out}").alias(out) for out, source in sources.items()])
+
+
 def kpi_labels(kpis: DataFrame) -> DataFrame:
     """Display labels of the headline figures: money as ``$12.35M``, margin
     with 2 decimals and ``%``, turnover with 2 decimals."""
@@ -282,3 +292,11 @@ SELECT VendorName, TotalSalesDollars,
            AS purchases_scaled
 FROM top
 """
+
+SCALED_BRANDS_SQL = f"""
+SELECT Description, TotalSalesDollars, TargetSegment,
+       CAST(TotalSalesDollars AS DOUBLE) / CAST(MAX(TotalSalesDollars) OVER () AS DOUBLE) AS sales_scaled,
+       ProfitMargin / MAX(ProfitMargin) OVER () AS margin_scaled,
+       CAST(GrossProfit AS DOUBLE) / CAST(MAX(GrossProfit) OVER () AS DOUBLE) AS profit_scaled
+FROM ({BRAND_SEGMENTS_SQL})
+"""

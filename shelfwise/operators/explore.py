@@ -9,6 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.procurement import stacked
+
+VENDOR_RECORD_COLUMNS = (
+    "source_table", "VendorNumber", "VendorName", "Brand", "Description", "Size", "Classification", "Price",
+    "ListVolume", "PurchasePrice", "InvoiceDate", "PONumber", "PODate", "PayDate", "Quantity", "Dollars", "Freight",
+    "Approval", "InventoryId", "Store", "SalesQuantity", "SalesDollars", "SalesPrice", "SalesDate", "Volume",
+    "ExciseTax",
+)
+
 
 def vendor_drilldown(table: DataFrame, vendor: int, key: str = "VendorNumber") -> DataFrame:
     """Every row of one vendor, unchanged, under any of its names."""
@@ -34,6 +43,16 @@ def vendor_sales_by_brand(sales: DataFrame, vendor: int) -> DataFrame:
         F.coalesce(F.sum("SalesQuantity"), F.lit(0)).cast("bigint").alias("SalesQuantity"))
 
 
+def vendor_records(prices: DataFrame, invoices: DataFrame, sales: DataFrame, vendor: int) -> DataFrame:
+    """One vendor's price list, invoice and sales rows in one result, named by
+    ``source_table``; columns that a source lacks are NULL.  The price list's
+    textual volume is ``ListVolume``."""
+    sources = {"purchase_prices": prices.withColumnRenamed("Volume", "ListVolume"), "vendor_invoice": invoices,
+               "store_sales": sales.withColumnRenamed("VendorNo", "VendorNumber")}
+    return stacked(*[vendor_drilldown(rows, vendor).withColumn("source_table", F.lit(name))
+                     for name, rows in sources.items()]).select(*VENDOR_RECORD_COLUMNS)
+
+
 # DuckDB SQL stating what the drill-downs return for vendor 8511.
 VENDOR_DRILLDOWN_SQL = "SELECT * FROM purchases WHERE VendorNumber = 8511"
 
@@ -48,3 +67,10 @@ SELECT Brand, COALESCE(SUM(SalesDollars), 0) AS SalesDollars, COALESCE(SUM(Sales
        COALESCE(SUM(SalesQuantity), 0) AS SalesQuantity
 FROM store_sales WHERE VendorNo = 8511 AND Brand IS NOT NULL GROUP BY Brand
 """
+
+VENDOR_RECORDS_SQL = """
+SELECT 'purchase_prices' AS source_table, * RENAME (Volume AS ListVolume) FROM purchase_prices WHERE VendorNumber = 8511
+UNION ALL BY NAME SELECT 'vendor_invoice' AS source_table, * FROM vendor_invoice WHERE VendorNumber = 8511
+UNION ALL BY NAME SELECT 'store_sales' AS source_table, * RENAME (VendorNo AS VendorNumber) FROM store_sales
+WHERE VendorNo = 8511
+"""

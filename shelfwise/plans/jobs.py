@@ -17,18 +17,22 @@ from shelfwise.operators import approx as X
 from shelfwise.operators import classification as C
 from shelfwise.operators import dashboard as D
 from shelfwise.operators import explore as E
+from shelfwise.operators import distributions as H
 from shelfwise.operators import inference as I
 from shelfwise.operators import inventory as V
 from shelfwise.operators import measures as M
+from shelfwise.operators import procurement as B
 from shelfwise.operators import profiling as P
 from shelfwise.operators import quality as Q
 from shelfwise.operators import summary as S
+from shelfwise.operators import trends as T
 from shelfwise.schemas import DASHBOARD_LOAD_TYPES, RAW_TABLES, SUMMARY_COLUMNS, SUMMARY_NUMERIC_COLUMNS
 from shelfwise.sources.catalog import ingest_raw_tables as _ingest, table_census as _census
 from shelfwise.sources.sinks import csv_export, replace_table, table_location, typed_csv_load
 from shelfwise.sources.tables import csv_scan, read_raw, read_tables
 
 DRILLDOWN_VENDOR = 8511
+YEAR_START, YEAR_END, NEXT_YEAR = "2025-01-01", "2025-12-31", "2026-01-01"
 SUMMARY_TABLE = "vendor_sales_summary"
 TYPED_SUMMARY_TABLE = "vendor_sales_summary_typed"
 QUARANTINE_TABLE = "purchase_line_quarantine"
@@ -496,6 +500,58 @@ def approx_top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.approx_top_brands(read_raw(spark, data_dir, "store_sales"))
 
 
+def vendor_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, ("purchase_prices", "vendor_invoice", "store_sales"))
+    return E.vendor_records(*t.values(), DRILLDOWN_VENDOR)
+
+
+# ---------------------------------------------------------------- procurement and trends
+
+def brand_vendor_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.brand_vendor_costs(read_raw(spark, data_dir, "purchases"))
+
+
+def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.invoice_reconciliation(read_raw(spark, data_dir, "purchases"), read_raw(spark, data_dir, "vendor_invoice"))
+
+
+def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, ("begin_inventory", "purchases", "store_sales", "end_inventory"))
+    return B.stock_reconciliation(*t.values(), YEAR_START, YEAR_END)
+
+
+def reorder_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.reorder_recommendations(read_raw(spark, data_dir, "store_sales"),
+                                     read_raw(spark, data_dir, "end_inventory"), YEAR_END)
+
+
+def vendor_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.vendor_monthly_sales(read_raw(spark, data_dir, "store_sales"))
+
+
+def vendor_performance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.vendor_performance_trend(read_raw(spark, data_dir, "purchases"), read_raw(spark, data_dir, "store_sales"))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next January's demand, and December's forecast beside what was sold."""
+    sales = read_raw(spark, data_dir, "store_sales")
+    return (T.demand_forecast(sales, "2025-12-01", held_out=True)
+            .unionByName(T.demand_forecast(sales, NEXT_YEAR)))
+
+
+def scaled_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.scaled_brands(checkpointed(brand_segments(spark, data_dir)))
+
+
+def profit_filter_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.filter_histogram(_summary(spark, data_dir, materialize=True), A.profitable(), SUMMARY_NUMERIC_COLUMNS)
+
+
+def cohort_margin_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.cohort_distribution(checkpointed(sales_cohorts(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- whole chain
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
