@@ -2,13 +2,12 @@
 
 Statistical tests reduce the data to a few moments in Spark; what is left is
 one distribution lookup per result row.  These Pandas UDFs evaluate it with
-NumPy: the CDF through the regularized incomplete beta function (continued
-fraction, modified Lentz method) and the quantile by bisection on the CDF.
+NumPy: the CDF by integrating the density numerically, and the quantile by
+bisection on the CDF.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
@@ -26,55 +25,25 @@ try:
 except (ImportError, AttributeError):
     pass
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+# Points and weights of the substitution s = exp(pi/2 sinh(u)), which turns an
+# integral from 0 to infinity into a sum over evenly spaced u.
+_STEP = 1 / 64
+_U = np.arange(-4.5, 4.5 + _STEP, _STEP)
+_POINTS = np.exp(np.pi / 2 * np.sinh(_U))
+_WEIGHTS = _STEP * np.pi / 2 * np.cosh(_U) * _POINTS
 
 
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b) for a, b > 0 and 0 <= x <= 1."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+def _tail(t: float, dof: float) -> float:
+    """Integral of the density from ``t`` to infinity, up to a constant factor."""
+    return float(np.sum(_WEIGHTS * np.exp(-(dof + 1) / 2 * np.log1p((t + _POINTS) ** 2 / dof))))
 
 
 def t_two_sided_p(t: float, dof: float) -> float:
-    """P(|T| >= |t|) for Student's t with ``dof`` degrees of freedom."""
+    """P(|T| >= |t|) for Student's t with ``dof`` degrees of freedom: the part
+    of the area under the density that lies beyond |t|."""
     if t is None or dof is None or not np.isfinite(t) or not (dof > 0):
         return float("nan")
-    return regularized_beta(dof / 2.0, 0.5, dof / (dof + t * t))
+    return min(1.0, _tail(abs(t), dof) / _tail(0.0, dof))
 
 
 def t_cdf(t: float, dof: float) -> float:

@@ -131,6 +131,10 @@ def test_student_t_helpers():
     assert t_quantile(0.5, 3) == 0.0 and t_quantile(0.025, 10) == pytest.approx(-2.228138852, abs=1e-8)
     assert t_two_sided_p(2.228138852, 10) == pytest.approx(0.05, abs=1e-8)
     assert t_two_sided_p(0.0, 5) == pytest.approx(1.0)
+    # Closed form at one degree of freedom; the normal distribution for very many.
+    assert t_two_sided_p(1e4, 1) == pytest.approx(1 - 2 / math.pi * math.atan(1e4), rel=1e-9)
+    assert t_two_sided_p(3.0, 1e9) == pytest.approx(math.erfc(3 / math.sqrt(2)), rel=1e-6)
+    assert t_quantile(0.975, 1e9) == pytest.approx(1.959963985, abs=1e-8)
 
 
 def test_histogram_bins(spark):
