@@ -107,10 +107,10 @@ def density_curve(df: DataFrame, columns: Sequence[str] | None = None, points: i
     max; ``count_scale`` puts the curve on the axis of a ``bins``-bin
     histogram.
 
-    Each value contributes to every grid point of its column; the grid is a
-    fixed ``points`` long, and contributions are pre-summed inside each task
-    before the shuffle, so the shuffle carries at most points x columns rows
-    per task and group."""
+    Equal values are counted first.  Each distinct value then contributes to
+    every grid point of its column, weighted by its count; contributions are
+    pre-summed inside each task before the shuffle, so the shuffle carries at
+    most points x columns rows per task and group."""
     cols = list(columns) if columns is not None else [c for c in numeric_columns(df) if c not in by]
     keys = [*by, "column_name"]
     long = unpivot_columns(df, cols, keep=by).where(F.col("value").isNotNull())
@@ -120,12 +120,14 @@ def density_curve(df: DataFrame, columns: Sequence[str] | None = None, points: i
              .where((F.col("_n") >= 2) & (F.col("_s") > 0))
              .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
     step = (F.col("_max") - F.col("_min")) / F.lit(float(points - 1))
-    contributions = (null_safe_join(long, F.broadcast(stats), keys)
-                     .select(*keys, "value", "_h", "_min", step.alias("_step"),
+    distinct = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_copies"))
+    contributions = (null_safe_join(distinct, F.broadcast(stats), keys)
+                     .select(*keys, "value", "_copies", "_h", "_min", step.alias("_step"),
                              F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
                      .withColumn("x", F.col("_min") + F.col("k") * F.col("_step"))
                      .select(*keys, "k",
-                             F.exp(-0.5 * F.pow((F.col("x") - F.col("value")) / F.col("_h"), 2)).alias("_kern")))
+                             (F.col("_copies") * F.exp(-0.5 * F.pow((F.col("x") - F.col("value")) / F.col("_h"), 2)))
+                             .alias("_kern")))
     sums = contributions.groupBy(*keys, "k").agg(F.sum("_kern").alias("_sum"))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2.0 * math.pi))
     density = F.col("_sum") / norm
@@ -145,29 +147,28 @@ def box_statistics(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson r for every ordered pair of numeric columns over the rows where
     both are present; NULL with fewer than 2 such rows or a constant column.
-    One pass computes the co-moments of every unordered pair; the matrix is
-    mirrored so that r(a, b) = r(b, a) exactly and r(a, a) = 1."""
+
+    Every row is spread over the unordered pairs, whose co-moments are summed
+    inside each task before the shuffle, so three aggregates serve all pairs.
+    The matrix is mirrored: r(a, b) = r(b, a) exactly, and r(a, a) = 1."""
     cols = list(columns) if columns is not None else numeric_columns(df)
-    d = df.select(*[F.col(c).cast("double").alias(f"_c{i}") for i, c in enumerate(cols)])
-    aggs = []
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            y, x = F.col(f"_c{j}"), F.col(f"_c{i}")
-            aggs += [F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"), F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-                     F.regr_syy(y, x).alias(f"syy_{i}_{j}")]
-    m = d.agg(*aggs)
-
-    def r(i: int, j: int):
-        a, b = min(i, j), max(i, j)
-        sxx, syy, sxy = F.col(f"sxx_{a}_{b}"), F.col(f"syy_{a}_{b}"), F.col(f"sxy_{a}_{b}")
-        valid = (sxx > 0) & (syy > 0)
-        if a == b:
-            return F.when(valid, F.lit(1.0))
-        return F.when(valid, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
-
-    cells = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r(i, j).alias("r"))
-             for i, a in enumerate(cols) for j, b in enumerate(cols)]
-    return m.select(F.explode(F.array(*cells)).alias("_c")).select("_c.column_a", "_c.column_b", "_c.r")
+    last = F.lit(len(cols) - 1)
+    pairs = (df.select(F.array(*[F.col(f"`{c}`").cast("double") for c in cols]).alias("_v"),
+                       F.explode(F.sequence(F.lit(0), last)).alias("_a"))
+             .select("_v", "_a", F.explode(F.sequence(F.col("_a"), last)).alias("_b")))
+    x, y = F.get("_v", F.col("_a")), F.get("_v", F.col("_b"))
+    moments = pairs.groupBy("_a", "_b").agg(F.regr_sxy(y, x).alias("sxy"), F.regr_sxx(y, x).alias("sxx"),
+                                            F.regr_syy(y, x).alias("syy"))
+    ratio = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when((F.col("sxx") > 0) & (F.col("syy") > 0),
+               F.when(F.col("_a") == F.col("_b"), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))))
+    cells = df.sparkSession.range(1).select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                 F.lit(min(i, j)).alias("_a"), F.lit(max(i, j)).alias("_b"))
+        for i, a in enumerate(cols) for j, b in enumerate(cols)])).alias("_cell")).select("_cell.*")
+    # One row per pair of columns: a bounded broadcast.
+    return (cells.join(F.broadcast(moments.select("_a", "_b", r.alias("r"))), ["_a", "_b"], "left")
+            .select("column_a", "column_b", "r"))
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
