@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.config import checkpointed
 from shelfwise.functions.columns import (
     as_double, fixed_label, guarded_ratio, millions_half_even, money_label, round9,
 )
@@ -89,7 +90,9 @@ def kpi_summary(dashboard: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def purchase_contribution(df: DataFrame, purchases: str, out: str) -> DataFrame:
-    """Each row's purchases as a percent of the purchases of all rows."""
+    """Each row's purchases as a percent of the purchases of all rows.  ``df``
+    is stored first, since both the rows and their total read it."""
+    df = checkpointed(df)
     total = df.agg(F.sum(purchases).alias("_all"))
     return (with_scalars(df, total)
             .withColumn(out, F.try_divide(as_double(purchases), as_double("_all")) * F.lit(100.0))

@@ -8,6 +8,7 @@ extracts.  Outputs of a job that writes go under
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ YEAR_START, YEAR_END, NEXT_YEAR = "2025-01-01", "2025-12-31", "2026-01-01"
 SUMMARY_TABLE = "vendor_sales_summary"
 TYPED_SUMMARY_TABLE = "vendor_sales_summary_typed"
 QUARANTINE_TABLE = "purchase_line_quarantine"
+ACCEPTED_TABLE = "accepted_purchase_lines"
 
 DASHBOARD_EXTRACTS = (
     "inventory_summary", "dashboard", "kpi_summary", "vendor_summary", "top_5_vendors_by_sales",
@@ -103,7 +105,7 @@ def raw_vendor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_summary(summary: DataFrame, export_dir: str, table: str = SUMMARY_TABLE) -> DataFrame:
     """Store the summary as a catalog table (replacing the old one) and export
-    it as one headed CSV, descending by purchase dollars."""
+    it as headed CSV, descending by purchase dollars."""
     stored = replace_table(summary.select(*SUMMARY_COLUMNS), table)
     csv_export(stored, f"{export_dir}/{table}", order=[F.col("TotalPurchaseDollars").desc()])
     return stored
@@ -158,7 +160,7 @@ def write_dashboard_extracts(summary: DataFrame, end_inventory: DataFrame, expor
     each overwritten on rerun.  Returns the extracts by name."""
     inventory = checkpointed(D.inventory_summary(end_inventory))
     dash = checkpointed(D.dashboard_table(summary, inventory))
-    vendors = checkpointed(D.vendor_summary(dash))
+    vendors = D.vendor_summary(dash)
     brands = checkpointed(D.brand_summary(dash))
     by_sales = [F.col("TotalSalesDollars").desc()]
     extracts = {
@@ -193,10 +195,16 @@ def load_dashboard_extract(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dashboard_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    export_dir = out_dir(spark, data_dir)
-    dash = D.dashboard_table(_summary(spark, data_dir), _inventory(spark, data_dir))
-    csv_export(dash, f"{export_dir}/dashboard")
-    return load_dashboard_extract(spark, f"{export_dir}/dashboard")
+    """The dashboard extract as last written; without one, all extracts are
+    written first."""
+    path = f"{out_dir(spark, data_dir)}/dashboard"
+    try:
+        return load_dashboard_extract(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    dashboard_extracts(spark, data_dir)
+    return load_dashboard_extract(spark, path)
 
 
 def inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -478,9 +486,11 @@ def vendor_sales_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the set-aside purchase lines with their reason to the quarantine
-    table and report rows and dollars per reason."""
+    table and the others, unchanged, to the table of accepted lines; report
+    rows and dollars per reason."""
     classified = Q.classify_purchase_lines(read_raw(spark, data_dir, "purchases"))
     replace_table(Q.quarantined_lines(classified), QUARANTINE_TABLE)
+    replace_table(Q.accepted_lines(classified), ACCEPTED_TABLE)
     return Q.quarantine_report(classified)
 
 

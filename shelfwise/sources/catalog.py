@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.schemas import RAW_SCHEMAS, RAW_TABLES
 from shelfwise.sources.sinks import replace_table
-from shelfwise.sources.tables import csv_scan, read_raw
+from shelfwise.sources.tables import csv_scan, read_raw, typed_by_values
 
 
 def _available(spark: SparkSession, data_dir: str, names: Sequence[str], fmt: str) -> dict[str, DataFrame]:
@@ -54,27 +56,55 @@ def table_census(tables: Mapping[str, DataFrame]) -> DataFrame:
     return result
 
 
-def ingest_directory(spark: SparkSession, folder: str, pattern: str = "*.csv", prefix: str = "") -> DataFrame:
-    """Load every headed CSV file of ``folder`` matching ``pattern``, in name
-    order, into a catalog table named by its file stem (tables with a
-    declared schema are typed by it; others keep text columns), and report
-    rows per table.  Fails when the folder is missing or holds no match.
-
-    Only the file listing reaches the driver (one path per file)."""
-    try:
-        listing = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-                   .load(folder).select("path").orderBy("path").collect())
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            raise FileNotFoundError(f"no such folder: {folder}") from err
-        raise
-    if not listing:
+def _matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Files and folders of ``folder`` whose name matches ``pattern``, in name order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern}")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def load_directory(spark: SparkSession, folder: str, pattern: str = "*.csv", prefix: str = "",
+                   multiline: bool = True, schemas: Mapping[str, T.StructType] = RAW_SCHEMAS) -> dict[str, DataFrame]:
+    """Load every headed CSV of ``folder`` matching ``pattern`` into a catalog
+    table named by its stem, replacing an earlier one, and return the tables.
+
+    A CSV is a file or a folder of part files.  Tables in ``schemas`` get their
+    declared types, and their files are split among tasks.  Types of other
+    columns are found from all their values; turn ``multiline`` off for large files without
+    line breaks inside fields, so that they are split as well.  Fails when the
+    folder is missing or holds no match."""
+    paths = _matching_paths(spark, folder, pattern)
+    if not paths:
         raise FileNotFoundError(f"no files matching {pattern} under {folder}")
-    stored = {}
-    for row in listing:
-        stem = row.path.rstrip("/").rsplit("/", 1)[-1].rsplit(".", 1)[0].lower()
-        stored[stem] = replace_table(csv_scan(spark, row.path, RAW_SCHEMAS.get(stem)), prefix + stem)
-    return table_census(stored)
+    tables = {}
+    for path in paths:
+        stem = path.rstrip("/").rsplit("/", 1)[-1].rsplit(".", 1)[0].lower()
+        if stem in schemas:
+            rows = csv_scan(spark, path, schemas[stem], multiline=False)
+        else:
+            rows = typed_by_values(csv_scan(spark, path, multiline=multiline))
+        tables[stem] = replace_table(rows, prefix + stem)
+    return tables
+
+
+def ingest_directory(spark: SparkSession, folder: str, pattern: str = "*.csv", prefix: str = "",
+                     multiline: bool = True) -> DataFrame:
+    """``load_directory``, reporting the rows of each table."""
+    return table_census(load_directory(spark, folder, pattern, prefix, multiline))
+
+
+def column_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Type, rows and values that are not NULL of every column of ``tables``."""
+    reports = []
+    for name, df in tables.items():
+        counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(f"`{f.name}`").alias(f"_{i}")
+                                                            for i, f in enumerate(df.schema.fields)])
+        columns = F.explode(F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("column_type"),
+                     F.col("_rows").alias("row_count"), F.col(f"_{i}").alias("value_count"))
+            for i, f in enumerate(df.schema.fields)]))
+        reports.append(counts.select(columns.alias("_c")).select(F.lit(name).alias("table_name"), "_c.*"))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def run_sql(spark: SparkSession, sql: str | None = None, path: str | None = None) -> DataFrame:

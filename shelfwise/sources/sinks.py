@@ -31,17 +31,14 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def csv_export(df: DataFrame, path: str, order: Sequence[Column] | None = None,
-               single_file: bool = True) -> str:
-    """Overwrite ``path`` with a headed, UTF-8 CSV of ``df``.
+def csv_export(df: DataFrame, path: str, order: Sequence[Column] | None = None) -> str:
+    """Overwrite ``path`` with headed, UTF-8 CSV part files of ``df``.
 
     Quotes inside text are doubled, and neither leading nor trailing spaces
-    are trimmed, so text round-trips exactly.  ``order`` sorts the rows
-    globally first.  ``single_file`` writes one part file; use it for
-    report-sized extracts only (everything then passes one writer task)."""
+    are trimmed, so text round-trips exactly.  With ``order`` the rows are
+    sorted globally: each part is sorted, and parts in name order continue each
+    other.  Small results end up in one part."""
     out = df.orderBy(*order) if order else df
-    if single_file:
-        out = out.coalesce(1)
     (out.write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -53,14 +53,40 @@ def read_tables(spark: SparkSession, data_dir: str, names=RAW_TABLES, fmt: str =
     return {name: read_raw(spark, data_dir, name, fmt) for name in names}
 
 
+_WHOLE = r"\A[+-]?[0-9]+\z"
+_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
+def infer_types(text: DataFrame) -> dict[str, str]:
+    """The narrowest of bigint, double, date and string that holds every
+    non-empty value of each text column, found in one pass over all rows.
+    Values with outer white space, 'NaN' and 'None' are text, and so is a
+    column without values."""
+    checks = []
+    for i, name in enumerate(text.columns):
+        value = F.nullif(F.col(f"`{name}`"), F.lit(""))
+        fitting = {"bigint": value.rlike(_WHOLE) & value.try_cast("bigint").isNotNull(), "double": value.rlike(_DECIMAL),
+                   "date": value.rlike(_DAY) & value.try_cast("date").isNotNull()}
+        checks += [F.every(F.when(value.isNotNull(), fits)).alias(f"{kind}_{i}") for kind, fits in fitting.items()]
+    found = text.agg(*checks).first()
+    return {name: next((kind for kind in ("bigint", "double", "date") if found[f"{kind}_{i}"]), "string")
+            for i, name in enumerate(text.columns)}
+
+
+def typed_by_values(text: DataFrame) -> DataFrame:
+    """``text`` with each column cast to its inferred type and empty text as NULL."""
+    return text.select(*[F.nullif(F.col(f"`{name}`"), F.lit("")).cast(kind).alias(name)
+                         for name, kind in infer_types(text).items()])
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multiline: bool = True) -> DataFrame:
     """Read a headed CSV file or folder.
 
     Doubled quotes inside quoted fields are an escaped quote, as spreadsheet
     tools write them.  With a schema, columns are matched by header name and
-    cast; without one, every column stays text (no inference pass over the
-    data).  ``multiline`` allows line breaks inside quoted fields, which
+    cast; without one, every column stays text (see ``typed_by_values``).  ``multiline`` allows line breaks inside quoted fields, which
     makes each file one read task; turn it off for large files whose fields
     hold no line breaks, so that files are split across tasks."""
     # An unquoted empty field is NULL; a quoted empty field ("") is the empty

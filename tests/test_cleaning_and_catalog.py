@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfwise.operators import cleaning, profiling
-from shelfwise.sources.catalog import ingest_directory, run_sql
+from shelfwise.sources.catalog import column_report, ingest_directory, load_directory, run_sql
 
 
 def test_coerce_numeric_lenient_and_strict(spark):
@@ -51,6 +51,21 @@ def test_ingest_directory_and_sql_file(spark, tmp_path):
         ingest_directory(spark, str(tmp_path / "nowhere"))
 
 
+def test_types_are_found_from_all_values(spark, tmp_path):
+    # Made-up values at the edges of each type.
+    rows = [("1", "1", "2025-01-31", "1", "750", "", "9223372036854775807"),
+            ("-2", ".5e3", "2024-02-29", " 2", "750d", "", "9223372036854775808"),
+            ("", "-7.", "", "3", "None", "", "1")]
+    names = ["whole", "number", "day", "padded", "mixed", "empty", "large"]
+    lines = [",".join(names), *[",".join(r) for r in rows]]
+    (tmp_path / "edges.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    got = {r.column_name: (r.column_type, r.row_count, r.value_count)
+           for r in column_report(load_directory(spark, str(tmp_path), prefix="typed_")).collect()}
+    assert got == {"whole": ("bigint", 3, 2), "number": ("double", 3, 3), "day": ("date", 3, 2),
+                   "padded": ("string", 3, 3), "mixed": ("string", 3, 3), "empty": ("string", 3, 0),
+                   "large": ("double", 3, 3)}
+
+
 def test_histogram_per_cohort(spark):
     df = spark.createDataFrame([("top", float(v)) for v in range(10)] + [("low", 5.0)] * 3, "cohort string, x double")
     rows = profiling.histogram(df, ["x"], bins=5, by=["cohort"]).collect()

@@ -14,6 +14,7 @@ from shelfwise.plans import jobs
 from shelfwise.schemas import DASHBOARD_LOAD_TYPES
 from shelfwise.sources.catalog import ingest_raw_tables
 from shelfwise.sources.sinks import csv_export, typed_csv_load
+from shelfwise.sources.tables import read_raw
 
 
 def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
@@ -27,6 +28,41 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
     assert [(r.id, r.name, r.v) for r in back.orderBy("id").collect()] == [(i, t, 1.25 * i) for i, t in enumerate(texts)]
 
 
+def test_parts_of_a_sorted_export_continue_each_other(spark, tmp_path):
+    # Made-up names with line breaks and padding.
+    df = spark.range(3000).select("id", F.concat(F.lit(' a,\n"'), F.col("id").cast("string")).alias("name"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        csv_export(df.repartition(5), str(tmp_path / "out"), order=[F.col("id").desc()])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted((tmp_path / "out").glob("part-*"))
+    assert len(parts) > 1
+    types = {f.name: f.dataType for f in df.schema.fields}
+    rows = [tuple(r) for part in parts for r in typed_csv_load(spark, str(part), types).collect()]
+    assert rows == [(i, f' a,\n"{i}') for i in reversed(range(3000))]
+
+
+def test_accepted_purchase_lines_are_passed_on_unchanged(spark, data_root):
+    data_dir = str(data_root / "odd")
+    report = {r.reason: r.row_count for r in jobs.purchase_line_quarantine(spark, data_dir).collect()}
+    accepted, raw = spark.table(jobs.ACCEPTED_TABLE), read_raw(spark, data_dir, "purchases")
+    assert accepted.count() == report["ok"] < raw.count()
+    assert accepted.columns == raw.columns and accepted.exceptAll(raw).count() == 0
+
+
+def test_dashboard_extract_load_reads_the_existing_extract(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.001")
+    earlier = spark.conf.get("shelfwise.output.dir")
+    spark.conf.set("shelfwise.output.dir", str(tmp_path))
+    try:
+        dash = jobs.dashboard_extracts(spark, data_dir)
+        csv_export(dash.limit(3), f"{jobs.out_dir(spark, data_dir)}/dashboard")
+        assert jobs.dashboard_extract_load(spark, data_dir).count() == 3
+    finally:
+        spark.conf.set("shelfwise.output.dir", earlier)
+
+
 def test_dashboard_extract_reload_equals_dashboard(spark, data_root):
     data_dir = str(data_root / "odd")
     loaded = jobs.dashboard_extract_load(spark, data_dir)
