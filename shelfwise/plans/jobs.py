@@ -73,19 +73,23 @@ def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dashboard(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
-    return D.dashboard_table(_summary(spark, data_dir, materialize), _inventory(spark, data_dir))
+    rows = D.dashboard_table(_summary(spark, data_dir), _inventory(spark, data_dir))
+    return checkpointed(rows) if materialize else rows
 
 
-def _analysis(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
-    return A.analysis_rows(_summary(spark, data_dir, materialize))
+def _analysis(spark: SparkSession, data_dir: str, stored_columns: tuple[str, ...] = ()) -> DataFrame:
+    """The profitable summary rows.  Jobs that read them several times name the
+    ``stored_columns`` they need; only those are written, once."""
+    rows = A.analysis_rows(_summary(spark, data_dir))
+    return checkpointed(rows.select(*stored_columns)) if stored_columns else rows
 
 
 def _vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.vendor_summary(_dashboard(spark, data_dir))
 
 
-def _brands(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
-    return D.brand_summary(_dashboard(spark, data_dir, materialize))
+def _brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.brand_summary(_dashboard(spark, data_dir))
 
 
 # ---------------------------------------------------------------- ingest and summary
@@ -240,7 +244,7 @@ def top_brands_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.brand_segments(_brands(spark, data_dir, materialize=True))
+    return D.brand_segments(checkpointed(_brands(spark, data_dir)))
 
 
 def kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +309,7 @@ def brand_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promotion_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.promotion_targets(A.brand_performance(_analysis(spark, data_dir, materialize=True)))
+    return A.promotion_targets(checkpointed(A.brand_performance(_analysis(spark, data_dir))))
 
 
 def brands_below_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,7 +337,8 @@ def vendor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_size_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.order_size_buckets(_analysis(spark, data_dir, materialize=True))
+    return A.order_size_buckets(_analysis(spark, data_dir, (
+        "VendorNumber", "VendorName", "Brand", "Description", "TotalPurchaseQuantity", "TotalPurchaseDollars")))
 
 
 def bulk_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,7 +362,7 @@ def locked_capital_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantile_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.sales_thresholds_long(_analysis(spark, data_dir, materialize=True))
+    return A.sales_thresholds_long(_analysis(spark, data_dir, ("TotalSalesDollars", "ProfitMargin")))
 
 
 def top_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,7 +405,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.sales_cohorts(_analysis(spark, data_dir, materialize=True))
+    return I.sales_cohorts(_analysis(spark, data_dir, (
+        "VendorNumber", "VendorName", "Brand", "TotalSalesDollars", "ProfitMargin")))
 
 
 def mean_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
