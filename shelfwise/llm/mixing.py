@@ -11,10 +11,10 @@ for a corpus of any size."""
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from heapq import heappop, heappush
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.config import checkpointed
@@ -40,19 +40,24 @@ def whole_quotas(weights: Mapping[str, float], period: int) -> dict[str, int]:
     return quotas
 
 
-def fair_slots(quotas: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots of each source's blocks in one period of sum(quotas) slots."""
+def fair_slots(quotas: Mapping[str, int], blocks: Mapping[str, int] | None = None) -> dict[str, list[int]]:
+    """The slots of each source's blocks in one period of sum(quotas) slots, or
+    up to the slot for which a source has no more of its ``blocks``."""
     period = sum(quotas.values())
-    released: dict[int, list[tuple[int, str]]] = {}
-    for source, quota in quotas.items():
-        for k in range(quota):
-            released.setdefault(k * period // quota, []).append((-(-(k + 1) * period // quota), source))
+    waiting = [(0, source) for source in sorted(quotas)]  # release and source of each next block
     ready: list[tuple[int, str]] = []
     slots: dict[str, list[int]] = {source: [] for source in quotas}
     for slot in range(period):
-        for job in released.get(slot, ()):
-            heappush(ready, job)
-        slots[heappop(ready)[1]].append(slot)
+        while waiting and waiting[0][0] <= slot:
+            source = heappop(waiting)[1]
+            heappush(ready, (-(-(len(slots[source]) + 1) * period // quotas[source]), source))
+        source = heappop(ready)[1]
+        own = slots[source]
+        if blocks is not None and len(own) == blocks[source]:
+            break
+        own.append(slot)
+        if len(own) < quotas[source]:
+            heappush(waiting, (len(own) * period // quotas[source], source))
     return slots
 
 
@@ -60,62 +65,84 @@ def _period_for(sources: int) -> int:
     return max(PERIOD, 16 * sources)
 
 
-def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, block_rows: int = BLOCK_ROWS,
-                id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """One row per row of ``docs``: doc_id, source, block, slot, place and phase.
-
-    Sorting by (slot, place) gives the mix.  ``phase`` is "target" up to the
-    slot at which the first source runs out of documents; what the other
-    sources have left follows as "rest", spread evenly by what is left, so that
-    no document is dropped or repeated.  ``weights`` maps sources to positive
-    target weights; sources it does not name get none and come in the rest.
-    Without ``weights`` the sources' shares of the rows, raised to
-    ``SMOOTHING``, are the target.  A null source is the source "".  The driver
-    holds one entry per source and period slot.  An empty table gives an empty
-    result.
-    """
-    rows = checkpointed(docs.select(F.col(id_col).alias("doc_id"),
-                                    F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source")))
-    counts = {r["source"]: r["n"] for r in rows.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
-    blocks = {s: -(-n // block_rows) for s, n in counts.items()}
+def mixing_plan(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[tuple[str, str, int, int, int, int, list[int]]]:
+    """(source, phase, first block, end block, first slot, period, slots) of
+    schedules that together place all ``blocks``.
+
+    Each schedule ends where a source runs out; the next one gives the others
+    their weights again.  Sources without a weight follow by their size."""
+    plan, begin = [], 0
+    done = dict.fromkeys(blocks, 0)
+    for phase, shares in (("target", {s: w for s, w in weights.items() if w > 0 and blocks.get(s)}),
+                          ("rest", {s: float(n) for s, n in blocks.items() if n and not weights.get(s, 0) > 0})):
+        while shares:
+            left = {s: blocks[s] - done[s] for s in shares}
+            quotas = whole_quotas(shares, _period_for(len(shares)))
+            slots, period = fair_slots(quotas, left), sum(quotas.values())
+            if sum(map(len, slots.values())) < period:
+                length = sum(map(len, slots.values()))
+            else:
+                length = min(left[s] // q * period + slots[s][left[s] % q] for s, q in quotas.items())
+            for s, own in slots.items():
+                if n := length // period * quotas[s] + bisect_left(own, length % period):
+                    plan.append((s, phase, done[s], done[s] + n, begin, period, own))
+                    done[s] += n
+            begin += length
+            shares = {s: w for s, w in shares.items() if done[s] < blocks[s]}
+            phase = "remaining" if phase == "target" else phase
+    return plan
+
+
+def _placed(rows: DataFrame, weights: Mapping[str, float] | None, block_rows: int, key: Sequence[str]) -> DataFrame:
+    """``rows`` with block, slot, place and phase by their column ``_source``;
+    ``key`` tells rows apart."""
+    counts = {r["_source"]: r["n"] for r in rows.groupBy("_source").agg(F.count(F.lit(1)).alias("n")).collect()}
     if weights is None:
         weights = {s: n ** SMOOTHING for s, n in counts.items()}
-    weights = {s: w for s, w in weights.items() if s in blocks and w > 0}
-
-    plan, done, begin = [], dict.fromkeys(blocks, 0), 0
-    if weights:
-        quotas = whole_quotas(weights, _period_for(len(weights)))
-        slots, period = fair_slots(quotas), sum(quotas.values())
-        begin = min(blocks[s] // q * period + slots[s][blocks[s] % q] for s, q in quotas.items())
-        for s, q in quotas.items():
-            done[s] = begin // period * q + bisect_left(slots[s], begin % period)
-            plan.append((s, "target", 0, done[s], 0, period, slots[s]))
-    left = {s: n - done[s] for s, n in blocks.items() if n > done[s]}
-    if left:
-        period = _period_for(len(left))
-        quotas = left if sum(left.values()) <= period else whole_quotas(left, period)
-        for s, slots_of in fair_slots(quotas).items():
-            plan.append((s, "rest", done[s], blocks[s], begin, sum(quotas.values()), slots_of))
-    schedule = docs.sparkSession.createDataFrame(
-        plan, "source string, phase string, _from long, _to long, _begin long, _period long, _slots array<int>")
-
-    placed = (numbered(rows, ["source"], ["doc_id"], sum(counts.values()), "_position")
+    schedule = rows.sparkSession.createDataFrame(
+        mixing_plan({s: -(-n // block_rows) for s, n in counts.items()}, weights),
+        "_source string, phase string, _from long, _to long, _begin long, _period long, _slots array<int>")
+
+    placed = (numbered(rows, ["_source"], key, sum(counts.values()), "_position")
               .withColumn("block", F.floor(F.col("_position") / block_rows))
               .withColumn("place", (F.col("_position") % block_rows).cast("int")))
     nth = F.col("block") - F.col("_from")
+    # A schedule that ends within its first period has fewer slots than its quota.
     quota = F.size("_slots")
     slot = F.col("_begin") + F.floor(nth / quota) * F.col("_period") + F.get("_slots", (nth % quota).cast("int"))
-    return (placed.join(F.broadcast(schedule), "source")
+    return (placed.join(F.broadcast(schedule), "_source")
             .where((F.col("block") >= F.col("_from")) & (F.col("block") < F.col("_to")))
-            .select("doc_id", "source", "block", slot.alias("slot"), "place", "phase"))
+            .withColumn("slot", slot))
+
+
+def _source(source_col: str) -> Column:
+    return F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("_source")
+
+
+def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, block_rows: int = BLOCK_ROWS,
+                id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """One row per row of ``docs``: doc_id, source, block, slot, place and phase.
+
+    Sorting by (slot, place) gives the mix.  ``weights`` maps sources to
+    positive target weights.  ``phase`` is "target" while all of them have
+    documents.  When one runs out, the others go on by their weights, as
+    "remaining", so that no document is dropped or repeated.  Sources that
+    ``weights`` does not name follow at the end, as "rest", by size.  Without
+    ``weights`` the sources' shares of the rows, raised to ``SMOOTHING``, are
+    the target.  A null source is the source "".  The driver holds at most one
+    entry per block, and per source and period slot.  An empty table gives an
+    empty result.
+    """
+    rows = checkpointed(docs.select(F.col(id_col).alias("doc_id"), _source(source_col)))
+    return _placed(rows, weights, block_rows, ["doc_id"]).select(
+        "doc_id", F.col("_source").alias("source"), "block", "slot", "place", "phase")
 
 
 def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_rows: int = BLOCK_ROWS,
         id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """``docs`` with all its columns, in mixed order: written as files, reading
-    them one after the other gives the mix.  Rows that share an id, null
-    included, are taken as one document: one of them stays."""
-    order = (mixed_order(docs, weights, block_rows, id_col, source_col)
-             .groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("_at")).withColumnRenamed("doc_id", "_id"))
-    return (docs.dropDuplicates([id_col]).join(order, F.col(id_col).eqNullSafe(F.col("_id")))
-            .repartitionByRange("_at").sortWithinPartitions("_at").select(docs.columns))
+    """All rows of ``docs`` with all their columns, in mixed order: written as
+    files, reading them one after the other gives the mix.  Rows may share an
+    id or have none."""
+    rows = docs.select("*", _source(source_col), F.xxhash64(*docs.columns).alias("_content"))
+    return (_placed(rows, weights, block_rows, [id_col, "_content"])
+            .repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(docs.columns))

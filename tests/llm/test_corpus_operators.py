@@ -133,6 +133,23 @@ def test_mix_stays_within_a_block_of_its_weights(docs, texts):
     assert mixing.mix(docs).count() == len(texts) and mixing.mix(docs).columns == docs.columns
 
 
+def test_sources_keep_their_weights_when_another_runs_out():
+    blocks = {"a": 3000, "b": 1500, "c": 700, "tiny": 1, "unnamed": 40}
+    weights = {"a": 2.0, "b": 1.0, "c": 1.0, "tiny": 1.0}
+    order = {}
+    for source, phase, first, end, begin, period, slots in mixing.mixing_plan(blocks, weights):
+        for n in range(end - first):
+            order[begin + n // len(slots) * period + slots[n % len(slots)]] = source
+    assert sorted(order) == list(range(sum(blocks.values())))
+    placed = [order[slot] for slot in range(len(order))]
+    assert Counter(placed) == blocks
+    # All but the tiny source last for 2800 blocks.
+    for at in range(100, 2700, 100):
+        held = Counter(placed[at:at + 100])
+        assert abs(held["a"] - 50) <= 2 and abs(held["b"] - 25) <= 2 and abs(held["c"] - 25) <= 2
+    assert set(placed[-40:]) == {"unnamed"}
+
+
 def test_packing_round_trip(docs, texts, tokenizer_file):
     capacity = 256
     rows = packing.pack_documents(docs, tokenizer_file, capacity).collect()
