@@ -8,6 +8,8 @@ shuffle, in which no group is large."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +35,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Texts are equal when they match after white space is deleted; a null text
     is an empty one.  Of equal texts the longest original (in code points)
-    stays, then the smallest id.  Rows that repeat the id that stays are all
-    marked as kept; ``drop_duplicates`` leaves one of them.  An empty table
+    stays, then the smallest id.  Rows of a group that repeat the id that stays
+    are all marked as kept; ``drop_duplicates`` leaves one of them.  An empty table
     gives an empty result, and other columns of ``docs`` are ignored.
     """
     digests = checkpointed(docs.select(
@@ -58,11 +60,18 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return frequent.select(*columns).unionByName(rest.select(*columns))
 
 
-def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns.
+def with_row_key(docs: DataFrame, id_col: str, text_col: str, others: Sequence[str] = ()) -> DataFrame:
+    """``docs`` with ``_row``, made of the id, a digest of the text and the
+    columns ``others``.  Rows with one key are copies; a shared or missing id
+    alone does not make them so."""
+    text = F.sha2(F.col(text_col).cast("string"), 256)
+    return docs.withColumn("_row", F.struct(F.col(id_col).alias("id"), text.alias("text"),
+                                            *[F.col(c).alias(f"other_{i}") for i, c in enumerate(others)]))
 
-    Rows that share an id, null included, are taken as one document: one of
-    them stays."""
-    groups = duplicate_groups(docs, id_col, text_col)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns).dropDuplicates([id_col])
+
+def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns: one of each set
+    of equal texts, whether or not ids are repeated or missing."""
+    keyed = with_row_key(docs, id_col, text_col)
+    dropped = duplicate_groups(keyed, "_row", text_col).where(~F.col("kept")).select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(dropped, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)

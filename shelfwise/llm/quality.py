@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.config import checkpointed
+from shelfwise.llm.exact_dedup import with_row_key
 
 #: At most about this many labelled documents fit the classifier.
 TRAINING_ROWS = 50_000
@@ -152,7 +153,11 @@ def document_quality(docs: DataFrame, labels: DataFrame, site: Sequence[str] = (
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, site: Sequence[str] = ("source", "lang"),
                      threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The accepted rows of ``docs``, with all their columns."""
-    rejected = (document_quality(docs, labels, site, threshold, id_col=id_col, text_col=text_col)
-                .where(~F.col("accepted")).select(F.col("doc_id").alias(id_col)).distinct())
-    return docs.join(rejected, id_col, "left_anti").select(docs.columns)
+    """The accepted rows of ``docs``, with all their columns.  Rows that share
+    an id, or have none, are judged one by one."""
+    keyed = with_row_key(docs, id_col, text_col, site)
+    marked = (keyed.select("_row", F.col("_row.id").alias("doc_id")).join(labels, "doc_id")
+              .drop("doc_id").withColumnRenamed("_row", "doc_id").dropDuplicates(["doc_id"]))
+    rejected = (document_quality(keyed, marked, site, threshold, id_col="_row", text_col=text_col)
+                .where(~F.col("accepted")).select(F.col("doc_id").alias("_row")).distinct())
+    return keyed.join(rejected, "_row", "left_anti").select(docs.columns)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import checkpointed
 from shelfwise.llm.components import connected_components
+from shelfwise.llm.exact_dedup import with_row_key
 
 BITS = 64
 SEED = 42
@@ -132,7 +133,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest id.
 
-    Rows that share an id, null included, are taken as one document."""
-    groups = near_duplicate_groups(docs, shingle, radius, id_col, text_col)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns).dropDuplicates([id_col])
+    Rows that share an id, or have none, are still told apart by their texts."""
+    keyed = with_row_key(docs, id_col, text_col)
+    groups = near_duplicate_groups(keyed, shingle, radius, "_row", text_col)
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(dropped, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)

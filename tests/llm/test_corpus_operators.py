@@ -150,6 +150,29 @@ def test_sources_keep_their_weights_when_another_runs_out():
     assert set(placed[-40:]) == {"unnamed"}
 
 
+def test_rows_with_shared_or_missing_ids_are_kept(spark):
+    random = Random(6)
+    first, second, third, fourth, copied = (words(random, 80) for _ in range(5))
+    rows = [(None, first), (None, second), (7, third), (7, copied), (3, copied), (8, fourth), (8, fourth)]
+    docs = spark.createDataFrame([(i, text, "en", "s", None, None) for i, text in rows], SCHEMA)
+    texts = sorted([first, second, third, fourth, copied])
+    assert sorted(r["text"] for r in exact_dedup.drop_duplicates(docs).collect()) == texts
+    assert sorted(r["text"] for r in simhash.drop_near_duplicates(docs).collect()) == texts
+    assert sorted(r["text"] for r in mixing.mix(docs).collect()) == sorted(text for _, text in rows)
+
+
+def test_quality_is_decided_for_each_row(spark):
+    random = Random(8)
+    # Texts made up for the test: prose, and one word repeated.
+    good = [". ".join(words(random, 9).capitalize() for _ in range(8)) + "." for _ in range(121)]
+    bad = ["###! " * random.randint(40, 90) for _ in range(42)]
+    rows = [*enumerate(good[:120]), *enumerate(bad[:40], 200), (500, good[120]), (500, bad[40]), (None, bad[41])]
+    docs = spark.createDataFrame([(i, text, "en", "s", None, None) for i, text in rows], SCHEMA)
+    labels = spark.createDataFrame([(i, int(i < 200)) for i, _ in rows[:160]], "doc_id long, quality int")
+    left = [(r["doc_id"], r["text"]) for r in quality.drop_low_quality(docs, labels).collect()]
+    assert [text for i, text in left if i in (500, None)] == [good[120]]
+
+
 def test_packing_round_trip(docs, texts, tokenizer_file):
     capacity = 256
     rows = packing.pack_documents(docs, tokenizer_file, capacity).collect()
