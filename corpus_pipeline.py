@@ -10,6 +10,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.config import checkpoint_dir
 from shelfwise.llm import exact_dedup, mixing, packing, quality, simhash
@@ -37,8 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's pieces in the training sequences."""
-    return packing.pack_documents(docs, tokenizer_file())
+    """The place of every document's pieces in the training sequences, which
+    follow the order of the stored documents."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
+    stored = F.struct(part.alias("part"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return packing.pack_documents(docs, tokenizer_file(), order=stored)
 
 
 STAGES = [

@@ -19,10 +19,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.config import checkpointed
+from shelfwise.functions.ranking import with_positions
 from shelfwise.llm.positions import numbered
 
 CAPACITY = 2048
@@ -33,6 +34,10 @@ TEXTS_AT_ONCE = 512
 #: A Latin-1 letter or digit followed by an ASCII mark other than an apostrophe.
 WORD_BEFORE_MARK = r"([0-9a-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~])"
 FIT_STEPS = 400
+#: Sequences of one pattern that a single row of the plan stands for.
+REPEATS_AT_ONCE = 1000
+#: Multiples of it, less their whole part, are spread evenly between 0 and 1.
+GOLDEN = 0.6180339887498949
 
 
 class WordTokenizer:
@@ -179,20 +184,53 @@ def packing_plan(histogram: Mapping[int, int], capacity: int = CAPACITY) -> list
     return plan
 
 
+def in_order(pieces: DataFrame, plan: list[tuple[tuple[int, ...], int]]) -> DataFrame:
+    """``pieces`` with the sequence_id and offset that ``plan`` gives them, so
+    that sequences follow the order of the pieces' column ``at``.
+
+    The repeats of every pattern are spread evenly over that order, pieces of
+    one length take that length's places from first to last, and sequences are
+    numbered by the mean position of their pieces."""
+    runs = [(n, first, min(first + REPEATS_AT_ONCE, repeats), repeats, n * GOLDEN % 1,
+             [(length, sum(lengths[:i])) for i, length in enumerate(lengths)])
+            for n, (lengths, repeats) in enumerate(plan) for first in range(0, repeats, REPEATS_AT_ONCE)]
+    places = (pieces.sparkSession.createDataFrame(
+        runs, "pattern int, first long, end long, repeats long, shift double, places array<struct<length: long, offset: long>>")
+        .withColumn("repeat", F.explode(F.sequence("first", F.col("end") - 1)))
+        .select("pattern", "repeat", ((F.col("repeat") + F.col("shift")) / F.col("repeats")).alias("when"), F.inline("places")))
+    places = with_positions(places, ["length"], [F.col(c) for c in ("when", "pattern", "repeat", "offset")]).drop("_before", "when")
+    placed = with_positions(pieces, [], [F.col("at"), F.col("piece")]).withColumnRenamed("_index", "position").drop("_before", "at")
+    placed = with_positions(placed, ["length"], [F.col("position")]).drop("_before")
+    placed = checkpointed(placed.join(places, ["length", "_index"]).drop("_index"))
+    sequences = placed.groupBy("pattern", "repeat").agg(F.avg("position").alias("mean"))
+    sequences = with_positions(sequences, [], [F.col("mean"), F.col("pattern"), F.col("repeat")])
+    return placed.join(sequences.select("pattern", "repeat", F.col("_index").alias("sequence_id")), ["pattern", "repeat"])
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", order: Column | None = None) -> DataFrame:
     """One row per piece of a document: doc_id, piece, start, length,
     ids_crc32, sequence_id and offset.
 
     Pieces of a sequence lie without gaps from offset 0.  Pieces of one length
-    take that length's places in the plan by their position among them.  Rows
-    that share an id are packed one by one.  An empty table gives an empty
-    result.
+    take that length's places in the plan by their position among them.  With
+    ``order``, a value of its own for each row, sequences follow it: every
+    stretch of them is made of a stretch of ``docs``.  Rows that share an id
+    are packed one by one.  An empty table gives an empty result.
     """
-    pieces = checkpointed(token_pieces(docs, tokenizer_file, capacity, id_col, text_col))
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    if order is None:
+        pieces = checkpointed(token_pieces(docs, tokenizer_file, capacity, id_col, text_col))
+    else:
+        rows = docs.select(F.struct(F.col(id_col).alias("id"), order.alias("at")).alias("row"), F.col(text_col).alias("text"))
+        pieces = checkpointed(token_pieces(rows, tokenizer_file, capacity, "row", "text")
+                              .select(F.col("doc_id.id").alias("doc_id"), F.col("doc_id.at").alias("at"), *columns[1:]))
     histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
+    plan = packing_plan(histogram, capacity)
+    if order is not None:
+        return in_order(pieces, plan).select(*columns, "sequence_id", "offset")
     places, sequence, seen = [], 0, Counter()
-    for lengths, repeats in packing_plan(histogram, capacity):
+    for lengths, repeats in plan:
         offsets: dict[int, list[int]] = {}
         offset = 0
         for length in lengths:
@@ -202,12 +240,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
             places.append((length, seen[length], seen[length] + repeats * len(at), sequence, at))
             seen[length] += repeats * len(at)
         sequence += repeats
-    plan = docs.sparkSession.createDataFrame(
+    ranges = docs.sparkSession.createDataFrame(
         places, "length long, _from long, _to long, _sequence long, _offsets array<long>")
     placed = numbered(pieces, ["length"], ["doc_id", "piece"], sum(histogram.values()), "_nth")
     nth, slots = F.col("_nth") - F.col("_from"), F.size("_offsets")
-    return (placed.join(F.broadcast(plan), "length")
+    return (placed.join(F.broadcast(ranges), "length")
             .where((F.col("_nth") >= F.col("_from")) & (F.col("_nth") < F.col("_to")))
-            .select("doc_id", "piece", "start", "length", "ids_crc32",
+            .select(*columns,
                     (F.col("_sequence") + F.floor(nth / slots)).alias("sequence_id"),
                     F.get("_offsets", (nth % slots).cast("int")).alias("offset")))

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shelfwise.llm import exact_dedup, html_pages, html_text, license_scan, mixing, packing, quality, repeats, search, sharding, simhash
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, kept string"
@@ -173,6 +174,25 @@ def test_quality_is_decided_for_each_row(spark):
     assert [text for i, text in left if i in (500, None)] == [good[120]]
 
 
+def test_sequences_follow_the_order_of_the_documents(spark, tokenizer_file, tmp_path):
+    random = Random(9)
+    rows = [(random.getrandbits(40), "a " * random.choice([150, 333, 420, 700, 2500]), "en", "s", None, None) for _ in range(3000)]
+    place = {row[0]: i for i, row in enumerate(rows)}
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(str(tmp_path / "docs"))
+    found = corpus_pipeline.pack_sequences(spark, spark.read.parquet(str(tmp_path / "docs")), "").collect()
+    assert sorted({r["doc_id"] for r in found}) == sorted(place)
+    last = max(r["sequence_id"] for r in found)
+    assert {r["sequence_id"] for r in found} == set(range(last + 1))
+    assert sum(abs(r["sequence_id"] / last - place[r["doc_id"]] / len(rows)) for r in found) / len(found) < 0.03
+    held: dict[int, list[tuple[int, int]]] = {}
+    for r in found:
+        held.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    for pieces in held.values():
+        pieces.sort()
+        assert [offset for offset, _ in pieces] == [sum(n for _, n in pieces[:i]) for i in range(len(pieces))]
+        assert sum(n for _, n in pieces) <= packing.CAPACITY
+
+
 def test_packing_round_trip(docs, texts, tokenizer_file):
     capacity = 256
     rows = packing.pack_documents(docs, tokenizer_file, capacity).collect()
