@@ -14,6 +14,10 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 WITHOUT_TEXT = frozenset("script style noscript template head title svg iframe object select button textarea math "
                          "canvas audio video".split())
+#: Start tags that leave an open head open.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
+#: Elements of other languages, in which a start tag can close itself.
+FOREIGN = frozenset({"svg", "math"})
 #: Start tags that end an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure "
                            "footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section table ul".split())
@@ -108,8 +112,12 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self._end({"head"}, {"template"})
         if tag in ("html", "body"):  # the root stands for both, whether or not a page has them
             return
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in ENDS_PARAGRAPH:
             self._end({"p"}, {"table", "td", "th", "button"})
         elif tag in ENDS_ALIKE:
@@ -138,12 +146,21 @@ class Page(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and any(t in FOREIGN for t, _ in self._open):
+            self._pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
             self._end({tag})
 
+    def _end_head(self) -> None:
+        """Close a head whose end tag is omitted, at what cannot stand in it."""
+        if self._open and self._open[-1][0] == "head":
+            self._pop()
+
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self._silent:
             self._part.append(data)
             if self._links:

@@ -283,6 +283,17 @@ def test_page_texts(spark):
     assert all(found[len(held_out) + i]["text"] == text for i, (_, text) in enumerate(odd) if text is not None)
 
 
+@pytest.mark.parametrize("html", [
+    "<html><head><title>T</title><body><p>Kept text.</p></body></html>",
+    "<head><title>T</title><meta charset=utf-8><p>Kept text.</p>",
+    "<head><title>T</title>Kept text.",
+    "<body><div><svg/><p>Kept text.</p></div>",
+    "<body><div><math /><svg><g><path d='M0'/></g><title>x</title></svg>Kept text.</div>",
+    "<head><script>let x;</script><style>p {}</style></head><body>Kept text."])
+def test_text_after_an_open_head_or_a_self_closed_element(html):
+    assert [text for _, text in html_pages.Page(html).runs] == ["Kept text."]
+
+
 def test_empty_tables(spark, docs, tokenizer_file):
     none = docs.limit(0)
     assert not sharding.shard_documents(none, 3).count()
