@@ -8,6 +8,7 @@ fewer documents it has."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from math import log
 
@@ -47,12 +48,11 @@ def form_features(text: str | None) -> list[float]:
     kinds = np.bincount(_KIND[np.frombuffer(data, np.uint8)], minlength=7)
     printed = len(data) - kinds[6]
     lines = [line for line in data.split(b"\n") if line.strip()]
-    distinct = set(words)
-    few = words if len(words) <= 2 else [max(distinct, key=len), words[0], words[len(words) // 2]]
+    distinct = Counter(words)
     return [log(len(words)), printed / len(words), len(distinct) / len(words) ** 0.9,
             *(kinds[k] / printed for k in (1, 2, _MARKS, 4, _OTHER)),
             log(len(words) / len(lines)), len(set(lines)) / len(lines),
-            max(words.count(w) for w in few) / len(words),
+            max(distinct.values()) / len(words),
             sum(line.rstrip().endswith((b".", b"!", b"?", b":")) for line in lines) / len(lines)]
 
 

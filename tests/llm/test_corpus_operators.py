@@ -162,6 +162,11 @@ def test_rows_with_shared_or_missing_ids_are_kept(spark):
     assert sorted(r["text"] for r in mixing.mix(docs).collect()) == sorted(text for _, text in rows)
 
 
+def test_most_frequent_word_is_found_anywhere():
+    share = quality.form_features("first some again longest again middle again end")[quality.FEATURES.index("most_frequent_word")]
+    assert share == 3 / 8
+
+
 def test_quality_is_decided_for_each_row(spark):
     random = Random(8)
     # Texts made up for the test: prose, and one word repeated.
