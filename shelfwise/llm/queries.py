@@ -9,7 +9,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import exact_dedup, html_text, license_scan, mixing, packing, quality, repeats, search, sharding, simhash
+from shelfwise.llm import (
+    exact_dedup, html_text, license_scan, mixing, packing, quality, repeats, resampling, search, sharding, simhash,
+)
 
 SHARDS = 24
 SHINGLE_WORDS, MOST_BITS = 3, 2
@@ -74,3 +76,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_main_text(table(spark, data_dir, "pages"))
+
+
+def target_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document looks like the benchmark texts, and the twentieth drawn for it."""
+    return resampling.draw_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), percent=5)
