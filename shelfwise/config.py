@@ -24,7 +24,7 @@ CHECKPOINT_DIR_CONF = "shelfwise.checkpoint.dir"
 
 # Layout version of streaming checkpoints and refresh state; a change of
 # their schema starts from fresh state instead of an incompatible one.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:

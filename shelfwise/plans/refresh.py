@@ -1,175 +1,101 @@
-"""Keeping the stored summary current as monthly batches of facts arrive.
+"""Keeping stored results current as purchases, sales and invoices arrive.
 
-Instead of rebuilding the summary from all facts, each batch is reduced to
-delta aggregates (purchase groups, sales per vendor and brand, freight per
-vendor), the deltas are added into stored running aggregates, and only the
-summary rows of the (vendor, brand) pairs and vendors the batch touched are
-recomputed and swapped in.  Untouched rows are carried over as they are.
-
-State is versioned: batch b writes ``v<b>/`` (aggregates and summary) and
-then appends b to a commit log.  A restart resumes after the last committed
-batch, and a batch already in the log is never applied twice.
-"""
+Only months with new, late or corrected rows are read again; all others are
+taken from their stored sums, which are small."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.config import source_tag, state_root
-from shelfwise.operators.summary import (
-    assemble_raw_summary, clean_summary, freight_summary, purchase_summary, sales_summary,
-)
-from shelfwise.schemas import SUMMARY_COLUMNS, SUMMARY_KEYS
+from shelfwise.config import source_tag
+from shelfwise.operators.summary import vendor_sales_summary
+from shelfwise.sources.periods import FINGERPRINT, PERIOD, PeriodSums
+from shelfwise.sources.sinks import replace_table
 from shelfwise.sources.tables import read_tables
 
-BATCHES = tuple(range(1, 13))
-YEAR_START, YEAR_END = "2025-01-01", "2025-12-31"
-
-_PURCHASE_SUMS = ["TotalPurchaseQuantity", "TotalPurchaseDollars"]
-_SALES_KEYS = ["VendorNo", "Brand"]
-_SALES_SUMS = ["TotalSalesQuantity", "TotalSalesDollars", "TotalSalesPrice", "TotalExciseTax"]
-_FREIGHT_KEYS = ["VendorNumber"]
-_FREIGHT_SUMS = ["FreightCost"]
-
-
-def batch_month(date_col: str) -> F.Column:
-    """Calendar month of a date in the business year; dates before or after
-    the year join its first or last month (a missing date joins the last)."""
-    d = F.col(date_col)
-    return (F.when(d.isNull(), F.lit(12))
-            .when(d < F.lit(YEAR_START).cast("date"), F.lit(1))
-            .when(d > F.lit(YEAR_END).cast("date"), F.lit(12))
-            .otherwise(F.month(d)))
-
-
-def batch_filter(date_col: str, batch: int) -> F.Column:
-    """Rows of monthly batch ``batch`` as a date-range predicate (the same
-    rows as ``batch_month == batch``), which Parquet scans can use to skip
-    row groups outside the month."""
-    d = F.col(date_col)
-    start = F.lit(f"{YEAR_START[:4]}-{batch:02d}-01").cast("date")
-    end = F.lit(f"{YEAR_START[:4]}-{batch + 1:02d}-01").cast("date") if batch < 12 else None
-    if batch == 1:
-        return d < end
-    if batch == 12:
-        return (d >= start) | d.isNull()
-    return (d >= start) & (d < end)
-
-
-def _add_sums(current: DataFrame | None, delta: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
-    """Add ``delta`` into ``current`` by key (NULL keys equal).  A sum stays
-    NULL only while every contribution to it is NULL."""
-    if current is None:
-        return delta.select(*keys, *sums)
-    cur = current.select(*keys, *sums, F.lit(True).alias("_in_current"))
-    d = delta.select(*[F.col(k).alias(f"_d_{k}") for k in keys], *[F.col(s).alias(f"_d_{s}") for s in sums])
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_d_{k}"))
-    joined = cur.join(d, cond, "full")
-    in_current = F.col("_in_current").isNotNull()
-    out = [F.when(in_current, F.col(k)).otherwise(F.col(f"_d_{k}")).alias(k) for k in keys]
-    for s in sums:
-        a, b = F.col(s), F.col(f"_d_{s}")
-        out.append(F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
-                   .cast(current.schema[s].dataType).alias(s))
-    return joined.select(*out)
-
-
-def _touched_rows(groups: DataFrame, pairs: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Purchase groups whose (vendor, brand) pair or vendor the batch touched."""
-    by_pair = groups.join(pairs, ["VendorNumber", "Brand"], "left_semi")
-    by_vendor_only = (groups.join(vendors, ["VendorNumber"], "left_semi")
-                      .join(pairs, ["VendorNumber", "Brand"], "left_anti"))
-    return by_pair.unionByName(by_vendor_only)
-
-
-class SummaryState:
-    """Versioned running aggregates and summary under one folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def _path(self, version: int, part: str) -> str:
-        return f"{self.root}/v{version:02d}/{part}"
-
-    def committed(self) -> list[int]:
-        try:
-            log = self.spark.read.parquet(f"{self.root}/log")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
-                return []
-            raise
-        return sorted(int(r.batch) for r in log.select("batch").distinct().collect())
-
-    def load(self, version: int, part: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(version, part))
-
-    def write_parts(self, version: int, parts: dict[str, DataFrame]) -> None:
-        for part, df in parts.items():
-            df.write.mode("overwrite").parquet(self._path(version, part))
-
-    def commit(self, version: int) -> None:
-        """Record ``version`` as complete; written after all its parts."""
-        self.spark.range(1).select(F.lit(version).alias("batch")).write.mode("append").parquet(f"{self.root}/log")
-
-
-def apply_batch(state: SummaryState, previous: int | None, batch: int, purchases: DataFrame,
-                prices: DataFrame, sales: DataFrame, invoices: DataFrame) -> None:
-    """Merge one month of facts into the state of version ``previous`` and
-    commit it as version ``batch``.
-
-    The month's facts are scanned once: their aggregates (deltas, a few
-    rows per touched key) are kept in Spark's cache, and the running
-    aggregates, the touched keys and the recomputed summary rows are all
-    derived from them.  A lost cached block is recomputed from the month's
-    facts; the written state of each version cuts the lineage between
-    batches."""
-    d_purchase = purchase_summary(purchases.where(batch_filter("PODate", batch)), prices).persist()
-    d_sales = sales_summary(sales.where(batch_filter("SalesDate", batch))).persist()
-    d_freight = freight_summary(invoices.where(batch_filter("PODate", batch))).persist()
-
-    old = (lambda part: state.load(previous, part)) if previous is not None else (lambda part: None)
-    state.write_parts(batch, {
-        "purchases": _add_sums(old("purchases"), d_purchase, SUMMARY_KEYS, _PURCHASE_SUMS),
-        "sales": _add_sums(old("sales"), d_sales, _SALES_KEYS, _SALES_SUMS),
-        "freight": _add_sums(old("freight"), d_freight, _FREIGHT_KEYS, _FREIGHT_SUMS),
-    })
-    purchase_groups, sales_groups, freight = (state.load(batch, p) for p in ("purchases", "sales", "freight"))
-
-    pairs = (d_purchase.select("VendorNumber", "Brand")
-             .unionByName(d_sales.select(F.col("VendorNo").alias("VendorNumber"), "Brand")).distinct())
-    vendors = d_freight.select("VendorNumber").distinct()
-    touched_groups = _touched_rows(purchase_groups, pairs, vendors)
-    recomputed = clean_summary(assemble_raw_summary(touched_groups, sales_groups, freight)).select(*SUMMARY_COLUMNS)
-    if previous is None:
-        summary = recomputed
-    else:
-        kept = state.load(previous, "summary")
-        kept = kept.join(pairs, ["VendorNumber", "Brand"], "left_anti").join(vendors, ["VendorNumber"], "left_anti")
-        summary = kept.unionByName(recomputed)
-    state.write_parts(batch, {"summary": summary})
-    state.commit(batch)
-    for delta in (d_purchase, d_sales, d_freight):
-        delta.unpersist()
-
-
-def refresh_summary(spark: SparkSession, data_dir: str, state_dir: str, batches=BATCHES) -> DataFrame:
-    """Apply every not-yet-committed monthly batch from ``data_dir`` and
-    return the stored summary of the last committed batch."""
-    t = read_tables(spark, data_dir, ("purchases", "purchase_prices", "store_sales", "vendor_invoice"))
-    state = SummaryState(spark, state_dir)
-    done = state.committed()
-    previous = done[-1] if done else None
-    for batch in batches:
-        if batch in done:
-            continue
-        apply_batch(state, previous, batch, t["purchases"], t["purchase_prices"], t["store_sales"],
-                    t["vendor_invoice"])
-        previous = batch
-    return state.load(previous, "summary")
+
+def summary_sums(purchases: DataFrame, sales: DataFrame, invoices: DataFrame, name: str) -> list[PeriodSums]:
+    """Monthly sums of the facts, as fine as the summary needs them."""
+    return [
+        PeriodSums(f"{name}_purchases", purchases, "PODate", ["VendorNumber", "VendorName", "Brand", "Description", "PurchasePrice"],
+                   ["Quantity", "Dollars"]),
+        PeriodSums(f"{name}_sales", sales, "SalesDate", ["VendorNo", "Brand"], ["SalesQuantity", "SalesDollars", "SalesPrice", "ExciseTax"]),
+        PeriodSums(f"{name}_freight", invoices, "PODate", ["VendorNumber"], ["Freight"])]
+
+
+def refresh_summary(purchases: DataFrame, prices: DataFrame, sales: DataFrame, invoices: DataFrame, name: str) -> DataFrame:
+    """Merge the months that changed into the stored summary ``name``, one after
+    the other, and return it.
+
+    The summary always equals one made from all rows received so far: after each
+    month it is made again from the monthly sums and the present price list.
+    Without changed months it is only made again from the sums."""
+    facts = summary_sums(purchases, sales, invoices, name)
+    with ThreadPoolExecutor(len(facts)) as pool:
+        changed = list(pool.map(PeriodSums.changed, facts))
+        for month in sorted(set().union(*changed)):
+            list(pool.map(lambda f, c: f.merge(month, c[month]) if month in c else None, facts, changed))
+            summary = _write_summary(facts, prices, name)
+    return summary if any(changed) else _write_summary(facts, prices, name)
+
+
+def _write_summary(facts: list[PeriodSums], prices: DataFrame, name: str) -> DataFrame:
+    bought, sold, freight = (f.table() for f in facts)
+    return replace_table(vendor_sales_summary(bought, prices, sold, freight), name)
 
 
 def summary_refresh_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh_summary(spark, data_dir, f"{state_root(spark)}/{source_tag(data_dir)}/summary_refresh")
+    """The stored summary after all months of ``data_dir`` have been merged."""
+    t = read_tables(spark, data_dir, ("purchases", "purchase_prices", "store_sales", "vendor_invoice"))
+    return refresh_summary(t["purchases"], t["purchase_prices"], t["store_sales"], t["vendor_invoice"],
+                           f"refreshed_summary_{source_tag(data_dir)}")
+
+
+def arrival_totals(purchases: DataFrame, invoices: DataFrame, name: str) -> DataFrame:
+    """How each monthly delivery changed the purchases and freight of the months
+    its rows belong to.
+
+    Rows arrive in the month of their receiving or invoice date and count in the
+    month of their order, however late.  The sums of each delivery are stored in
+    the table ``name``; a repeated delivery replaces itself."""
+    month, none = F.trunc("PODate", "month").alias("month"), F.lit(None).cast("decimal(28,2)")
+    rows = purchases.select("VendorNumber", month, F.col("ReceivingDate").alias("arrived"),
+                            F.col("Dollars").cast("decimal(28,2)").alias("purchase_dollars"), none.alias("freight"))
+    rows = rows.unionByName(invoices.select("VendorNumber", month, F.col("InvoiceDate").alias("arrived"), none.alias("purchase_dollars"),
+                                            F.col("Freight").cast("decimal(28,2)").alias("freight")))
+    deliveries = PeriodSums(name, rows, "arrived", ["VendorNumber", "month"], ["purchase_dollars", "freight"])
+    for delivery, fingerprint in deliveries.changed().items():
+        deliveries.merge(delivery, fingerprint)
+    so_far = Window.partitionBy("VendorNumber", "month").orderBy(PERIOD)
+    sums = [F.coalesce(F.col(c), F.lit(0)).cast("decimal(28,2)").alias(c) for c in ("purchase_dollars", "freight")]
+    return (deliveries.table().drop(FINGERPRINT)
+            .select("VendorNumber", "month", PERIOD, F.to_date(F.try_to_timestamp(F.concat(PERIOD, F.lit("-01")))).alias("delivery"), *sums)
+            .withColumns({f"{c}_to_date": F.sum(c).over(so_far).cast("decimal(28,2)") for c in ("purchase_dollars", "freight")})
+            .drop(PERIOD))
+
+
+def late_arrival_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly vendor totals with the deliveries that made them."""
+    t = read_tables(spark, data_dir, ("purchases", "vendor_invoice"))
+    return arrival_totals(t["purchases"], t["vendor_invoice"], f"arrivals_{source_tag(data_dir)}")
+
+
+# DuckDB SQL stating what late_arrival_totals returns.
+LATE_ARRIVAL_TOTALS_SQL = """
+WITH arrived AS (
+    SELECT VendorNumber, CAST(date_trunc('month', PODate) AS DATE) AS month,
+           CAST(date_trunc('month', ReceivingDate) AS DATE) AS delivery, Dollars AS dollars, 0 AS freight
+    FROM purchases
+    UNION ALL
+    SELECT VendorNumber, CAST(date_trunc('month', PODate) AS DATE), CAST(date_trunc('month', InvoiceDate) AS DATE), 0, Freight
+    FROM vendor_invoice
+), delivered AS (
+    SELECT VendorNumber, month, delivery, COALESCE(SUM(dollars), 0) AS purchase_dollars, COALESCE(SUM(freight), 0) AS freight
+    FROM arrived GROUP BY ALL
+)
+SELECT *, SUM(purchase_dollars) OVER so_far AS purchase_dollars_to_date, SUM(freight) OVER so_far AS freight_to_date
+FROM delivered WINDOW so_far AS (PARTITION BY VendorNumber, month ORDER BY delivery)
+"""

@@ -63,34 +63,47 @@ def _matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]
     return sorted(status.getPath().toString() for status in found or [])
 
 
-def load_directory(spark: SparkSession, folder: str, pattern: str = "*.csv", prefix: str = "",
+def csv_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> dict[str, str]:
+    """CSV files, or folders of part files, by the name of their table; fails without any."""
+    paths = _matching_paths(spark, folder, pattern)
+    if not paths:
+        raise FileNotFoundError(f"no files matching {pattern} under {folder}")
+    return {path.rstrip("/").rsplit("/", 1)[-1].rsplit(".", 1)[0].lower(): path for path in paths}
+
+
+def qualified(spark: SparkSession, table: str, database: str | None) -> str:
+    """``table`` in ``database``, which is created where it is missing."""
+    if database is None:
+        return table
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return f"{database}.{table}"
+
+
+def load_directory(spark: SparkSession, folder: str, pattern: str = "*.csv", database: str | None = None,
                    multiline: bool = True, schemas: Mapping[str, T.StructType] = RAW_SCHEMAS) -> dict[str, DataFrame]:
     """Load every headed CSV of ``folder`` matching ``pattern`` into a catalog
     table named by its stem, replacing an earlier one, and return the tables.
 
     A CSV is a file or a folder of part files.  Tables in ``schemas`` get their
-    declared types, and their files are split among tasks.  Types of other
-    columns are found from all their values; turn ``multiline`` off for large files without
-    line breaks inside fields, so that they are split as well.  Fails when the
-    folder is missing or holds no match."""
-    paths = _matching_paths(spark, folder, pattern)
-    if not paths:
-        raise FileNotFoundError(f"no files matching {pattern} under {folder}")
+    declared types; a value that does not fit fails the load.  Types of other
+    columns are found from all their values.  ``database`` is created where it is
+    missing.  Text may hold line breaks, for which a file is read by one task;
+    turn ``multiline`` off for large files without any, so that they are split.
+    Fails when the folder is missing or holds no match."""
     tables = {}
-    for path in paths:
-        stem = path.rstrip("/").rsplit("/", 1)[-1].rsplit(".", 1)[0].lower()
+    for stem, path in csv_files(spark, folder, pattern).items():
         if stem in schemas:
-            rows = csv_scan(spark, path, schemas[stem], multiline=False)
+            rows = csv_scan(spark, path, schemas[stem], multiline=multiline)
         else:
             rows = typed_by_values(csv_scan(spark, path, multiline=multiline))
-        tables[stem] = replace_table(rows, prefix + stem)
+        tables[stem] = replace_table(rows, qualified(spark, stem, database))
     return tables
 
 
-def ingest_directory(spark: SparkSession, folder: str, pattern: str = "*.csv", prefix: str = "",
+def ingest_directory(spark: SparkSession, folder: str, pattern: str = "*.csv", database: str | None = None,
                      multiline: bool = True) -> DataFrame:
     """``load_directory``, reporting the rows of each table."""
-    return table_census(load_directory(spark, folder, pattern, prefix, multiline))
+    return table_census(load_directory(spark, folder, pattern, database, multiline))
 
 
 def column_report(tables: Mapping[str, DataFrame]) -> DataFrame:

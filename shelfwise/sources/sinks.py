@@ -11,11 +11,12 @@ from shelfwise.sources.tables import csv_scan
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """Where a table of the current database keeps its files: the folder a
-    managed table would use inside the warehouse."""
+    """Where a table keeps its files: the folder that a managed table would use
+    inside the warehouse.  ``name`` may start with a database."""
     warehouse = (spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse").rstrip("/")
-    database = spark.catalog.currentDatabase()
-    return f"{warehouse}/{name}" if database == "default" else f"{warehouse}/{database}.db/{name}"
+    database, _, table = name.rpartition(".")
+    database = database or spark.catalog.currentDatabase()
+    return f"{warehouse}/{table}" if database == "default" else f"{warehouse}/{database}.db/{table}"
 
 
 def replace_table(df: DataFrame, name: str) -> DataFrame:
@@ -31,6 +32,20 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def declare_table(spark: SparkSession, name: str, schema: T.StructType, partition: str | None = None) -> DataFrame:
+    """The catalog table ``name``, created where it is missing.  Rows that an
+    earlier session left at its location are found again."""
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        by = f" PARTITIONED BY (`{partition}`)" if partition else ""
+        folder = spark._jvm.org.apache.hadoop.fs.Path(table_location(spark, name))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{by} LOCATION '{table_location(spark, name)}'")
+        if partition:
+            spark.catalog.recoverPartitions(name)
+    return spark.table(name)
+
+
 def csv_export(df: DataFrame, path: str, order: Sequence[Column] | None = None) -> str:
     """Overwrite ``path`` with headed, UTF-8 CSV part files of ``df``.
 

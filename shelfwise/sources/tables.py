@@ -42,10 +42,10 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One raw table from ``data_dir`` under its declared schema.  ``fmt``
-    is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``, headed)."""
+    is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``, headed, with
+    line breaks inside text allowed)."""
     if fmt == "csv":
-        # Raw exports are large and hold no line breaks inside fields.
-        return csv_scan(spark, f"{str(data_dir).rstrip('/')}/{name}.csv", RAW_SCHEMAS[name], multiline=False)
+        return csv_scan(spark, f"{str(data_dir).rstrip('/')}/{name}.csv", RAW_SCHEMAS[name])
     return conform(spark.read.parquet(table_path(data_dir, name)), RAW_SCHEMAS[name])
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import source_tag, state_root
 from shelfwise.schemas import RAW_SCHEMAS
+from shelfwise.sources.sinks import declare_table, replace_table
 from shelfwise.sources.tables import table_path
 
 
@@ -27,22 +28,27 @@ def sales_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def _run(query) -> None:
+def finished(query, name: str) -> DataFrame:
+    """The table ``name`` once ``query``, which fills it, has ended."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    spark = SparkSession.active()
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
-def append_rows(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True):
-    """Append arriving rows as Parquet files under ``path`` exactly once.
-    The file sink commits each micro-batch in its metadata log together with
-    the source offsets in ``checkpoint``; readers of ``path`` see only
-    committed files, and a restart resumes after the last committed batch."""
-    writer = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .option("path", path).outputMode("append"))
+def append_rows(stream: DataFrame, name: str, checkpoint: str, available_now: bool = True):
+    """Append arriving rows to the catalog table ``name`` exactly once.
+
+    The file sink commits each micro-batch together with the source offsets in
+    ``checkpoint``; readers of the table see only committed files, and a restart
+    resumes after the last committed batch."""
+    declare_table(stream.sparkSession, name, stream.schema)
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return writer.toTable(name)
 
 
 def vendor_brand_totals(stream: DataFrame) -> DataFrame:
@@ -55,72 +61,14 @@ def vendor_brand_totals(stream: DataFrame) -> DataFrame:
         F.sum("ExciseTax").alias("TotalExciseTax"))
 
 
-class TotalsLog:
-    """Running totals kept as a log of the rows each micro-batch changed.
-
-    Micro-batch ``e`` writes only its changed keys (with their new totals)
-    to ``changes/epoch=<e>/`` and then records ``e`` in a commit log; every
-    ``snapshot_every`` batches the merged state is also written as a
-    snapshot, which bounds what a reader has to merge.  Readers take, per
-    key, the row of the latest committed epoch.  A replayed batch rewrites
-    only its own epoch folder, so delivery stays exactly once."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], snapshot_every: int = 50):
-        self.spark, self.root, self.keys, self.snapshot_every = spark, root.rstrip("/"), keys, snapshot_every
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-
-    def _state(self) -> tuple[int | None, int | None]:
-        """(last committed epoch, last committed snapshot epoch)."""
-        commits = self._commits()
-        if commits is None:
-            return None, None
-        row = commits.agg(F.max("epoch"), F.max(F.when(F.col("snapshot"), F.col("epoch")))).collect()[0]
-        return row[0], row[1]
-
-    def _merged(self, upto: int, snapshot: int | None) -> DataFrame:
-        parts = []
-        if snapshot is not None:
-            parts.append(self.spark.read.parquet(f"{self.root}/snapshots/epoch={snapshot}")
-                         .withColumn("epoch", F.lit(snapshot)))
-        changes = self.spark.read.parquet(f"{self.root}/changes")
-        low = -1 if snapshot is None else snapshot
-        parts.append(changes.where((F.col("epoch") > low) & (F.col("epoch") <= upto)))
-        log = parts[0]
-        for part in parts[1:]:
-            log = log.unionByName(part)
-        values = [c for c in log.columns if c not in self.keys and c != "epoch"]
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-    def write(self, changed: DataFrame, epoch: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{self.root}/changes/epoch={epoch}")
-        snapshot = bool(self.snapshot_every) and (epoch + 1) % self.snapshot_every == 0
-        if snapshot:
-            _, previous = self._state()
-            self._merged(epoch, previous).write.mode("overwrite").parquet(f"{self.root}/snapshots/epoch={epoch}")
-        self.spark.range(1).select(F.lit(epoch).cast("long").alias("epoch"), F.lit(snapshot).alias("snapshot")) \
-            .write.mode("append").parquet(f"{self.root}/_commits")
-
-    def read(self, schema: str) -> DataFrame:
-        last, snapshot = self._state()
-        if last is None:
-            return self.spark.createDataFrame([], schema)
-        return self._merged(last, snapshot)
-
-
-def publish_totals(totals: DataFrame, table: TotalsLog, checkpoint: str, available_now: bool = True):
-    """Keep ``table`` current with the running totals.  Aggregation state
-    lives in the checkpoint (restartable); in update mode each micro-batch
-    carries only the keys whose totals changed, and only those are written."""
-    writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, epoch: table.write(batch, epoch))
+def publish_totals(totals: DataFrame, name: str, checkpoint: str, available_now: bool = True):
+    """Keep the catalog table ``name`` equal to the running totals.
+
+    Aggregation state lives in the checkpoint, so a restart goes on from there.
+    Each micro-batch replaces the table by all totals; these are as many as
+    there are groups, not facts, and a repeated batch writes the same rows."""
+    declare_table(totals.sparkSession, name, totals.schema)
+    writer = (totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _: replace_table(batch, name))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -139,10 +87,10 @@ def daily_brand_sales(stream: DataFrame, lateness: str = "7 days") -> DataFrame:
             .select(F.col("_day.start").cast("date").alias("SalesDate"), "Brand", "units", "dollars", "rows"))
 
 
-def _locations(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    """Output folder and checkpoint folder of one job over one input."""
-    base = f"{state_root(spark)}/{source_tag(data_dir)}/{name}"
-    return f"{base}/data", f"{base}/checkpoint"
+def _table_and_checkpoint(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Output table and checkpoint folder of one job over one input."""
+    tag = source_tag(data_dir)
+    return f"{name}_{tag}", f"{state_root(spark)}/{tag}/{name}"
 
 
 def _is_folder(spark: SparkSession, location: str) -> bool:
@@ -162,26 +110,18 @@ def _raw_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the sales files of ``data_dir`` to a sales table exactly once
     and return the table."""
-    path, checkpoint = _locations(spark, data_dir, "sales_ingest")
-    _run(append_rows(_raw_sales_stream(spark, data_dir), path, checkpoint))
-    return spark.read.schema(RAW_SCHEMAS["store_sales"]).parquet(path)
-
-
-_TOTALS_SCHEMA = ("VendorNo bigint, Brand bigint, TotalSalesQuantity bigint, TotalSalesDollars decimal(28,2), "
-                  "TotalSalesPrice decimal(28,2), TotalExciseTax decimal(28,2)")
+    name, checkpoint = _table_and_checkpoint(spark, data_dir, "arrived_sales")
+    return finished(append_rows(_raw_sales_stream(spark, data_dir), name, checkpoint), name)
 
 
 def streaming_vendor_brand_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sales totals per vendor and brand, kept current from the
     sales stream; returns the current totals."""
-    path, checkpoint = _locations(spark, data_dir, "vendor_brand_sales")
-    table = TotalsLog(spark, path, ["VendorNo", "Brand"])
-    _run(publish_totals(vendor_brand_totals(_raw_sales_stream(spark, data_dir)), table, checkpoint))
-    return table.read(_TOTALS_SCHEMA)
+    name, checkpoint = _table_and_checkpoint(spark, data_dir, "vendor_brand_sales")
+    return finished(publish_totals(vendor_brand_totals(_raw_sales_stream(spark, data_dir)), name, checkpoint), name)
 
 
 def streaming_daily_brand_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed days of per-brand daily sales from the sales stream."""
-    path, checkpoint = _locations(spark, data_dir, "daily_brand_sales")
-    _run(append_rows(daily_brand_sales(_raw_sales_stream(spark, data_dir)), path, checkpoint))
-    return spark.read.parquet(path)
+    name, checkpoint = _table_and_checkpoint(spark, data_dir, "daily_brand_sales")
+    return finished(append_rows(daily_brand_sales(_raw_sales_stream(spark, data_dir)), name, checkpoint), name)

@@ -41,7 +41,7 @@ def test_ingest_directory_and_sql_file(spark, tmp_path):
     (folder / "alpha.csv").write_text('k,v\n1,"a, with comma"\n2,b\n', encoding="utf-8")
     (folder / "beta.csv").write_text("k,v\n3,c\n", encoding="utf-8")
     (folder / "notes.txt").write_text("not a table\n", encoding="utf-8")
-    counts = {r.table_name: r.row_count for r in ingest_directory(spark, str(folder), prefix="dir_").collect()}
+    counts = {r.table_name: r.row_count for r in ingest_directory(spark, str(folder), database="delivered").collect()}
     assert counts == {"alpha": 2, "beta": 1}
     assert spark.table("dir_alpha").orderBy("k").collect()[0].v == "a, with comma"
     sql_file = tmp_path / "query.sql"
@@ -60,7 +60,7 @@ def test_types_are_found_from_all_values(spark, tmp_path):
     lines = [",".join(names), *[",".join(r) for r in rows]]
     (tmp_path / "edges.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
     got = {r.column_name: (r.column_type, r.row_count, r.value_count)
-           for r in column_report(load_directory(spark, str(tmp_path), prefix="typed_")).collect()}
+           for r in column_report(load_directory(spark, str(tmp_path), database="typed")).collect()}
     assert got == {"whole": ("bigint", 3, 2), "number": ("double", 3, 3), "day": ("date", 3, 2),
                    "padded": ("string", 3, 3), "mixed": ("string", 3, 3), "empty": ("string", 3, 0),
                    "large": ("double", 3, 3)}

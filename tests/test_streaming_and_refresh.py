@@ -12,10 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows, spark_rows
+from helpers import assert_same_rows, duck, spark_rows
 from shelfwise.operators import summary as S
 from shelfwise.plans import refresh
-from shelfwise.schemas import RAW_SCHEMAS
 from shelfwise.sources.tables import read_raw, read_tables
 from shelfwise.streaming import sales as streams
 
@@ -37,16 +36,18 @@ def _land(folder, name, frame: pd.DataFrame, schema, arrival: int | None = None)
 def test_ingest_appends_each_file_once(spark, data_root, tmp_path):
     sales = _sales(data_root)
     schema = pq.read_schema(data_root / "sf0.001" / "store_sales.parquet")
-    landing, out, ckpt = tmp_path / "landing", str(tmp_path / "table"), str(tmp_path / "ckpt")
+    landing, out, ckpt = tmp_path / "landing", "landed_sales", str(tmp_path / "ckpt")
     parts = [sales.iloc[i::3] for i in range(3)]
     _land(landing, "part0", parts[0], schema)
-    streams._run(streams.append_rows(streams.sales_stream(spark, str(landing)), out, ckpt))
-    assert spark.read.parquet(out).count() == len(parts[0])
+    streams.finished(streams.append_rows(streams.sales_stream(spark, str(landing)), out, ckpt), out)
+    assert spark.table(out).count() == len(parts[0])
     _land(landing, "part1", parts[1], schema)
     _land(landing, "part2", parts[2], schema)
     for _ in range(2):  # the second run finds nothing new
-        streams._run(streams.append_rows(streams.sales_stream(spark, str(landing)), out, ckpt))
-    stored = spark.read.schema(RAW_SCHEMAS["store_sales"]).parquet(out)
+        streams.finished(streams.append_rows(streams.sales_stream(spark, str(landing)), out, ckpt), out)
+    spark.sql(f"DROP TABLE {out}")  # a later session starts with an empty catalog
+    streams.finished(streams.append_rows(streams.sales_stream(spark, str(landing)), out, ckpt), out)
+    stored = spark.table(out)
     raw = read_raw(spark, str(data_root / "sf0.001"), "store_sales")
     assert stored.count() == len(sales)
     assert stored.exceptAll(raw).count() == 0 and raw.exceptAll(stored).count() == 0
@@ -56,13 +57,13 @@ def test_running_totals_equal_batch_totals(spark, data_root, tmp_path):
     sales = _sales(data_root)
     schema = pq.read_schema(data_root / "sf0.001" / "store_sales.parquet")
     landing = tmp_path / "landing"
-    table = streams.TotalsLog(spark, str(tmp_path / "totals"), ["VendorNo", "Brand"], snapshot_every=2)
     for i in range(3):
         _land(landing, f"part{i}", sales.iloc[i::3], schema, arrival=i)
         stream = streams.sales_stream(spark, str(landing), max_files_per_trigger=1)
-        streams._run(streams.publish_totals(streams.vendor_brand_totals(stream), table, str(tmp_path / "ckpt")))
+        totals = streams.finished(
+            streams.publish_totals(streams.vendor_brand_totals(stream), "running_totals", str(tmp_path / "ckpt")), "running_totals")
     expected = S.sales_summary(read_raw(spark, str(data_root / "sf0.001"), "store_sales"))
-    assert_same_rows(spark_rows(table.read(streams._TOTALS_SCHEMA)), spark_rows(expected))
+    assert_same_rows(spark_rows(totals), spark_rows(expected))
 
 
 def test_daily_sales_drop_rows_past_the_lateness_allowance(spark, data_root, tmp_path):
@@ -77,36 +78,62 @@ def test_daily_sales_drop_rows_past_the_lateness_allowance(spark, data_root, tmp
     _land(landing, "b_on_time", on_time.iloc[len(on_time) // 2:], schema, arrival=2)
     _land(landing, "c_late", late, schema, arrival=3)
     stream = streams.sales_stream(spark, str(landing), max_files_per_trigger=1)
-    out = str(tmp_path / "daily")
-    streams._run(streams.append_rows(streams.daily_brand_sales(stream, "7 days"), out, str(tmp_path / "ckpt")))
-    daily = spark.read.parquet(out)
+    out = "daily_sales"
+    daily = streams.finished(streams.append_rows(streams.daily_brand_sales(stream, "7 days"), out, str(tmp_path / "ckpt")), out)
     assert daily.where(F.col("SalesDate") == F.lit("2025-01-10").cast("date")).count() == 0
     closed = daily.where(F.col("SalesDate") == F.lit("2025-06-02").cast("date")).agg(F.sum("rows")).collect()[0][0]
     assert closed == int((on_time["SalesDate"] == dt.date(2025, 6, 2)).sum())
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_refresh_equals_full_rebuild_and_resumes(spark, data_root, tmp_path, folder):
-    data_dir = str(data_root / folder)
-    state = str(tmp_path / "state")
-    refresh.refresh_summary(spark, data_dir, state, batches=tuple(range(1, 6)))  # stops after May
-    merged = refresh.refresh_summary(spark, data_dir, state)
-    t = read_tables(spark, data_dir, ("purchases", "purchase_prices", "store_sales", "vendor_invoice"))
-    full = S.vendor_sales_summary(t["purchases"], t["purchase_prices"], t["store_sales"], t["vendor_invoice"])
-    assert_same_rows(spark_rows(merged), spark_rows(full))
-    again = refresh.refresh_summary(spark, data_dir, state)
-    assert_same_rows(spark_rows(again), spark_rows(full))
-    assert refresh.SummaryState(spark, state).committed() == list(range(1, 13))
-
-
-def test_batch_ranges_match_months(spark):
-    rows = [(None,)] + [(dt.date(2024, 12, 20) + dt.timedelta(days=i),) for i in range(0, 420, 3)]
-    df = spark.createDataFrame(rows, "d date")
-    labelled = df.select("d", refresh.batch_month("d").alias("m")).collect()
-    for batch in refresh.BATCHES:
-        picked = sorted((r.d is None, r.d) for r in df.where(refresh.batch_filter("d", batch)).collect())
-        want = sorted((r.d is None, r.d) for r in labelled if r.m == batch)
-        assert picked == want, batch
+FACTS = ("purchases", "purchase_prices", "store_sales", "vendor_invoice")
+
+
+def _rebuilt(tables: dict) -> list[dict]:
+    return spark_rows(S.vendor_sales_summary(*(tables[name] for name in FACTS)))
+
+
+def _refreshed(tables: dict, name: str) -> list[dict]:
+    return spark_rows(refresh.refresh_summary(*(tables[t] for t in FACTS), name))
+
+
+def test_refresh_follows_months_late_rows_and_the_next_year(spark, data_root):
+    full = read_tables(spark, str(data_root / "sf0.001"), FACTS)
+    dates = {"purchases": "PODate", "store_sales": "SalesDate", "vendor_invoice": "PODate"}
+    until_may = {t: df.where(F.col(dates[t]) < "2025-06-01") if t in dates else df for t, df in full.items()}
+    assert_same_rows(_refreshed(until_may, "followed"), _rebuilt(until_may))
+    assert_same_rows(_refreshed(full, "followed"), _rebuilt(full))
+    sums = refresh.summary_sums(full["purchases"], full["store_sales"], full["vendor_invoice"], "followed")
+    assert [s.changed() for s in sums] == [{}, {}, {}]
+
+    # Made-up late and next-year rows: copies of present ones with other dates.
+    late = full["purchases"].limit(50).withColumn("PODate", F.lit(dt.date(2025, 2, 3)))
+    next_year = full["purchases"].limit(20).withColumn("PODate", F.lit(dt.date(2026, 1, 5)))
+    undated = full["store_sales"].limit(5).withColumn("SalesDate", F.lit(None).cast("date"))
+    more = {**full, "purchases": full["purchases"].unionByName(late).unionByName(next_year),
+            "store_sales": full["store_sales"].unionByName(undated)}
+    changed = [list(s.changed()) for s in refresh.summary_sums(more["purchases"], more["store_sales"], more["vendor_invoice"], "followed")]
+    assert changed == [["2025-02", "2026-01"], ["undated"], []]
+    assert_same_rows(_refreshed(more, "followed"), _rebuilt(more))
+    assert_same_rows(_refreshed(full, "followed"), _rebuilt(full))  # withdrawn again
+
+
+def test_a_stopped_refresh_goes_on_in_a_new_session(spark, data_root):
+    full = read_tables(spark, str(data_root / "odd"), FACTS)
+    purchases = refresh.summary_sums(full["purchases"], full["store_sales"], full["vendor_invoice"], "stopped")[0]
+    for month, fingerprint in list(purchases.changed().items())[:3]:
+        purchases.merge(month, fingerprint)
+    spark.sql("DROP TABLE stopped_purchases")
+    assert len(purchases.changed()) == 9
+    assert_same_rows(_refreshed(full, "stopped"), _rebuilt(full))
+
+
+def test_late_deliveries_add_up_to_the_totals(spark, data_root):
+    data_dir = str(data_root / "odd")
+    t = read_tables(spark, data_dir, ("purchases", "vendor_invoice"))
+    early = t["purchases"].where("ReceivingDate < '2025-07-01'")
+    refresh.arrival_totals(early, t["vendor_invoice"], "arrivals")
+    found = spark_rows(refresh.arrival_totals(t["purchases"], t["vendor_invoice"], "arrivals"))
+    assert_same_rows(found, duck(refresh.LATE_ARRIVAL_TOTALS_SQL, data_dir))
 
 
 @pytest.mark.parametrize("job", [streams.incremental_sales_ingest, streams.streaming_vendor_brand_sales,
