@@ -8,6 +8,9 @@ extracts.  Outputs of a job that writes go under
 
 from __future__ import annotations
 
+from functools import reduce
+from pathlib import Path
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +27,15 @@ from shelfwise.operators import inventory as V
 from shelfwise.operators import measures as M
 from shelfwise.operators import procurement as B
 from shelfwise.operators import profiling as P
+from shelfwise.operators import profitability as N
 from shelfwise.operators import quality as Q
+from shelfwise.operators import slices as L
+from shelfwise.operators import stock as K
 from shelfwise.operators import summary as S
 from shelfwise.operators import trends as T
 from shelfwise.schemas import DASHBOARD_LOAD_TYPES, RAW_TABLES, SUMMARY_COLUMNS, SUMMARY_NUMERIC_COLUMNS
-from shelfwise.sources.catalog import ingest_raw_tables as _ingest, table_census as _census
+from shelfwise.operators.cleaning import preview, round_columns, select_numeric
+from shelfwise.sources.catalog import ingest_raw_tables as _ingest, run_sql, table_census as _census
 from shelfwise.sources.sinks import csv_export, replace_table, table_location, typed_csv_load
 from shelfwise.sources.tables import csv_scan, read_raw, read_tables
 
@@ -385,7 +392,7 @@ def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.describe_numeric(_summary(spark, data_dir, materialize=True), SUMMARY_NUMERIC_COLUMNS)
+    return P.describe_numeric(select_numeric(_summary(spark, data_dir, materialize=True)))
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -592,3 +599,52 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in counts[1:]:
         result = result.unionByName(part)
     return result
+
+
+# ---------------------------------------------------------------- slices, profit and stock
+
+def dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.dashboard_slices(read_raw(spark, data_dir, "purchases"), read_raw(spark, data_dir, "store_sales"))
+
+
+def net_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.net_profitability(*[read_raw(spark, data_dir, t) for t in ("purchases", "store_sales", "vendor_invoice")])
+
+
+def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.summary_reconciliation(_summary(spark, data_dir), read_raw(spark, data_dir, "purchases"), read_raw(spark, data_dir, "store_sales"))
+
+
+def closing_stock_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.closing_stock_cost(read_raw(spark, data_dir, "purchases"), read_raw(spark, data_dir, "end_inventory"), YEAR_END)
+
+
+def stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers that cover 30 days of the demand of the last 90."""
+    return K.stock_transfers(read_raw(spark, data_dir, "store_sales"), read_raw(spark, data_dir, "end_inventory"), "2025-10-03", YEAR_END)
+
+
+def vendor_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.vendor_delivery_times(read_raw(spark, data_dir, "purchases"))
+
+
+def report_from_sql(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """The result of the SQL file ``path`` over the raw tables and the summary,
+    which are stored in the catalog first; fractions are rounded to two places."""
+    if not Path(path).is_file():
+        raise FileNotFoundError(path)
+    _ingest(spark, data_dir)
+    replace_table(_summary(spark, data_dir), SUMMARY_TABLE)
+    return round_columns(run_sql(spark, Path(path).read_text(encoding="utf-8")))
+
+
+def sql_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendors by the value of their closing stock, as the SQL file states it."""
+    return report_from_sql(spark, data_dir, str(Path(__file__).parent / "reports" / "overstocked_vendors.sql"))
+
+
+def raw_table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of each raw table, in the order of its columns, as JSON."""
+    return reduce(DataFrame.unionByName, [
+        preview(rows, 5, rows.columns).select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("record"))
+        for name, rows in read_tables(spark, data_dir).items()])
