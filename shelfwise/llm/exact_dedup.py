@@ -61,17 +61,21 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def with_row_key(docs: DataFrame, id_col: str, text_col: str, others: Sequence[str] = ()) -> DataFrame:
-    """``docs`` with ``_row``, made of the id, a digest of the text and the
-    columns ``others``.  Rows with one key are copies; a shared or missing id
-    alone does not make them so."""
-    text = F.sha2(F.col(text_col).cast("string"), 256)
-    return docs.withColumn("_row", F.struct(F.col(id_col).alias("id"), text.alias("text"),
-                                            *[F.col(c).alias(f"other_{i}") for i, c in enumerate(others)]))
+    """The rows of ``docs`` as ``_values``, with their text as ``_text``, the
+    columns ``others`` as ``_other_0`` and so on, and ``_row``, which is made of
+    the id, a digest of the text and these columns.
+
+    Rows with one key are copies; a shared or missing id alone does not make them
+    so.  Whatever ``docs`` calls its columns, ``_values.*`` gives them back."""
+    held = [F.col(f"`{c}`").alias(f"_other_{i}") for i, c in enumerate(others)]
+    text = F.col(f"`{text_col}`").cast("string")
+    return docs.select(F.struct("*").alias("_values"), text.alias("_text"),
+                       F.struct(F.col(f"`{id_col}`").alias("id"), F.sha2(text, 256).alias("text"), *held).alias("_row"), *held)
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns: one of each set
     of equal texts, whether or not ids are repeated or missing."""
     keyed = with_row_key(docs, id_col, text_col)
-    dropped = duplicate_groups(keyed, "_row", text_col).where(~F.col("kept")).select(F.col("doc_id").alias("_row")).distinct()
-    return keyed.join(dropped, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
+    dropped = duplicate_groups(keyed, "_row", "_text").where(~F.col("kept")).select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(dropped, "_row", "left_anti").dropDuplicates(["_row"]).select("_values.*")

@@ -6,11 +6,11 @@ source of weight w may start at floor(k / w) and is due at ceil((k + 1) / w);
 always running the released block that is due first keeps every source within
 less than one block of its share at any time.  Weights are rounded to whole
 quotas of a period, so the schedule of one period, made on the driver, repeats
-for a corpus of any size."""
+for a corpus of any size.  A source that has run out leaves its slots unused, and
+those of the others keep their proportions."""
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from heapq import heappop, heappush
 
@@ -22,6 +22,8 @@ from shelfwise.llm.positions import numbered
 
 PERIOD = 4096
 BLOCK_ROWS = 64
+#: Up to so many sources, their slots (16 numbers each) are broadcast.
+MOST_BROADCAST = 100_000
 # Exponent applied to the sources' own shares when no target weights are given:
 # below 1, small sources weigh more than their size.
 SMOOTHING = 0.7
@@ -40,9 +42,8 @@ def whole_quotas(weights: Mapping[str, float], period: int) -> dict[str, int]:
     return quotas
 
 
-def fair_slots(quotas: Mapping[str, int], blocks: Mapping[str, int] | None = None) -> dict[str, list[int]]:
-    """The slots of each source's blocks in one period of sum(quotas) slots, or
-    up to the slot for which a source has no more of its ``blocks``."""
+def fair_slots(quotas: Mapping[str, int]) -> dict[str, list[int]]:
+    """The slots of each source's blocks in one period of sum(quotas) slots."""
     period = sum(quotas.values())
     waiting = [(0, source) for source in sorted(quotas)]  # release and source of each next block
     ready: list[tuple[int, str]] = []
@@ -53,43 +54,33 @@ def fair_slots(quotas: Mapping[str, int], blocks: Mapping[str, int] | None = Non
             heappush(ready, (-(-(len(slots[source]) + 1) * period // quotas[source]), source))
         source = heappop(ready)[1]
         own = slots[source]
-        if blocks is not None and len(own) == blocks[source]:
-            break
         own.append(slot)
         if len(own) < quotas[source]:
             heappush(waiting, (len(own) * period // quotas[source], source))
     return slots
 
 
-def _period_for(sources: int) -> int:
-    return max(PERIOD, 16 * sources)
+def mixing_plan(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[tuple[str, int, int, int, list[int]]]:
+    """(source, first slot, period, end of the target phase, slots) of each source.
 
-
-def mixing_plan(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[tuple[str, str, int, int, int, int, list[int]]]:
-    """(source, phase, first block, end block, first slot, period, slots) of
-    schedules that together place all ``blocks``.
-
-    Each schedule ends where a source runs out; the next one gives the others
-    their weights again.  Sources without a weight follow by their size."""
+    Block n of a source has the (n modulo their number)th of its slots, one
+    period later for each time it has used them all.  The target phase ends where
+    the first source runs out.  Sources without a weight follow after the others,
+    by their size, and have no target phase."""
     plan, begin = [], 0
-    done = dict.fromkeys(blocks, 0)
-    for phase, shares in (("target", {s: w for s, w in weights.items() if w > 0 and blocks.get(s)}),
-                          ("rest", {s: float(n) for s, n in blocks.items() if n and not weights.get(s, 0) > 0})):
-        while shares:
-            left = {s: blocks[s] - done[s] for s in shares}
-            quotas = whole_quotas(shares, _period_for(len(shares)))
-            slots, period = fair_slots(quotas, left), sum(quotas.values())
-            if sum(map(len, slots.values())) < period:
-                length = sum(map(len, slots.values()))
-            else:
-                length = min(left[s] // q * period + slots[s][left[s] % q] for s, q in quotas.items())
-            for s, own in slots.items():
-                if n := length // period * quotas[s] + bisect_left(own, length % period):
-                    plan.append((s, phase, done[s], done[s] + n, begin, period, own))
-                    done[s] += n
-            begin += length
-            shares = {s: w for s, w in shares.items() if done[s] < blocks[s]}
-            phase = "remaining" if phase == "target" else phase
+    named = {s: w for s, w in weights.items() if w > 0 and blocks.get(s)}
+    for shares in (named, {s: float(n) for s, n in blocks.items() if n and s not in named}):
+        if not shares:
+            continue
+        quotas = whole_quotas(shares, max(PERIOD, 16 * len(shares)))
+        slots, period, start = fair_slots(quotas), sum(quotas.values()), begin
+
+        def slot(source: str, block: int) -> int:
+            return start + block // quotas[source] * period + slots[source][block % quotas[source]]
+
+        until = min(slot(s, blocks[s]) for s in shares) if shares is named else -1
+        plan += [(s, start, period, until, slots[s]) for s in shares]
+        begin = max(slot(s, blocks[s] - 1) for s in shares) + 1
     return plan
 
 
@@ -101,22 +92,21 @@ def _placed(rows: DataFrame, weights: Mapping[str, float] | None, block_rows: in
         weights = {s: n ** SMOOTHING for s, n in counts.items()}
     schedule = rows.sparkSession.createDataFrame(
         mixing_plan({s: -(-n // block_rows) for s, n in counts.items()}, weights),
-        "_source string, phase string, _from long, _to long, _begin long, _period long, _slots array<int>")
+        "_source string, _begin long, _period long, _until long, _slots array<int>")
+    if len(counts) <= MOST_BROADCAST:
+        schedule = F.broadcast(schedule)
 
     placed = (numbered(rows, ["_source"], key, sum(counts.values()), "_position")
               .withColumn("block", F.floor(F.col("_position") / block_rows))
               .withColumn("place", (F.col("_position") % block_rows).cast("int")))
-    nth = F.col("block") - F.col("_from")
-    # A schedule that ends within its first period has fewer slots than its quota.
     quota = F.size("_slots")
-    slot = F.col("_begin") + F.floor(nth / quota) * F.col("_period") + F.get("_slots", (nth % quota).cast("int"))
-    return (placed.join(F.broadcast(schedule), "_source")
-            .where((F.col("block") >= F.col("_from")) & (F.col("block") < F.col("_to")))
-            .withColumn("slot", slot))
+    slot = F.col("_begin") + F.floor(F.col("block") / quota) * F.col("_period") + F.get("_slots", (F.col("block") % quota).cast("int"))
+    phase = F.when(F.col("_until") < 0, "rest").when(F.col("slot") < F.col("_until"), "target").otherwise("remaining")
+    return placed.join(schedule, "_source").withColumn("slot", slot).withColumn("phase", phase)
 
 
 def _source(source_col: str) -> Column:
-    return F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("_source")
+    return F.coalesce(F.col(f"`{source_col}`").cast("string"), F.lit("")).alias("_source")
 
 
 def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, block_rows: int = BLOCK_ROWS,
@@ -126,12 +116,11 @@ def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     Sorting by (slot, place) gives the mix.  ``weights`` maps sources to
     positive target weights.  ``phase`` is "target" while all of them have
     documents.  When one runs out, the others go on by their weights, as
-    "remaining", so that no document is dropped or repeated.  Sources that
+    "remaining", so that no document is dropped or repeated; slots then have gaps.  Sources that
     ``weights`` does not name follow at the end, as "rest", by size.  Without
     ``weights`` the sources' shares of the rows, raised to ``SMOOTHING``, are
-    the target.  A null source is the source "".  The driver holds at most one
-    entry per block, and per source and period slot.  An empty table gives an
-    empty result.
+    the target.  A null source is the source "".  The driver holds one row
+    per source and the slots of one period.  An empty table gives an empty result.
     """
     rows = checkpointed(docs.select(F.col(id_col).alias("doc_id"), _source(source_col)))
     return _placed(rows, weights, block_rows, ["doc_id"]).select(
@@ -143,6 +132,8 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_rows:
     """All rows of ``docs`` with all their columns, in mixed order: written as
     files, reading them one after the other gives the mix.  Rows may share an
     id or have none."""
-    rows = docs.select("*", _source(source_col), F.xxhash64(*docs.columns).alias("_content"))
-    return (_placed(rows, weights, block_rows, [id_col, "_content"])
-            .repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(docs.columns))
+    values = [F.to_json(F.struct(F.col(f"`{f.name}`"))) if "map<" in f.dataType.simpleString() else F.col(f"`{f.name}`")
+              for f in docs.schema.fields]
+    rows = docs.select(F.struct("*").alias("_values"), _source(source_col), F.col(f"`{id_col}`").alias("_id"), F.xxhash64(*values).alias("_content"))
+    return (_placed(rows, weights, block_rows, ["_id", "_content"])
+            .repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select("_values.*"))

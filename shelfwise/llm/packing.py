@@ -191,12 +191,13 @@ def in_order(pieces: DataFrame, plan: list[tuple[tuple[int, ...], int]]) -> Data
     The repeats of every pattern are spread evenly over that order, pieces of
     one length take that length's places from first to last, and sequences are
     numbered by the mean position of their pieces."""
-    runs = [(n, first, min(first + REPEATS_AT_ONCE, repeats), repeats, n * GOLDEN % 1,
-             [(length, sum(lengths[:i])) for i, length in enumerate(lengths)])
-            for n, (lengths, repeats) in enumerate(plan) for first in range(0, repeats, REPEATS_AT_ONCE)]
+    patterns = [(n, repeats, n * GOLDEN % 1, [(length, sum(lengths[:i])) for i, length in enumerate(lengths)])
+                for n, (lengths, repeats) in enumerate(plan)]
+    at_once = F.lit(REPEATS_AT_ONCE).cast("long")
     places = (pieces.sparkSession.createDataFrame(
-        runs, "pattern int, first long, end long, repeats long, shift double, places array<struct<length: long, offset: long>>")
-        .withColumn("repeat", F.explode(F.sequence("first", F.col("end") - 1)))
+        patterns, "pattern int, repeats long, shift double, places array<struct<length: long, offset: long>>")
+        .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("repeats") - 1, at_once))).repartition("pattern", "first")
+        .withColumn("repeat", F.explode(F.sequence("first", F.least(F.col("first") + at_once, F.col("repeats")) - 1)))
         .select("pattern", "repeat", ((F.col("repeat") + F.col("shift")) / F.col("repeats")).alias("when"), F.inline("places")))
     places = with_positions(places, ["length"], [F.col(c) for c in ("when", "pattern", "repeat", "offset")]).drop("_before", "when")
     placed = with_positions(pieces, [], [F.col("at"), F.col("piece")]).withColumnRenamed("_index", "position").drop("_before", "at")

@@ -158,6 +158,6 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, site: Sequence[str] = (
     keyed = with_row_key(docs, id_col, text_col, site)
     marked = (keyed.select("_row", F.col("_row.id").alias("doc_id")).join(labels, "doc_id")
               .drop("doc_id").withColumnRenamed("_row", "doc_id").dropDuplicates(["doc_id"]))
-    rejected = (document_quality(keyed, marked, site, threshold, id_col="_row", text_col=text_col)
+    rejected = (document_quality(keyed, marked, [f"_other_{i}" for i in range(len(site))], threshold, id_col="_row", text_col="_text")
                 .where(~F.col("accepted")).select(F.col("doc_id").alias("_row")).distinct())
-    return keyed.join(rejected, "_row", "left_anti").select(docs.columns)
+    return keyed.join(rejected, "_row", "left_anti").select("_values.*")

@@ -146,31 +146,36 @@ def _passages(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans and
-    kept_sha256.
+    """One row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans,
+    kept_sha256 and kept_text.
 
     Every byte is removed that lies in a string of ``length`` UTF-8 bytes which
     also starts anywhere else in the corpus, the same text included; n_spans
     counts the maximal removed stretches and the digest is of the remaining
-    bytes.  A null text is an empty one; texts shorter than ``length`` stay as
-    they are.  Ids must be distinct and not null.  Strings are told apart by
-    hashes.
+    bytes.  ``kept_text`` is what remains, without the parts of characters that a
+    cut may leave.  A null text is an empty one; texts shorter than ``length``
+    stay as they are.  Rows may share an id or have none.  Strings are told apart
+    by hashes.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    all_runs = stored(passage_runs(texts, length))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    unclear = texts.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("id is null or n > 1")
+    # Rows with one id and one text are copies, which lose the same passages.
+    key = F.col("id") if unclear.isEmpty() else F.struct("id", F.xxhash64("text").alias("digest"))
+    texts = texts.withColumn("doc_id", key)
+    all_runs = stored(passage_runs(texts.select("doc_id", "text"), length))
     by_run = all_runs.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start", "size")).alias("first"))
     by_anchor = all_runs.groupBy("anchor").agg((F.min("run") != F.max("run")).alias("open")).where("open")
-    notable = stored(by_run.join(by_anchor, "anchor", "left").where("open or n > 1").select("run", "n", "first.*", "open"))
+    notable = stored(by_run.join(by_anchor, "anchor", "left").where("open or n > 1").select("anchor", "run", "n", "first.*", "open"))
 
     passages = _passages(texts, notable.where("open").select("doc_id", "run", "start", "size"), length)
     copies = F.count(F.lit(1)).over(Window.partitionBy("passage"))
     partly = (passages.withColumn("n", copies).where("again or n > 1")
               .groupBy("run").agg(F.collect_list("nth").alias("nth")))
-    repeated = (all_runs.join(notable.where("n > 1").select("run"), "run")
+    repeated = (all_runs.join(notable.where("n > 1").select("anchor", "run"), ["anchor", "run"])
                 .select("doc_id", "start", "size", F.lit(None).cast("array<smallint>").alias("nth"))
                 .unionByName(notable.where("n = 1 and open").join(partly, "run").select("doc_id", "start", "size", "nth")))
     listed = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "nth")).alias("runs"))
-    read = texts.join(listed, "doc_id", "left").select("doc_id", "text", "runs")
+    read = texts.join(listed, "doc_id", "left").select(F.col("id").alias("doc_id"), "text", "runs")
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,11 +189,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                     np.add.at(change, at + length, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 spans = np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)
-                out.append((len(data), int(gone.sum()), spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
-            n_bytes, removed, spans, digest = zip(*out) if out else ((),) * 4
+                kept = data[~gone].tobytes()
+                out.append((len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
+            n_bytes, removed, spans, digest, left = zip(*out) if out else ((),) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n_bytes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-                 pa.array(digest, pa.string())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                 pa.array(digest, pa.string()), pa.array(left, pa.string())],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
-    return read.mapInArrow(cleaned, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, "
-                                    "n_spans long, kept_sha256 string")
+    return read.mapInArrow(cleaned, f"doc_id {texts.schema['id'].dataType.simpleString()}, n_bytes long, n_removed long, "
+                                    "n_spans long, kept_sha256 string, kept_text string")

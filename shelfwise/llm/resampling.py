@@ -277,5 +277,6 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
     """The drawn rows of ``docs`` with all their columns.  Rows that repeat both
     id and text are drawn together."""
     keyed = with_row_key(docs, id_col, text_col)
-    drawn = draw_scores(keyed, target, percent, least_words, seed, id_col, text_col, keep=["_row"]).where("rank is not null")
-    return keyed.join(drawn.select("_row").distinct(), "_row", "left_semi").select(docs.columns)
+    texts = target.select(F.col(f"`{text_col}`").alias("_text"))
+    drawn = draw_scores(keyed, texts, percent, least_words, seed, "_row.id", "_text", keep=["_row"]).where("rank is not null")
+    return keyed.join(drawn.select("_row").distinct(), "_row", "left_semi").select("_values.*")

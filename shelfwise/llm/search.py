@@ -5,13 +5,18 @@ keeps, for each frequent term, its highest impact in each block of documents.
 A query reads the short postings of its rare terms in full; what these give a
 document, plus the block's highest impacts of the frequent terms, bounds its
 score.  The best bounds are scored first, and frequent terms are then looked up
-only where the bound reaches the k-th of those scores.  Scores use statistics of
-the whole corpus, so the shards' best rows merge exactly."""
+only where the bound reaches the k-th score, which rises from shard to shard.
+Scores use statistics of the whole corpus, so the shards' best rows merge exactly.
+
+Documents stay where they are: each task indexes the shards it reads and answers
+a broadcast block of queries with them."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -20,22 +25,23 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.config import checkpointed
+from shelfwise.config import checkpoint_dir, checkpointed
 
 K1, B = 1.2, 0.75
 SHARD_ROWS = 8_192
 BLOCK_ROWS = 32
-#: Queries that one task answers with one index.
+#: Queries that are broadcast at once, some kilobytes each.
 QUERIES_AT_ONCE = 4_096
 FREQUENT = 6
 FIRST_SCORED = 128
 _LETTERS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
 
-def term_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, words, terms, counts): the terms of a text as sorted hashes.
+def term_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", asks: Column | None = None) -> DataFrame:
+    """(doc_id, asks, words, terms, counts): the terms of a text as sorted hashes.
     Terms are runs of letters and digits, ASCII letters lower-cased."""
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    asks = F.lit(False) if asks is None else F.coalesce(asks, F.lit(False))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), asks.alias("asks"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
@@ -49,10 +55,10 @@ def term_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 counts.append(np.fromiter(found.values(), np.int32, len(found))[order])
                 words.append(found.total())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(words, pa.int64()), pa.array(terms, pa.list_(pa.int64())),
-                 pa.array(counts, pa.list_(pa.int32()))], ["doc_id", "words", "terms", "counts"])
+                [batch.column(0), batch.column(2), pa.array(words, pa.int64()), pa.array(terms, pa.list_(pa.int64())),
+                 pa.array(counts, pa.list_(pa.int32()))], ["doc_id", "asks", "words", "terms", "counts"])
 
-    return rows.mapInArrow(counted, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, words long, "
+    return rows.mapInArrow(counted, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, asks boolean, words long, "
                                     "terms array<long>, counts array<int>")
 
 
@@ -93,8 +99,8 @@ class Shard:
             self.table[self.rows[own], column] = self.impacts[own]
         self.peaks = self.table.reshape(blocks, BLOCK_ROWS, len(frequent)).max(axis=1)
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents, ties by id."""
+    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best documents that score at least ``least``, ties by id."""
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         here = self.terms[at] == terms
         at, weights = at[here], weights[here]
@@ -110,16 +116,48 @@ class Shard:
         def scored(rows: np.ndarray) -> np.ndarray:
             return np.round(partial[rows] + self.table[rows] @ looked_up, 9)
 
-        least = 1e-9
+        least = max(least, 1e-9)
         if len(bounds) > FIRST_SCORED > k:
             least = max(least, np.partition(scored(np.argpartition(-bounds, FIRST_SCORED)[:FIRST_SCORED]), -k)[-k])
-        rows = np.flatnonzero(bounds >= least)
+        rows = np.flatnonzero(bounds >= least - 1e-9)
         scores = scored(rows)
         rows, scores = rows[scores >= least], scores[scores >= least]
         best = np.lexsort((self.ids[rows], -scores))[:k]
         return self.ids[rows[best]], scores[best]
 
 
+Best = tuple[np.ndarray, np.ndarray]
+
+
+def _merged(a: Best, b: Best, k: int) -> Best:
+    ids, scores = np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]])
+    best = np.lexsort((ids, -scores))[:k]
+    return ids[best], scores[best]
+
+
+def best_documents(held: Iterator[pa.RecordBatch], queries: Sequence[Best], mean_words: float, k: int) -> list[Best]:
+    """The k best documents of ``held`` for each query, one shard after the other."""
+    best: list[Best | None] = [None] * len(queries)
+    waiting, rows = [], 0
+    for batch in chain(held, [None]):
+        if batch is not None:
+            waiting.append(batch)
+            rows += batch.num_rows
+            if rows < SHARD_ROWS:
+                continue
+        docs = pa.Table.from_batches(waiting).to_pandas() if rows else pd.DataFrame({"words": []})
+        waiting, rows = [], 0
+        if not docs["words"].any():
+            continue
+        shard = Shard(docs, mean_words)
+        for i, (terms, weights) in enumerate(queries):
+            so_far = best[i]
+            least = so_far[1][-1] if so_far and len(so_far[1]) == k else 0.0
+            found = shard.top(terms, weights, k, least)
+            best[i] = _merged(so_far, found, k) if so_far else found
+    return best
+
+
 def search(docs: DataFrame, is_query: Column, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(query_id, rank, doc_id, score): for every row of ``docs`` for which
     ``is_query`` holds, the k rows whose texts score highest for its terms.
@@ -127,37 +165,45 @@ def search(docs: DataFrame, is_query: Column, k: int = 10, id_col: str = "doc_id
     A query is a whole text; each of its distinct terms counts once.  It finds
     itself and its copies like any other row; ties go to the smaller id.  Rows
     without a term in common are not returned, so a null or empty query has no
-    results.  Rows are expected to have distinct ids, which are not null.
-    Every shard of about ``SHARD_ROWS`` documents answers all queries, in parts
-    of about ``QUERIES_AT_ONCE``.
+    results.  Query rows that share an id ask one question with all their terms;
+    other rows that share an id are found one by one.  The documents are stored
+    once and read once for every ``QUERIES_AT_ONCE`` queries.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.coalesce(is_query, F.lit(False)).alias("_asks"))
-    indexed = checkpointed(term_counts(rows))
+    spark = docs.sparkSession
+    indexed = checkpointed(term_counts(docs, id_col, text_col, is_query))
     n, words = indexed.agg(F.count(F.lit(1)), F.coalesce(F.avg("words"), F.lit(1.0))).first()
-    shards = max(1, -(-n // SHARD_ROWS))
+    mean_words = max(words, 1e-9)
 
-    asked = indexed.join(rows.where("_asks").select("doc_id"), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("query_id"), F.explode("terms").alias("term"))
+    asked = indexed.where("asks").select(F.col("doc_id").alias("query_id"), F.explode("terms").alias("term")).distinct()
     frequencies = indexed.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     weight = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
     queries = checkpointed(
         asked.join(frequencies, "term").groupBy("query_id")
         .agg(F.array_sort(F.collect_list(F.struct("term", weight.alias("weight")))).alias("q"))
         .select("query_id", F.col("q.term").alias("terms"), F.col("q.weight").alias("weights")))
+    blocks = max(1, -(-queries.count() // QUERIES_AT_ONCE))
+    numbered = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
 
-    def answered(key: tuple, held: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        shard = Shard(held, max(words, 1e-9))
-        found = [(q, *shard.top(t, w, k)) for q, t, w in zip(asking["query_id"], asking["terms"], asking["weights"])] if len(held) and held["words"].any() else []
-        return pd.DataFrame({"query_id": np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]),
-                             "doc_id": np.concatenate([i for _, i, _ in found]) if found else [],
-                             "score": np.concatenate([s for _, _, s in found]) if found else []})
-
-    parts = max(1, -(-queries.count() // QUERIES_AT_ONCE))
-    shard, part = F.pmod(F.xxhash64("doc_id"), F.lit(shards)), F.pmod(F.xxhash64("query_id"), F.lit(parts))
-    held = indexed.withColumn("shard", shard).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    asking = queries.withColumn("part", part).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     id_type = indexed.schema["doc_id"].dataType.simpleString()
-    answers = held.groupBy("shard", "part").cogroup(asking.groupBy("shard", "part")).applyInPandas(
-        answered, f"query_id {id_type}, doc_id {id_type}, score double")
+    folder = f"{checkpoint_dir(spark)}/search-{uuid4().hex}"
+    for block in range(blocks):
+        asking = numbered.where(F.col("block") == block).toArrow()
+        shared = spark.sparkContext.broadcast((asking["query_id"].combine_chunks(), [
+            (t.values.to_numpy(), w.values.to_numpy()) for t, w in zip(asking["terms"], asking["weights"])]))
+
+        def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids, asking = shared.value
+            best = best_documents(batches, asking, mean_words, k)
+            found = [i for i, b in enumerate(best) if b is not None and len(b[0])]
+            if found:
+                rows = np.repeat(found, [len(best[i][0]) for i in found])
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(rows)), pa.array(np.concatenate([best[i][0] for i in found]), ids.type),
+                     pa.array(np.concatenate([best[i][1] for i in found]))], ["query_id", "doc_id", "score"])
+
+        (indexed.select("doc_id", "words", "terms", "counts").mapInArrow(answered, f"query_id {id_type}, doc_id {id_type}, score double")
+         .write.mode("append").parquet(folder))
+        shared.unpersist()
+    answers = spark.read.schema(f"query_id {id_type}, doc_id {id_type}, score double").parquet(folder)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return answers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

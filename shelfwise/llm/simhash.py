@@ -135,6 +135,6 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2,
 
     Rows that share an id, or have none, are still told apart by their texts."""
     keyed = with_row_key(docs, id_col, text_col)
-    groups = near_duplicate_groups(keyed, shingle, radius, "_row", text_col)
+    groups = near_duplicate_groups(keyed, shingle, radius, "_row", "_text")
     dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row")).distinct()
-    return keyed.join(dropped, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
+    return keyed.join(dropped, "_row", "left_anti").dropDuplicates(["_row"]).select("_values.*")

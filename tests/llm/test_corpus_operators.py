@@ -134,16 +134,17 @@ def test_mix_stays_within_a_block_of_its_weights(docs, texts):
     assert mixing.mix(docs).count() == len(texts) and mixing.mix(docs).columns == docs.columns
 
 
+def placed_blocks(blocks: dict[str, int], weights: dict[str, float]) -> list[str]:
+    """The source of each block, in the order of the plan."""
+    order = {begin + n // len(slots) * period + slots[n % len(slots)]: source
+             for source, begin, period, _, slots in mixing.mixing_plan(blocks, weights) for n in range(blocks[source])}
+    assert len(order) == sum(blocks.values())
+    return [order[slot] for slot in sorted(order)]
+
+
 def test_sources_keep_their_weights_when_another_runs_out():
     blocks = {"a": 3000, "b": 1500, "c": 700, "tiny": 1, "unnamed": 40}
-    weights = {"a": 2.0, "b": 1.0, "c": 1.0, "tiny": 1.0}
-    order = {}
-    for source, phase, first, end, begin, period, slots in mixing.mixing_plan(blocks, weights):
-        for n in range(end - first):
-            order[begin + n // len(slots) * period + slots[n % len(slots)]] = source
-    assert sorted(order) == list(range(sum(blocks.values())))
-    placed = [order[slot] for slot in range(len(order))]
-    assert Counter(placed) == blocks
+    placed = placed_blocks(blocks, {"a": 2.0, "b": 1.0, "c": 1.0, "tiny": 1.0})
     # All but the tiny source last for 2800 blocks.
     for at in range(100, 2700, 100):
         held = Counter(placed[at:at + 100])
@@ -151,6 +152,40 @@ def test_sources_keep_their_weights_when_another_runs_out():
     assert set(placed[-40:]) == {"unnamed"}
 
 
+def test_mix_against_a_direct_simulation():
+    random = Random(15)
+    for _ in range(20):
+        weights = {f"s{i}": random.choice([1, 1, 2, 5, 40]) for i in range(random.randint(2, 12))}
+        blocks = {s: random.randint(1, 3000) for s in weights}
+        quotas = mixing.whole_quotas(weights, mixing.PERIOD)
+        done, expected, slot = dict.fromkeys(weights, 0), [], 0
+        while any(done[s] < blocks[s] for s in weights):
+            # Of the blocks released by now, the one that is due first has the slot.
+            ready = [(-(-(done[s] + 1) * mixing.PERIOD // q), s) for s, q in quotas.items() if done[s] * mixing.PERIOD // q <= slot]
+            source = min(ready)[1]
+            expected += [source] if done[source] < blocks[source] else []
+            done[source] += 1
+            slot += 1
+        assert placed_blocks(blocks, weights) == expected
+
+
+def test_plan_of_many_sources_is_small():
+    blocks = {f"s{i}": i % 70 + 1 for i in range(10_000)}
+    plan = mixing.mixing_plan(blocks, {s: n ** 0.7 for s, n in blocks.items()})
+    assert len(plan) == len(blocks) and sum(len(slots) for *_, slots in plan) == 160_000
+
+
+def test_rows_keep_all_their_columns(spark):
+    random = Random(16)
+    names = ["slot", "block", "place", "_position", "phase", "_source", "_row", "_text", "_values", "a.b", "doc_id", "text", "source", "lang"]
+    rows = [(*[f"{name}{i}" for name in names[:10]], i, words(random, 60), f"s{i % 3}", "en", {"key": i}) for i in range(30)]
+    docs = spark.createDataFrame(rows, ", ".join(f"`{n}` {'long' if n == 'doc_id' else 'string'}" for n in names) + ", held map<string, long>")
+    labels = spark.createDataFrame([(i, 1) for i in range(5)], "doc_id long, quality int")
+    for kept in (mixing.mix(docs), exact_dedup.drop_duplicates(docs), simhash.drop_near_duplicates(docs), quality.drop_low_quality(docs, labels)):
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect()), key=repr) == sorted(map(tuple, docs.collect()), key=repr)
+
+
 def test_rows_with_shared_or_missing_ids_are_kept(spark):
     random = Random(6)
     first, second, third, fourth, copied = (words(random, 80) for _ in range(5))
@@ -219,22 +254,28 @@ def test_packing_round_trip(docs, texts, tokenizer_file):
     assert len(sequences) <= math.ceil(total / capacity) * 1.05 + 1
 
 
-def test_repeated_passages_against_all_windows(docs, texts):
+@pytest.mark.parametrize("ids", ["distinct", "shared"])
+def test_repeated_passages_against_all_windows(spark, docs, texts, ids):
     length = 400
-    data = {i: (t or "").encode() for i, t in texts.items()}
-    seen = Counter(b[i:i + length] for b in data.values() for i in range(len(b) - length + 1))
-    found = {r["doc_id"]: tuple(r)[1:] for r in repeats.remove_repeats(docs, length).collect()}
-    for doc, b in data.items():
+    rows = [(i if ids == "distinct" else None if i % 3 == 0 else i % 5, t) for i, t in texts.items()]
+    seen = Counter(b[i:i + length] for b in ((t or "").encode() for _, t in rows) for i in range(len(b) - length + 1))
+    expected = []
+    for doc, text in rows:
+        b = (text or "").encode()
         gone = bytearray(len(b))
         for i in range(len(b) - length + 1):
             if seen[b[i:i + length]] > 1:
                 gone[i:i + length] = b"\1" * length
         spans = sum(1 for i, g in enumerate(gone) if g and not (i and gone[i - 1]))
         left = bytes(c for c, g in zip(b, gone) if not g)
-        assert found[doc] == (len(b), sum(gone), spans, hashlib.sha256(left).hexdigest())
+        expected.append((doc, len(b), sum(gone), spans, hashlib.sha256(left).hexdigest(), left.decode(errors="ignore")))
+    table = docs if ids == "distinct" else spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, repeats.remove_repeats(table, length).collect()), key=repr) == sorted(expected, key=repr)
 
 
-def test_search_against_scoring_every_text(docs, texts):
+@pytest.mark.parametrize("at_once", [4096, 3])
+def test_search_against_scoring_every_text(docs, texts, monkeypatch, at_once):
+    monkeypatch.setattr(search, "QUERIES_AT_ONCE", at_once)
     letters = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
     counts = {i: Counter((t or "").encode().translate(letters).split()) for i, t in texts.items()}
     n, df = len(texts), Counter(w for c in counts.values() for w in c)
