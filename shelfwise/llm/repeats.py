@@ -160,9 +160,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     unclear = texts.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("id is null or n > 1")
     # Rows with one id and one text are copies, which lose the same passages.
-    key = F.col("id") if unclear.isEmpty() else F.struct("id", F.xxhash64("text").alias("digest"))
-    texts = texts.withColumn("doc_id", key)
-    all_runs = stored(passage_runs(texts.select("doc_id", "text"), length))
+    clear = unclear.isEmpty()
+    texts = texts.select((F.col("id") if clear else F.struct("id", F.xxhash64("text").alias("digest"))).alias("doc_id"), "text")
+    all_runs = stored(passage_runs(texts, length))
     by_run = all_runs.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start", "size")).alias("first"))
     by_anchor = all_runs.groupBy("anchor").agg((F.min("run") != F.max("run")).alias("open")).where("open")
     notable = stored(by_run.join(by_anchor, "anchor", "left").where("open or n > 1").select("anchor", "run", "n", "first.*", "open"))
@@ -175,7 +175,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                 .select("doc_id", "start", "size", F.lit(None).cast("array<smallint>").alias("nth"))
                 .unionByName(notable.where("n = 1 and open").join(partly, "run").select("doc_id", "start", "size", "nth")))
     listed = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "nth")).alias("runs"))
-    read = texts.join(listed, "doc_id", "left").select(F.col("id").alias("doc_id"), "text", "runs")
+    read = texts.join(listed, "doc_id", "left").select(F.col("doc_id" if clear else "doc_id.id").alias("doc_id"), "text", "runs")
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,5 +197,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                  pa.array(digest, pa.string()), pa.array(left, pa.string())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
-    return read.mapInArrow(cleaned, f"doc_id {texts.schema['id'].dataType.simpleString()}, n_bytes long, n_removed long, "
+    return read.mapInArrow(cleaned, f"doc_id {read.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, "
                                     "n_spans long, kept_sha256 string, kept_text string")
