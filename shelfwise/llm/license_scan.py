@@ -3,7 +3,8 @@
 Texts are read in overlapping windows, sized for each notice.  MinHash bands of
 a window retrieve the notices it may hold; the number of bands is chosen so that
 a window holding enough of a notice is missed with a stated probability at most.
-Exact shingle containment then verifies each retrieved notice."""
+Exact shingle containment then verifies each retrieved notice.  Notices too short
+for a shingle are looked up as they are."""
 
 from __future__ import annotations
 
@@ -23,6 +24,8 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 MISSED = 1e-4
 BAND_ROWS = 2
+#: A notice may be spread over so many times its own length by inserted words.
+SPREAD = 1.5
 
 #: Notices by which works name their license, by license.
 NOTICES = {
@@ -36,23 +39,49 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "it under the terms of the GNU General Public License as published by the Free Software Foundation, either "
         "version 3 of the License, or (at your option) any later version.",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License, or (at your option) any later version.",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    ],
+    "LGPL-2.1": [
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 2.1 of the License, or (at your option) any later version.",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License, or (at your option) any later version.",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     ],
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
         "it under the terms of the GNU General Public License as published by the Free Software Foundation; either "
         "version 2 of the License, or (at your option) any later version.",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
     ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
         "Licensed under the BSD License.",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Licensed under the ISC License.",
+    ],
     "MPL-2.0": [
+        "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
     "CC-BY-4.0": [
@@ -67,15 +96,30 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC0-1.0": [
+        "Released under CC0 1.0.",
+        "CC0 1.0 Universal",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ],
+    "All rights reserved": [
+        "All rights reserved.",
+    ],
 }
 
 _LETTERS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
 
-def shingles(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
-    """Hashes of the word shingles of a text, in order.  Words are runs of
-    letters and digits, ASCII letters lower-cased."""
-    split = (text or "").encode("utf-8", "surrogatepass").translate(_LETTERS).split()
+def words_of(text: str | None) -> list[bytes]:
+    """Runs of letters and digits, ASCII letters lower-cased."""
+    return (text or "").encode("utf-8", "surrogatepass").translate(_LETTERS).split()
+
+
+def shingles(split: list[bytes], words: int = SHINGLE_WORDS) -> np.ndarray:
+    """Hashes of the word shingles of a text, in order."""
     joined = b" ".join(split)
     starts = [0, *accumulate(len(w) + 1 for w in split)]
     digest = xxhash.xxh3_64_intdigest
@@ -97,7 +141,21 @@ class NoticeIndex:
 
     @cached_property
     def sets(self) -> list[np.ndarray]:
-        return [np.unique(shingles(text)) for _, text in self.notices]
+        return [np.unique(shingles(words_of(text))) for _, text in self.notices]
+
+    @cached_property
+    def phrases(self) -> list[tuple[str, bytes, int]]:
+        """(license, words, their number) of the notices without a shingle."""
+        split = [(name, words_of(text)) for name, text in self.notices]
+        return [(name, b" " + b" ".join(words) + b" ", len(words)) for name, words in split if 0 < len(words) < SHINGLE_WORDS]
+
+    def short_matches(self, words: list[bytes]) -> Iterator[tuple[str, float, int, int]]:
+        joined = b" " + b" ".join(words) + b" "
+        for name, phrase, n in self.phrases:
+            at = joined.find(phrase)
+            while at >= 0:
+                yield name, 1.0, joined.count(b" ", 0, at), n
+                at = joined.find(phrase, at + 1)
 
     @cached_property
     def known(self) -> np.ndarray:
@@ -126,7 +184,7 @@ class NoticeIndex:
             if not len(own):
                 continue
             step = max(1, len(own) // 4)
-            length = len(own) + step - 1
+            length = ceil(len(own) * SPREAD) + step - 1 if len(own) > 1 else 1
             shared = self.containment * len(own)
             bands = bands_needed(shared / (length + len(own) - shared) if len(own) > 1 else 1.0)
             entry = out.setdefault(len(own), (length, step, bands, {}))
@@ -137,14 +195,21 @@ class NoticeIndex:
     def matches(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(license, containment, first word, words) of the notices in a text;
         of overlapping matches the best, then the longest and the first."""
-        found = shingles(text)
+        words = words_of(text)
+        found, best = shingles(words), list(self.short_matches(words))
         hits = np.flatnonzero(np.isin(found, self.known))
-        best: list[tuple[str, float, int, int]] = []
-        if not len(hits):
+        if not len(hits) and not best:
             return best
-        for length, step, bands, by_key in self.sizes.values():
-            # Windows start at every multiple of the step; those without hits cannot be retrieved.
+        known = np.zeros(len(found) + 1, np.int64)
+        known[hits + 1] = 1
+        known = np.cumsum(known)
+        for size, (length, step, bands, by_key) in self.sizes.items():
+            # Windows start at every multiple of the step; those with too few known shingles hold no notice.
             starts = np.unique(np.concatenate([np.maximum(0, hits // step - k) * step for k in range(-(-length // step) + 1)]))
+            held = known[np.minimum(starts + length, len(found))] - known[np.minimum(starts, len(found))]
+            starts = starts[held >= self.containment * size - 1e-9]
+            if not len(starts):
+                continue
             padded = np.concatenate([found, np.full(length, np.uint64((1 << 64) - 1))])
             rows = padded[starts[:, None] + np.arange(length)]
             for start, row, keys in zip(starts.tolist(), rows, self.signature(rows, bands)):
@@ -167,8 +232,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, c
     """One row per license notice found: doc_id, license, containment,
     first_word and n_words.
 
-    A notice of fewer than five words is never found, nor is one in a null or
-    shorter text.  Repeated rows of ``docs`` are reported each.  The notices
+    A notice is found where at least ``containment`` of its five-word shingles
+    stand within ``SPREAD`` times its length, one of fewer than five words where it
+    stands unchanged.  A null or empty text has none.  Repeated rows of ``docs`` are reported each.  The notices
     travel with the task; ``docs`` is not shuffled.
     """
     index = NoticeIndex(tuple((name, text) for name, texts in notices.items() for text in texts), containment)

@@ -302,6 +302,35 @@ def test_license_notices(spark):
         (1, "MIT"), (2, "MIT"), (3, "Apache-2.0"), (8, "GPL-3.0")}
 
 
+def test_notices_with_inserted_words_are_found_at_any_start():
+    index = license_scan.NoticeIndex(tuple((name, text) for name, texts in license_scan.NOTICES.items() for text in texts))
+    random = Random(13)
+    for name, texts in license_scan.NOTICES.items():
+        for notice in texts:
+            split = notice.split()
+            own = {tuple(w) for w in zip(*[license_scan.words_of(notice)[i:] for i in range(5)])}
+            for inserted in range(7):
+                at = random.randrange(len(split) + 1)
+                text = " ".join([*["filler"] * random.randrange(60), *split[:at], *["extra"] * inserted, *split[at:], *["filler"] * random.randrange(60)])
+                there = {tuple(w) for w in zip(*[license_scan.words_of(text)[i:] for i in range(5)])}
+                held = len(own & there) / len(own) if own else float(at in (0, len(split)) or not inserted)
+                spread = len(own) + inserted <= len(own) * license_scan.SPREAD or at in (0, len(split))
+                if held >= license_scan.CONTAINMENT and spread:
+                    # A notice whose version is torn apart may fit that of another version as well.
+                    found = {m[0]: m[1] for m in index.matches(text)}
+                    assert name in found or inserted and max(found.values()) >= held, text
+
+
+@pytest.mark.parametrize("text, name", [
+    ("Copyright 2020 X. All rights reserved.", "All rights reserved"), ("Under CC0 1.0 Universal", "CC0-1.0"),
+    ("redistribute it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either "
+     "version 3 of the License, or (at your option) any later version.", "LGPL-3.0"),
+    ("GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", "AGPL-3.0")])
+def test_short_and_similar_notices(text, name):
+    index = license_scan.NoticeIndex(tuple((n, t) for n, texts in license_scan.NOTICES.items() for t in texts))
+    assert [m[0] for m in index.matches(text)] == [name]
+
+
 def test_quality_of_held_out_documents(spark):
     random = Random(4)
     # Texts made up for the test: prose, and prose spoilt by symbols or repetition.
