@@ -29,6 +29,7 @@ from shelfwise.operators import procurement as B
 from shelfwise.operators import profiling as P
 from shelfwise.operators import profitability as N
 from shelfwise.operators import quality as Q
+from shelfwise.operators import segments as G
 from shelfwise.operators import slices as L
 from shelfwise.operators import stock as K
 from shelfwise.operators import summary as S
@@ -446,6 +447,10 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.stratified_split(vendor_performance_labels(spark, data_dir))
 
 
+def vendor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.vendor_segments(vendor_performance_labels(spark, data_dir))
+
+
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.balanced_weights(stratified_split(spark, data_dir))
 
