@@ -28,7 +28,7 @@ ENDS_ALIKE = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"})
 
 TAG_GROUPS = ({"article", "main"}, {"nav", "menu"}, {"header", "hgroup"}, {"footer"}, {"aside"}, {"form", "fieldset", "dialog", "search"},
               {"h1", "h2", "h3", "h4", "h5", "h6"}, {"p", "pre", "blockquote"}, {"ul", "ol", "li", "dl", "dt", "dd"},
-              {"table", "tbody", "tr", "td", "th"})
+              {"table", "tbody", "tr", "td", "th"}, {"figure", "figcaption"})
 #: Words of class, id and role attributes, by what they say about an element.
 CUES = tuple(frozenset(words.split()) for words in (
     "article content entry post story body main text page",
@@ -46,6 +46,7 @@ ARTICLE = frozenset({0, len(TAG_GROUPS)})
 NOT_ARTICLE = frozenset({1, 2, 3, 4, 5, *range(len(TAG_GROUPS) + 1, len(TAG_GROUPS) + len(CUES))})
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARKS = re.compile(r"[.,;:!?]")
+_UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 
 
 @dataclass(slots=True)
@@ -56,7 +57,6 @@ class Block:
     parent: int
     depth: int
     cues: tuple[int, ...]
-    hidden: bool = False
     text: int = 0
     linked: int = 0
     marks: int = 0
@@ -66,14 +66,20 @@ class Block:
     children: list[int] = field(default_factory=list)
 
 
+def _unseen(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether an element's own attributes keep browsers from showing it."""
+    return any(name == "hidden" or name == "style" and value and _UNSEEN.search(value) for name, value in attrs)
+
+
 class Page(HTMLParser):
-    """The blocks of a page, and its runs of text as (block, text)."""
+    """The blocks of a page, and its runs of text as (block, text).  Text that
+    its element hides is left out."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block("html", 0, 0, ())]
         self.runs: list[tuple[int, str]] = []
-        self._open: list[tuple[str, int]] = []  # tag and block of each open element
+        self._open: list[tuple[str, int, bool]] = []  # tag and block of each open element, and whether its text is left out
         self._part: list[str] = []
         self._silent = self._links = 0
         self.feed(html)
@@ -94,11 +100,11 @@ class Page(HTMLParser):
             self.blocks[at].marks += len(_MARKS.findall(text))
 
     def _pop(self) -> None:
-        tag, _ = self._open[-1]
+        tag, _, silent = self._open[-1]
         if tag not in INLINE:
             self._end_run()
         self._open.pop()
-        self._silent -= tag in WITHOUT_TEXT
+        self._silent -= silent
         self._links -= tag == "a"
 
     def _end(self, tags: set[str] | frozenset[str], within: set[str] | frozenset[str] = frozenset()) -> None:
@@ -128,25 +134,26 @@ class Page(HTMLParser):
             if tag == "br":
                 self._part.append(" ")
             if tag not in VOID:
-                self._open.append((tag, self._at()))
+                silent = _unseen(attrs)
+                self._open.append((tag, self._at(), silent))
+                self._silent += silent
                 self._links += tag == "a"
             return
         self._end_run()
         if tag in VOID:
             return
         words = {w.lower() for name, value in attrs if value and name in ("class", "id", "role", "aria-label") for w in _WORD.findall(value)}
-        hidden = any(name == "hidden" or name == "aria-hidden" and value == "true"
-                     or name == "style" and value and "display:none" in value.replace(" ", "").lower() for name, value in attrs)
+        silent = tag in WITHOUT_TEXT or _unseen(attrs)
         parent = self._at()
         self.blocks.append(Block(tag, parent, self.blocks[parent].depth + 1,
-                                 tuple(i for i, cue in enumerate(CUES) if words & cue) if words else (), hidden))
+                                 tuple(i for i, cue in enumerate(CUES) if words & cue) if words else ()))
         self.blocks[parent].children.append(len(self.blocks) - 1)
-        self._open.append((tag, len(self.blocks) - 1))
-        self._silent += tag in WITHOUT_TEXT
+        self._open.append((tag, len(self.blocks) - 1, silent))
+        self._silent += silent
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and any(t in FOREIGN for t, _ in self._open):
+        if tag not in VOID and any(t in FOREIGN for t, _, _ in self._open):
             self._pop()
 
     def handle_endtag(self, tag: str) -> None:
@@ -210,7 +217,7 @@ def block_features(page: Page) -> list[list[float]]:
         rows.append([block.depth, n / siblings, log1p(siblings), log1p(block.text), block.text / total,
                      block.linked / (block.text + 1), block.marks / (block.text + 1), block.text / (block.below + 1),
                      log1p(block.below), log1p(block.paragraphs), float(block.headings > 0), log1p(before), log1p(after),
-                     parent.text / total, parent.linked / (parent.text + 1), log1p(parent.paragraphs), float(block.hidden), float(apart), float(foreign[i]), *cues])
+                     parent.text / total, parent.linked / (parent.text + 1), log1p(parent.paragraphs), float(apart), float(foreign[i]), *cues])
     return rows
 
 
@@ -236,8 +243,8 @@ class _Layouts:
     def element(self, choices: str, inner: str) -> str:
         """``inner`` in one of the elements named like "div.menu" or "nav"."""
         tag, _, name = self.random.choice(choices.split()).partition(".")
-        if name and self.chance(0.1):
-            name = self.random.choice(["c1", "box", "row", "grid", "col", "wrap"])
+        if name and self.chance(0.2):
+            name = self.random.choice(["", "", "c1", "box", "row", "grid", "col", "wrap"])
         attribute = self.random.choice(["class", "class", "id"])
         return f'<{tag}{f" {attribute}={chr(34)}{name}{chr(34)}" if name else ""}>{inner}</{tag}>'
 
@@ -272,12 +279,40 @@ class _Layouts:
         self.main.append(text)
         return text
 
+    def caption(self) -> str:
+        return f'<figure><img src="{self.words(1, 1)}.jpg"><figcaption>{self.kept(self.random.choice([self.words(2, 9), self.sentences(1, 2)]))}</figcaption></figure>'
+
+    def sections(self) -> str:
+        """An article in sections, each under its own heading."""
+        inner = ""
+        for _ in range(self.random.randint(2, 5)):
+            inner += f"<section><h2>{self.kept(self.words(1, 6))}</h2>" + "".join(
+                f"<p>{self.kept(self.sentences(1, 4))}</p>" for _ in range(self.random.randint(1, 4))) + "</section>"
+        return inner
+
+    def listing(self) -> str:
+        """Terms with their meaning, code, steps, or a quote of several paragraphs."""
+        kind = self.random.randrange(4)
+        if kind == 0:
+            return "<dl>" + "".join(f"<dt>{self.kept(self.words(1, 2))}</dt><dd>{self.kept(self.sentences(1, 2))}</dd>" for _ in range(self.random.randint(1, 5))) + "</dl>"
+        if kind == 1:
+            return f"<pre><code>{self.kept(self.words(2, 20))}</code></pre>"
+        if kind == 2:
+            tag, (before, after) = self.random.choice(["ul", "ol"]), self.random.choice([("", ""), ("<p>", "</p>")])
+            return f"<{tag}>" + "".join(f"<li>{before}{self.kept(self.sentences(1, 2))}{after}</li>" for _ in range(self.random.randint(2, 7))) + f"</{tag}>"
+        return "<blockquote>" + "".join(f"<p>{self.kept(self.sentences(1, 3))}</p>" for _ in range(self.random.randint(1, 2))) + "</blockquote>"
+
     def article(self) -> str:
-        title = f"<h1>{self.kept(self.words(1, 14))}</h1>"
+        opening = self.caption() if self.chance(0.06) else ""
+        title = f"{opening}<h1>{self.kept(self.words(1, 14))}</h1>"
         parts = [f"<header>{title}</header>" if self.chance(0.2) else title]
         if self.chance(0.15):  # hardly any text
             return title + "".join(f"<p>{self.random.choice(['', '<b>'])}{self.kept(self.words(1, 6))}" + self.random.choice(["</p>", "<br>"])
                                    for _ in range(self.random.randint(0, 3)))
+        if self.chance(0.15):
+            parts.append(self.random.choice([self.sections, self.listing])())
+            if self.chance(0.3):
+                return "".join(parts)
         paragraphs = self.random.choice([1, 1, 2, 3, 5, 8, 14])
         for _ in range(paragraphs):
             kind = self.random.random()
@@ -302,6 +337,8 @@ class _Layouts:
                 parts.append(f'<p><a href="#">{first}</a> {rest}</p>' if rest and self.chance(0.3) else f"<p>{text}</p>")
             if self.chance(0.12):
                 parts.append(self.aside(inside=True))
+            if self.chance(0.12):
+                parts.append(self.random.choice([self.caption, self.listing])())
         if self.chance(0.2):
             parts.append(self.comments())
         if self.chance(0.15):
@@ -316,14 +353,27 @@ class _Layouts:
         self.random.shuffle(top)
         top = [x for x in top if self.chance(0.75)]
         top += [self.aside() for _ in range(self.random.choice([0, 1, 1, 2]))]
+        if self.chance(0.08):
+            return self.framed("".join(top) + self.table_columns())
         article = self.element("article article article main div.content div.post div.article-body section.story div.entry div", self.article())
         for _ in range(self.random.choice([0, 0, 1, 2])):
             article = self.element("div.wrapper div.container main div section div.page",
                                    self.random.choice(["", self.aside()]) + article + self.random.choice(["", self.aside()]))
+        if self.chance(0.1):
+            article += f"<div>{self.links(1, 5)}</div>"
         end = [self.aside() for _ in range(self.random.choice([0, 0, 1, 2]))]
         if self.chance(0.85):
             end.append(self.element("footer footer footer.footer div.footer div.legal", "&copy; " + self.random.choice([self.words(2, 9), self.sentences(1, 2), self.links(2, 8), self.prose(1, 2)])))
-        return f"<html><head><title>{self.words(1, 9)}</title></head><body>{''.join(top)}{article}{''.join(end)}</body></html>", "\n".join(self.main)
+        return self.framed("".join(top) + article + "".join(end))
+
+    def table_columns(self) -> str:
+        """An article in the middle cell of a table that lays out the page."""
+        side = [f"<td>{self.random.choice(['', f'<b>{self.words(1, 3)}</b><br>'])}{self.links(2, 8)}</td>" for _ in range(2)]
+        row = self.random.choice(["", side[0]]) + f"<td>{self.article()}</td>" + self.random.choice(["", side[1]])
+        return "<table>" + self.random.choice(["", f"<tr><td>{self.links(2, 8)}</td></tr>"]) + f"<tr>{row}</tr></table>"
+
+    def framed(self, body: str) -> tuple[str, str]:
+        return f"<html><head><title>{self.words(1, 9)}</title></head><body>{body}</body></html>", "\n".join(self.main)
 
 
 def annotated_pages(count: int, seed: int = 11) -> list[tuple[str, str]]:
