@@ -39,6 +39,32 @@ def brand_vendor_costs(purchases: DataFrame) -> DataFrame:
             .where(F.col("_vendors") > 1).drop("_vendors"))
 
 
+def purchase_cost_changes(purchases: DataFrame) -> DataFrame:
+    """Each time a vendor changed a brand's unit cost: the old and the new cost,
+    the units ordered until the next change, and what these cost more (or less).
+
+    The cost of a day is the one at which most units were ordered, the lower one
+    if two are even, so a single odd line makes no change.  Lines without positive
+    cost and units and those without an order date are left out."""
+    pair = ["VendorNumber", "Brand"]
+    costs = (purchases.where((F.col("PurchasePrice") > 0) & (F.col("Quantity") > 0) & F.col("PODate").isNotNull())
+             .groupBy(*pair, "PODate", "PurchasePrice").agg(F.sum("Quantity").alias("units")))
+    days = costs.groupBy(*pair, "PODate").agg(
+        F.max_by("PurchasePrice", F.struct("units", -F.col("PurchasePrice"))).alias("unit_cost"), F.sum("units").alias("units"))
+    # A pair has at most one row for each day it was ordered.
+    in_time = Window.partitionBy(*pair).orderBy("PODate")
+    before = F.lag("unit_cost").over(in_time)
+    periods = (days.withColumn("_new", F.when(F.col("unit_cost") == before, 0).otherwise(1))
+               .withColumn("_period", F.sum("_new").over(in_time))
+               .groupBy(*pair, "_period").agg(F.min("PODate").alias("since"), F.first("unit_cost").alias("unit_cost"),
+                                              F.sum("units").cast("bigint").alias("units")))
+    changes = periods.withColumn("previous_cost", F.lag("unit_cost").over(Window.partitionBy(*pair).orderBy("_period")))
+    rise = F.col("unit_cost") - F.col("previous_cost")
+    return changes.where(F.col("previous_cost").isNotNull()).select(
+        *pair, "since", "previous_cost", "unit_cost", (as_double(rise) / as_double("previous_cost")).alias("change"),
+        "units", (rise * F.col("units")).cast("decimal(28,2)").alias("extra_dollars"))
+
+
 def invoice_reconciliation(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per purchase order: what was ordered, what was billed, and whether the
     two agree.  Repeated invoice rows count each time, so double billing shows."""
@@ -107,6 +133,29 @@ SELECT *, unit_cost / (SELECT MIN(unit_cost) FROM p q WHERE q.Brand = p.Brand) A
 FROM p WHERE (SELECT COUNT(*) FROM p q WHERE q.Brand = p.Brand) > 1
 """
 
+PURCHASE_COST_CHANGES_SQL = """
+WITH costs AS (
+    SELECT VendorNumber, Brand, PODate, PurchasePrice, SUM(Quantity) AS units FROM purchases
+    WHERE PurchasePrice > 0 AND Quantity > 0 AND PODate IS NOT NULL GROUP BY ALL
+), days AS (
+    SELECT *, SUM(units) OVER (PARTITION BY VendorNumber, Brand, PODate) AS day_units FROM costs
+    QUALIFY row_number() OVER (PARTITION BY VendorNumber, Brand, PODate ORDER BY units DESC, PurchasePrice) = 1
+), changes AS (
+    SELECT VendorNumber, Brand, PODate AS since, lag(PurchasePrice) OVER pair AS previous_cost, PurchasePrice AS unit_cost
+    FROM days WINDOW pair AS (PARTITION BY VendorNumber, Brand ORDER BY PODate) QUALIFY previous_cost <> unit_cost
+), periods AS (
+    SELECT *, lead(since) OVER (PARTITION BY VendorNumber, Brand ORDER BY since) AS until FROM changes
+), counted AS (
+    SELECT p.*, (SELECT SUM(day_units) FROM days d WHERE d.VendorNumber IS NOT DISTINCT FROM p.VendorNumber
+        AND d.Brand IS NOT DISTINCT FROM p.Brand AND d.PODate >= p.since AND (p.until IS NULL OR d.PODate < p.until)) AS units
+    FROM periods p
+)
+SELECT VendorNumber, Brand, since, previous_cost, unit_cost,
+       CAST(unit_cost - previous_cost AS DOUBLE) / CAST(previous_cost AS DOUBLE) AS change, units,
+       (unit_cost - previous_cost) * units AS extra_dollars
+FROM counted
+"""
+
 INVOICE_RECONCILIATION_SQL = """
 WITH o AS (SELECT PONumber, SUM(Quantity) AS q, SUM(Dollars) AS d FROM purchases GROUP BY 1),
 i AS (SELECT PONumber, SUM(Quantity) AS q, SUM(Dollars) AS d, SUM(Freight) AS f, COUNT(*) AS n

@@ -539,6 +539,10 @@ def brand_vendor_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.brand_vendor_costs(read_raw(spark, data_dir, "purchases"))
 
 
+def purchase_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.purchase_cost_changes(read_raw(spark, data_dir, "purchases"))
+
+
 def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.invoice_reconciliation(read_raw(spark, data_dir, "purchases"), read_raw(spark, data_dir, "vendor_invoice"))
 
