@@ -113,7 +113,8 @@ def extract_main_text(pages: DataFrame, model: BlockModel | None = None, id_col:
     """One row per row of ``pages``: page_id, url, text and n_chars.
 
     Character references are decoded, white space inside a block becomes one
-    space, and blocks are joined in page order by a line feed.  A null page, an
+    space, and blocks are joined in page order by a line feed.  Elements hidden by
+    their own attributes have no text.  A null page, an
     empty one and one without an article have an empty text.  Without ``model``
     ``default_model`` is trained.
     """
