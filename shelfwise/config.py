@@ -50,9 +50,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(base)
+        remove_at_exit(spark, context.getCheckpointDir())
     return base
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Let the file system remove the folder ``path`` when the application ends.
+    Only for folders that the application has made itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the shared checkpoint folder, so that
     later steps read it back even after executors are lost."""
@@ -62,9 +70,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as a Parquet table in the shared checkpoint folder;
-    smaller than a checkpoint where there are many rows."""
+    smaller than a checkpoint where there are many rows.  The table lasts as long
+    as the application."""
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/shelfwise_tables/{uuid4().hex}"
     df.write.parquet(path)
+    remove_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
