@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.config import checkpoint_dir
+from shelfwise.config import checkpoint_dir, remove_at_exit
 from shelfwise.llm import exact_dedup, mixing, packing, quality, simhash
 from shelfwise.llm.queries import MOST_BITS, SHINGLE_WORDS, table, tokenizer_file
 
@@ -56,10 +56,12 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of the last stage over the documents of ``data_dir``; the
-    result of each stage is written once, in the shared checkpoint folder."""
+    result of each stage is written once, in the shared checkpoint folder, and
+    lasts as long as the application."""
     folder = f"{checkpoint_dir(spark)}/corpus_pipeline-{uuid4().hex}"
     docs = table(spark, data_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        remove_at_exit(spark, f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
