@@ -143,9 +143,11 @@ def repair(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", ro
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).repartition("conv_id")
     end = F.right(F.rtrim(F.col("text"), F.lit(WHITE_SPACE)), F.lit(1))
     nth = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy(F.asc_nulls_first("turn")))
-    faulty = rows.withColumn("fault", F.when(end == "", "blank").when(nth > 1, "duplicate").when(~end.isin(".", "!", "?"), "truncated"))
-    last_first = faulty.sortWithinPartitions("conv_id", F.desc_nulls_last("turn"), F.desc("role"), F.desc("text"))
-    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in faulty.schema)
+    faulty = rows.withColumn("_nth", nth).withColumn(
+        "fault", F.when(end == "", "blank").when(F.col("_nth") > 1, "duplicate").when(~end.isin(".", "!", "?"), "truncated"))
+    # Equal turns with the same number keep the order in which they were counted: the first one stays.
+    last_first = faulty.sortWithinPartitions("conv_id", F.desc_nulls_last("turn"), F.desc("role"), F.desc("text"), F.desc("_nth")).drop("_nth")
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in last_first.schema)
     planned = last_first.mapInArrow(_backwards, f"{types}, _from_end long, _picks int")
     id_type, turn_type = (rows.schema[c].dataType.simpleString() for c in ("conv_id", "turn"))
     return planned.sortWithinPartitions("conv_id", F.desc("_from_end")).mapInArrow(

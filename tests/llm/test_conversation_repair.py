@@ -105,3 +105,12 @@ def test_missing_values_and_an_empty_table(spark):
     found = {r["conv_id"]: r["audit"] for r in conversation_repair.repair_report(turns).collect()}
     assert found == {None: "D", 1: "RK"}
     assert conversation_repair.repair_report(turns.limit(0)).count() == 0
+
+
+def test_the_first_of_equal_turns_stays(spark):
+    # Made-up chats; a turn is repeated under its own number.
+    rows = [(i, n, role, text) for i in range(40) for n, role, text in
+            [(0, "user", f"Hello {i}."), (0, "user", f"Hello {i}."), (1, "assistant", "Hi."), (1, "assistant", "Hi."), (1, "assistant", "Hi.")]]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r["conv_id"]: (r["duplicate"], r["audit"]) for r in conversation_repair.repair_report(turns).collect()}
+    assert found == dict.fromkeys(range(40), (3, "KDKDD"))
