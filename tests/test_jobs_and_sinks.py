@@ -100,6 +100,20 @@ def test_full_refresh_counts_match_queries(spark, data_root):
     assert again == counts
 
 
+def test_full_refresh_while_the_raw_tables_are_loaded_again(spark, data_root, monkeypatch):
+    data_dir = str(data_root / "sf0.001")
+    classify = jobs.classify_vendors
+
+    def classified_meanwhile(summary, export_dir):
+        jobs.ingest_raw_tables(spark, data_dir)
+        return classify(summary, export_dir)
+
+    monkeypatch.setattr(jobs, "classify_vendors", classified_meanwhile)
+    report = jobs.full_refresh(spark, data_dir)
+    ingest_raw_tables(spark, data_dir, prefix=f"{jobs.REFRESH_DATABASE}.")
+    assert report.count() == 17
+
+
 @pytest.fixture(scope="module")
 def dashboard_parts(spark, data_root):
     data_dir = str(data_root / "sf0.01")
