@@ -10,6 +10,11 @@ from pyspark.sql import types as T
 from shelfwise.sources.tables import csv_scan
 
 
+#: Records in one CSV part file at most.  A file with line breaks in its text is
+#: read by one task, so parts have to stay small however large a table is.
+CSV_PART_RECORDS = 250_000
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """Where a table keeps its files: the folder that a managed table would use
     inside the warehouse.  ``name`` may start with a database."""
@@ -52,12 +57,13 @@ def csv_export(df: DataFrame, path: str, order: Sequence[Column] | None = None)
     Quotes inside text are doubled, and neither leading nor trailing spaces
     are trimmed, so text round-trips exactly.  With ``order`` the rows are
     sorted globally: each part is sorted, and parts in name order continue each
-    other.  Small results end up in one part."""
+    other.  Small results end up in one part; none has more than ``CSV_PART_RECORDS``."""
     out = df.orderBy(*order) if order else df
     (out.write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").option("emptyValue", '""')
+     .option("maxRecordsPerFile", CSV_PART_RECORDS)
      .csv(path))
     return path
 

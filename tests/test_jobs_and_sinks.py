@@ -12,9 +12,10 @@ from helpers import assert_same_rows, spark_rows
 from shelfwise.operators import dashboard as D
 from shelfwise.plans import jobs
 from shelfwise.schemas import DASHBOARD_LOAD_TYPES
+from shelfwise.sources import sinks
 from shelfwise.sources.catalog import ingest_raw_tables
 from shelfwise.sources.sinks import csv_export, typed_csv_load
-from shelfwise.sources.tables import read_raw
+from shelfwise.sources.tables import csv_scan, read_raw
 
 
 def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
@@ -182,7 +183,7 @@ def test_labels_and_display_text(spark):
 
 def test_vendor_slice_keeps_rank_among_all_vendors(spark, dashboard_parts):
     from shelfwise.operators import measures as M
-    from shelfwise.sources.tables import read_raw
+    from shelfwise.sources.tables import csv_scan, read_raw
     data_dir, dash, _ = dashboard_parts
     prices = read_raw(spark, data_dir, "purchase_prices")
     everyone = {(r.Classification, r.VendorName): r.sales_rank for r in M.vendor_sales_rank(dash, prices).collect()}
@@ -217,3 +218,12 @@ def test_typed_summary_table_keeps_declared_types_and_all_rows(spark, data_root)
     assert types["TotalPurchaseDollars"] == "decimal(28,2)" and types["GrossProfit"] == "decimal(29,2)"
     assert types["Volume"] == "double" and types["VendorNumber"] == "bigint"
     assert all(r.row_count > 1 and 1 <= r.names_count <= r.row_count for r in violations)
+
+
+def test_large_exports_are_split_into_small_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_PART_RECORDS", 10)
+    rows = spark.range(35).select("id", F.concat(F.lit("two\nlines "), F.col("id").cast("string")).alias("text")).coalesce(1)
+    path = csv_export(rows, str(tmp_path / "rows"))
+    parts = sorted(str(p) for p in (tmp_path / "rows").glob("part-*.csv"))
+    assert [csv_scan(spark, part).count() for part in parts] == [10, 10, 10, 5]
+    assert {(r.id, r.text) for r in csv_scan(spark, path).collect()} == {(str(i), f"two\nlines {i}") for i in range(35)}
