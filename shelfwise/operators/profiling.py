@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.frames import numeric_columns, unpivot_columns
+from shelfwise.functions.frames import numeric_columns, unpivot_columns, with_scalars
 from shelfwise.functions.ranking import null_safe_join, quantile_columns
 from shelfwise.operators.analysis import ANALYSIS_ROWS_SQL, box_figures
 from shelfwise.operators.quality import distinct_rows_with_copies
@@ -47,19 +47,11 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 def table_null_profile(name: str, df: DataFrame) -> DataFrame:
     """For one table: row count, NULLs per column and repeated rows (rows
-    minus distinct rows, NULLs equal), one output row per column.  All three
-    come from one grouping of the table's whole rows with their copy
-    counts, so the table is scanned and shuffled once."""
-    grouped = distinct_rows_with_copies(df)
-    counts = grouped.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
-        *[F.coalesce(F.sum(F.when(F.col(f"`{c}`").isNull(), F.col("_copies"))), F.lit(0)).alias(f"_null_{i}")
-          for i, c in enumerate(df.columns)])
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_null_{i}").alias("null_count"))
-                                for i, c in enumerate(df.columns)]))
-    return counts.select(F.lit(name).alias("table_name"), pairs.alias("_p"), "_rows", "_distinct").select(
-        "table_name", "_p.column_name", F.col("_rows").cast("bigint").alias("row_count"),
-        F.col("_p.null_count").cast("bigint").alias("null_count"),
+    minus distinct rows, NULLs equal), one output row per column."""
+    distinct = distinct_rows_with_copies(df).agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("_rows"),
+                                                 F.count(F.lit(1)).alias("_distinct"))
+    return with_scalars(null_counts(df), distinct).select(
+        F.lit(name).alias("table_name"), "column_name", F.col("_rows").cast("bigint").alias("row_count"), "null_count",
         (F.col("_rows") - F.col("_distinct")).cast("bigint").alias("repeated_rows"))
 
 
