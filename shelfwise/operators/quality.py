@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.functions.frames import with_scalars
 
@@ -47,22 +48,33 @@ NATURAL_KEYS: dict[str, Sequence[str] | None] = {
 }
 
 
+def row_digest(df: DataFrame) -> Column:
+    """32 bytes that are equal for equal rows of ``df`` only (NULLs are equal, and so are 0.0 and -0.0)."""
+    def plain(field: T.StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        return F.when(value == 0, F.lit(0).cast(field.dataType)).otherwise(value) if isinstance(field.dataType, (T.FloatType, T.DoubleType)) else value
+
+    # NULLs are left out of the text, so columns are told apart by their position.
+    values = F.struct(*[plain(field).alias(str(i)) for i, field in enumerate(df.schema.fields)])
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.unhex(F.sha2(F.to_json(values, exact), 256))
+
+
 def distinct_rows_with_copies(df: DataFrame) -> DataFrame:
-    """Each distinct row (NULLs equal) with ``_copies``, how often it occurs.
-    Repeated copies are combined inside each task before the shuffle."""
-    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    """The digest ``_row`` of each distinct row (NULLs equal) with ``_copies``,
+    how often it occurs.  Copies are combined inside each task before the
+    shuffle; digests keep what a task holds for that small, however wide rows are."""
+    return df.select(row_digest(df).alias("_row")).groupBy("_row").agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def duplicate_rows(name: str, df: DataFrame, key: Sequence[str] | None) -> DataFrame:
     """Rows, rows minus distinct rows (NULLs equal) and rows minus distinct
-    natural-key values, for one table.  The table is scanned and shuffled
-    once: distinct keys are counted over its distinct rows."""
-    grouped = distinct_rows_with_copies(df)
-    totals = grouped.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("_dr"))
+    natural-key values, for one table."""
+    totals = distinct_rows_with_copies(df).agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("_dr"))
     if key is None:
         counts = totals.withColumn("_dk", F.col("_dr"))
     else:
-        keys = grouped.select(*[F.col(f"`{c}`") for c in key]).distinct().agg(F.count(F.lit(1)).alias("_dk"))
+        keys = df.select(*[F.col(f"`{c}`") for c in key]).distinct().agg(F.count(F.lit(1)).alias("_dk"))
         counts = with_scalars(totals, keys)
     return counts.select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint").alias("rows"),
                          (F.col("rows") - F.col("_dr")).cast("bigint").alias("repeated_rows"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from helpers import duck
 from shelfwise.operators import approx as X
 from shelfwise.operators import profiling as P
+from shelfwise.operators.quality import distinct_rows_with_copies
 from shelfwise.plans import jobs
 from shelfwise.schemas import SUMMARY_NUMERIC_COLUMNS
 from shelfwise.sources.tables import read_raw
@@ -130,3 +131,13 @@ def test_representative_price_comes_from_one_pair(spark, data_root):
         g = groups[(r.VendorNumber, r.VendorName, r.Brand)]
         assert r.TotalPurchaseQuantity == g["q"] and float(r.TotalPurchaseDollars) == pytest.approx(g["d"])
         assert (r.PurchasePrice, r.ActualPrice, r.Volume) in g["triples"]
+
+
+def test_repeated_rows_are_counted_by_short_digests(spark):
+    rows = [(None, "a", 0.0, "2025-01-01 00:00:00.000001"), (None, "a", -0.0, "2025-01-01 00:00:00.000001"),
+            ("a", None, 0.0, "2025-01-01 00:00:00.000001"), (None, "a", 0.0, "2025-01-01 00:00:00.000002"),
+            (None, "a", None, "2025-01-01 00:00:00.000002"), ("x" * 5000, "", None, None), ("x" * 5000, "", None, None)]
+    table = spark.createDataFrame(rows, "a string, b string, c double, d string").withColumn("d", F.col("d").cast("timestamp"))
+    grouped = distinct_rows_with_copies(table).collect()
+    assert sorted(r["_copies"] for r in grouped) == [1, 1, 1, 2, 2]
+    assert {len(r["_row"]) for r in grouped} == {32}
